@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.pipeline import FlightWarehouse
 from contrail.plans import analysis as A
+from contrail.plans import modeling as M
 from contrail.plans import cleaning as C
 from contrail.plans import profiling as P
 from contrail.plans import quality as Q
@@ -234,3 +235,112 @@ def correlation_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return P.class_balance(_wh(spark, raw_dir).model_rows())
+
+
+# ---------------------------------------------------------------- models
+
+def model_input_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.model_input(_wh(spark, raw_dir).model_table())
+
+
+def train_test_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).model_table().select(*M.FLIGHT_KEY, M.LABEL, *M.FEATURES, "split")
+
+
+def stratified_folds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).model_table().select(*M.FLIGHT_KEY, M.LABEL, "fold")
+
+
+def class_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w0, w1 = M.FINAL_FOREST_WEIGHTS
+    t = _wh(spark, raw_dir).model_table()
+    return t.select(*M.FLIGHT_KEY, M.LABEL, M.class_weight(F.col(M.LABEL), w0, w1).alias("weight"))
+
+
+def baseline_confusion_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.confusion_counts(_wh(spark, raw_dir).model_table(), prediction="prev_fl_del")
+
+
+def baseline_classification_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.classification_report(_wh(spark, raw_dir).model_table(), prediction="prev_fl_del")
+
+
+def logistic_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    model = M.fit_logistic(M.grouped(wh.train_rows()))
+    return M.prediction_output(M.score(model, wh.test_rows()))
+
+
+def decision_tree(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    train = wh.train_rows()
+    model = M.fit_tree(M.grouped(train))
+    return M.prediction_output(M.score_tree(model, train, wh.test_rows()))
+
+
+def random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    model = M.fit_forest(wh.train_rows(), M.DEFAULT_TREES, M.DEFAULT_SEED)
+    return M.prediction_output(M.score(model, wh.test_rows()))
+
+
+def cross_validated_f1(spark: SparkSession, raw_dir: str) -> DataFrame:
+    rows = M.cross_validated_f1(_wh(spark, raw_dir).model_table(), M.DEFAULT_FOLDS, M.DEFAULT_TREES)
+    return spark.createDataFrame(rows, "model string, folds int, f1 double")
+
+
+def _grid(spark, raw_dir, kind, grid, k):
+    wh = _wh(spark, raw_dir)
+    train = M.assign_folds(wh.train_rows().drop("fold"), k, M.DEFAULT_SEED).cache()
+    rows = M.grid_search(train, kind, grid, k)
+    best = next(r[0] for r in rows if r[4] == 1)
+    weighted = train.withColumn("_w", M.class_weight(F.col(M.LABEL), 1.0 - best, best))
+    if kind == "logistic":
+        model = M.fit_logistic(M.grouped(weighted, F.col("_w")))
+    else:
+        model = M.fit_forest(weighted, M.DEFAULT_TREES, M.DEFAULT_SEED, "_w")
+    model.write().overwrite().save(wh.path(f"best_{kind}_model"))
+    train.unpersist()
+    return spark.createDataFrame(rows, "w1 double, w0 double, folds int, f1 double, best int")
+
+
+def grid_search_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _grid(spark, raw_dir, "logistic", M.LOGISTIC_GRID, 10)
+
+
+def grid_search_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _grid(spark, raw_dir, "forest", M.FOREST_GRID, 5)
+
+
+def _weighted_predictions(spark, raw_dir, kind):
+    wh = _wh(spark, raw_dir)
+    name = f"weighted_{kind}"
+    if name not in wh.results:
+        if kind == "logistic":
+            w0, w1 = M.FINAL_LOGISTIC_WEIGHTS
+            weighted = wh.train_rows().withColumn("_w", M.class_weight(F.col(M.LABEL), w0, w1))
+            model = M.fit_logistic(M.grouped(weighted, F.col("_w")))
+        else:
+            w0, w1 = M.FINAL_FOREST_WEIGHTS
+            weighted = wh.train_rows().withColumn("_w", M.class_weight(F.col(M.LABEL), w0, w1))
+            model = M.fit_forest(weighted, M.FINAL_FOREST_TREES, M.DEFAULT_SEED, "_w")
+        pred = M.prediction_output(M.score(model, wh.test_rows()))
+        pred.write.mode("overwrite").parquet(wh.path(f"{name}_predictions"))
+        pred = spark.read.parquet(wh.path(f"{name}_predictions"))
+        M.classification_report(pred).write.mode("overwrite").parquet(wh.path(f"{name}_report"))
+        wh.results[name] = pred
+    return wh.results[name]
+
+
+def weighted_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _weighted_predictions(spark, raw_dir, "logistic")
+
+
+def weighted_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _weighted_predictions(spark, raw_dir, "forest")
+
+
+def predict_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The whole modelling job from the raw tables: scored test flights (stored
+    with a classification report)."""
+    return _weighted_predictions(spark, raw_dir, "forest")

@@ -19,9 +19,9 @@ from contrail.functions.geo import haversine_km, unit_vector
 from contrail.session import checkpoint_root
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
-# Finest cell edge as a chord of the unit sphere (about 6 km); coarsened by two
+# Finest cell edge as a chord of the unit sphere (about 25 km); coarsened by two
 # per level until the edge exceeds the sphere's diameter.
-BASE_CELL = 1.0 / 1024
+BASE_CELL = 1.0 / 256
 MAX_LEVELS = 12
 
 
@@ -55,9 +55,12 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, lat: str, l
 
     settled: list[DataFrame] = []
     remaining = pts
+    to_settle = pts.count()
     h = base_cell
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
     for level in range(max_levels):
+        if to_settle == 0:
+            break
         last = level == max_levels - 1 or h >= 2.0
         pcell = _cell("_p", h)
         probe = (remaining.withColumn("_off", F.explode(offsets))
@@ -76,15 +79,13 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, lat: str, l
         best = (cand.groupBy(point_id)
                 .agg(F.min(F.struct("_km", "_sname", "_chord")).alias("_b")))
         ok = F.lit(True) if last else (F.col("_b._chord") <= F.lit(h))
-        best = best.withColumn("_ok", ok).checkpoint(eager=True)
-        settled.append(best.filter("_ok").select(point_id, F.col("_b._sname").alias("nearest_name"),
-                                                 F.col("_b._km").alias("distance_km")))
+        done = best.filter(ok).select(point_id, F.col("_b._sname").alias("nearest_name"),
+                                      F.col("_b._km").alias("distance_km")).checkpoint(eager=True)
+        settled.append(done)
         if last:
             break
-        done = best.filter("_ok").select(point_id)
-        remaining = remaining.join(done, on=point_id, how="left_anti").checkpoint(eager=True)
-        if remaining.isEmpty():
-            break
+        to_settle -= done.count()
+        remaining = remaining.join(done.select(point_id), on=point_id, how="left_anti")
         h *= 2.0
     st.unpersist()
     out = settled[0]

@@ -16,7 +16,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.functions.registry import DEFAULT_AS_OF, DEFAULT_REGISTRY_BASE_URL
-from contrail.plans import analysis, cleaning, registry, stations
+from contrail.plans import analysis, cleaning, modeling, registry, stations
 from contrail.session import apply_runtime_conf, new_work_dir
 from contrail.sources.raw import RawTables
 from contrail.sources.store import materialize
@@ -37,6 +37,7 @@ class FlightWarehouse:
         self.as_of = as_of
         self.registry_base_url = registry_base_url
         self._tables: dict[str, DataFrame] = {}
+        self.results: dict[str, DataFrame] = {}
 
     @classmethod
     def for_folder(cls, spark: SparkSession, raw_dir: str) -> "FlightWarehouse":
@@ -118,3 +119,18 @@ class FlightWarehouse:
     def model_rows(self) -> DataFrame:
         """Analysis rows with a report within 30 minutes of departure."""
         return analysis.fresh_rows(self.analysis())
+
+    def model_table(self) -> DataFrame:
+        """Modelling rows (flight key, label, features) with their train/test split
+        and cross-validation fold, stored for the training jobs."""
+        def build():
+            rows = self.model_rows().select(*modeling.FLIGHT_KEY, modeling.LABEL, *modeling.FEATURES)
+            rows = modeling.assign_split(rows, modeling.DEFAULT_SEED, modeling.DEFAULT_TEST_SHARE)
+            return modeling.assign_folds(rows, modeling.DEFAULT_FOLDS, modeling.DEFAULT_SEED)
+        return self._stored("model_table", build)
+
+    def train_rows(self) -> DataFrame:
+        return self.model_table().filter("split = 'train'")
+
+    def test_rows(self) -> DataFrame:
+        return self.model_table().filter("split = 'test'")
