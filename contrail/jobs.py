@@ -20,6 +20,12 @@ from contrail.plans import quality as Q
 from contrail.plans import registry as R
 from contrail.plans import stations as S
 from contrail.operators.joins import missing_references
+from contrail.plans import incremental as I
+from contrail.session import new_work_dir
+from contrail.sources.raw import stream_path
+from contrail.streaming.board import read_board, run_board_stream
+from contrail.streaming.departures import DepartureMatcher
+from contrail.streaming.weather import cleaned_reports, run_weather_stream
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> FlightWarehouse:
@@ -344,3 +350,44 @@ def predict_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole modelling job from the raw tables: scored test flights (stored
     with a classification report)."""
     return _weighted_predictions(spark, raw_dir, "forest")
+
+
+# ---------------------------------------------------------------- streams, increments
+
+def weather_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weather reports cleaned by a stream over the raw report files."""
+    work = new_work_dir(spark, "weather_stream")
+    run_weather_stream(spark, stream_path(raw_dir, "weather_reports"), f"{work}/clean",
+                       f"{work}/quarantine", f"{work}/checkpoint")
+    return cleaned_reports(spark, f"{work}/clean")
+
+
+def live_origin_delay_board(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per origin and date: flights, delayed and cancelled, kept by a stream over raw legs."""
+    work = new_work_dir(spark, "delay_board")
+    run_board_stream(spark, stream_path(raw_dir, "flight_legs"), f"{work}/state", f"{work}/board",
+                     f"{work}/checkpoint")
+    return read_board(spark, f"{work}/board")
+
+
+def departure_weather_stream_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Flights matched to their nearest departure report while legs and reports stream in."""
+    wh = _wh(spark, raw_dir)
+    work = new_work_dir(spark, "departure_stream")
+    matcher = DepartureMatcher(spark, work, wh.raw.airport_zones, wh.all_airport_station_map(),
+                               wh.aircraft_ages())
+    matcher.run(stream_path(raw_dir, "flight_legs"), stream_path(raw_dir, "weather_reports"))
+    return matcher.result()
+
+
+def incremental_flight_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Legs of the period from the cut date, cleaned by continuing the stored earlier run."""
+    wh = _wh(spark, raw_dir)
+    work = new_work_dir(spark, "incremental")
+    table, state = f"{work}/clean_flights", f"{work}/aircraft_state"
+    legs, zones = wh.raw.flight_legs, wh.raw.airport_zones
+    cut = I.DEFAULT_CUT
+    I.run_period(legs, zones, table, state, cut, None)
+    I.run_period(legs, zones, table, state, cut, spark.read.parquet(state))
+    out = spark.read.parquet(table).filter(F.col("crs_dep_date") >= F.lit(cut))
+    return out.select(*C.CLEAN_FLIGHT_COLUMNS)

@@ -98,6 +98,16 @@ class FlightWarehouse:
         return self._stored("station_map",
                             lambda: stations.apply_reviews(self.matched_airports(), self.raw.station_reviews))
 
+    def all_airport_station_map(self) -> DataFrame:
+        """The station map over every airport with a known zone (for streams,
+        where the set of active airports grows as legs arrive)."""
+        def build():
+            codes = self.raw.airport_zones.select("iata_code")
+            airports = stations.active_airports(self.raw.airport_sites, codes)
+            points = stations.station_points(self.raw.weather_reports)
+            return stations.apply_reviews(stations.nearest_stations(airports, points), self.raw.station_reviews)
+        return self._stored("all_airport_station_map", build)
+
     def registrations(self) -> DataFrame:
         return self._stored("registrations", lambda: registry.extract_registrations(self.raw.registry_pages))
 

@@ -112,7 +112,12 @@ def dated_legs(legs: DataFrame) -> DataFrame:
 def sequenced_legs(legs: DataFrame, zones: DataFrame) -> DataFrame:
     """Every complete, zoned leg in its aircraft's order (registration as given),
     with the previous leg's delay, the scheduled turnaround and the swap flag."""
-    dated = dated_legs(zoned_legs(complete_legs(legs), zones))
+    return sequence_dated_legs(dated_legs(zoned_legs(complete_legs(legs), zones)))
+
+
+def sequence_dated_legs(dated: DataFrame) -> DataFrame:
+    """Order dated legs per aircraft and add ``leg_seq``, ``prev_fl_del``,
+    ``arr_dep_diff`` and ``aircraft_swap``."""
     seq = segmented_lag(
         dated, key=["TAIL_NUM"], bucket=F.to_date("utc_dep_datetime"),
         order=[F.col(c) for c in LEG_ORDER] + [F.col("ARR_TIME")],

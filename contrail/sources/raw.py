@@ -120,3 +120,17 @@ class RawTables:
         if name in SCHEMAS:
             return read_raw(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """A path a file stream can watch for one raw table.
+
+    A table stored as a folder is watched as that folder. A table stored as a
+    single file is watched through a glob that matches exactly that file (the
+    last letter as a one-letter class), because a file stream needs a folder
+    or a pattern.
+    """
+    path = table_path(base_dir, name)
+    if os.path.isdir(path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
