@@ -16,9 +16,12 @@ SQL = reference_queries()
 SKIP_HERE = {"departure_weather_stream_match"}  # covered in test_streaming
 
 
-@pytest.fixture(scope="module")
-def raw_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def raw_dir(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
