@@ -40,10 +40,12 @@ def segmented_lag(df: DataFrame, key: list[str], bucket: Column, order: list[Col
     for k in values:
         staged = staged.withColumn(f"{prefix}{k}", F.lag(f"_v_{k}", 1).over(w))
 
-    # Last row of each segment: the maximum of (order..., values...) as a struct.
-    last_struct = F.max(F.struct(*[F.col(n) for n in sort_names],
-                                 *[F.col(f"_v_{k}").alias(k) for k in values]))
-    seg_last = staged.groupBy(*key, b).agg(last_struct.alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # Each segment's size and last row, read off the same sorted partitions by a
+    # frame over the whole segment (computed once per segment, not per row).
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_row = F.last(F.struct(*[F.col(f"_v_{k}").alias(k) for k in values])).over(whole)
+    staged = staged.withColumns({"_last": last_row, "_n": F.count(F.lit(1)).over(whole)})
+    seg_last = staged.filter(F.col("_rn") == 1).select(*key, b, "_last", "_n")
     wk = Window.partitionBy(*key).orderBy(b)
     seg_last = seg_last.withColumn("_before", F.lag("_last", 1).over(wk))
     # Rows in all earlier segments, so positions run on across segments.
@@ -61,4 +63,4 @@ def segmented_lag(df: DataFrame, key: list[str], bucket: Column, order: list[Col
                              F.when(first, F.col("_before")[k]).otherwise(F.col(f"{prefix}{k}")))
     out = out.withColumn("_is_first", first & F.col("_before").isNull())
     out = out.withColumn("_seq", (F.col("_offset") + F.col("_rn")).cast("int"))
-    return out.drop(b, "_rn", "_before", "_offset", *sort_names, *[f"_v_{k}" for k in values])
+    return out.drop(b, "_rn", "_before", "_offset", "_last", "_n", *sort_names, *[f"_v_{k}" for k in values])

@@ -66,7 +66,7 @@ class FlightWarehouse:
             cleaning.quarantined_weather_rows(reports).write.mode("overwrite").parquet(
                 self.path("weather_quarantine"))
             return cleaning.clean_weather_rows(reports)
-        return self._stored("clean_weather", build, ["report_date"])
+        return self._stored("clean_weather", build)
 
     def leg_sequence(self) -> DataFrame:
         """All complete, zoned legs in aircraft order, swapped ones included."""
@@ -118,8 +118,7 @@ class FlightWarehouse:
     def star(self) -> DataFrame:
         return self._stored("flight_star_join",
                             lambda: analysis.flight_star_join(self.clean_flights(), self.aircraft_ages(),
-                                                              self.station_map()),
-                            ["crs_dep_date"])
+                                                              self.station_map()))
 
     def analysis(self) -> DataFrame:
         return self._stored("analysis",

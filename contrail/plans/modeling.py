@@ -11,6 +11,8 @@ Random forests sample rows, so they train on the rows themselves.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Model
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
@@ -34,6 +36,8 @@ FOREST_GRID = (0.80, 0.75, 0.70, 0.65)
 FINAL_LOGISTIC_WEIGHTS = (0.30, 0.70)
 FINAL_FOREST_WEIGHTS = (0.33, 0.67)
 DEFAULT_TREES = 100
+# Fold fits submitted to Spark at once (each is a distributed job).
+FOLD_PARALLELISM = 4
 FINAL_FOREST_TREES = 50
 MAX_TREE_DEPTH = 30
 
@@ -222,8 +226,7 @@ def _fold_f1_grouped(groups: DataFrame, k: int, fit, w1: float | None = None) ->
     ``groups`` holds (fold, features, label, n) counts; training weights are the
     counts times the class weight when ``w1`` is given.
     """
-    scores = []
-    for i in range(k):
+    def one_fold(i):
         train = groups.filter(F.col("fold") != i)
         if w1 is not None:
             train = train.withColumn("w", F.col("n") * class_weight(F.col(LABEL), 1.0 - w1, w1))
@@ -245,7 +248,10 @@ def _fold_f1_grouped(groups: DataFrame, k: int, fit, w1: float | None = None) ->
             F.sum(F.when((F.col(LABEL) == 0) & (F.col("_p") == 1), F.col("n")).otherwise(0)).alias("fp"),
             F.sum(F.when((F.col(LABEL) == 1) & (F.col("_p") == 0), F.col("n")).otherwise(0)).alias("fn"),
         ).first()
-        scores.append(class1_f1(float(row.tp or 0), float(row.fp or 0), float(row.fn or 0)))
+        return class1_f1(float(row.tp or 0), float(row.fp or 0), float(row.fn or 0))
+
+    with ThreadPoolExecutor(FOLD_PARALLELISM) as pool:
+        scores = list(pool.map(one_fold, range(k)))
     return sum(scores) / k
 
 
@@ -255,19 +261,21 @@ def fold_counts(folded: DataFrame) -> DataFrame:
 
 
 def _fold_f1_forest(folded: DataFrame, k: int, num_trees: int, seed: int, w1: float | None = None) -> float:
-    scores = []
     rows = folded
     weight_col = None
     if w1 is not None:
         rows = folded.withColumn("_w", class_weight(F.col(LABEL), 1.0 - w1, w1))
         weight_col = "_w"
-    for i in range(k):
+    def one_fold(i):
         model = fit_forest(rows.filter(F.col("fold") != i), num_trees, seed, weight_col)
         pred = score(model, rows.filter(F.col("fold") == i).select(*FEATURES, LABEL))
         row = pred.agg(F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 1)).alias("tp"),
                        F.count_if((F.col(LABEL) == 0) & (F.col("prediction") == 1)).alias("fp"),
                        F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 0)).alias("fn")).first()
-        scores.append(class1_f1(float(row.tp), float(row.fp), float(row.fn)))
+        return class1_f1(float(row.tp), float(row.fp), float(row.fn))
+
+    with ThreadPoolExecutor(FOLD_PARALLELISM) as pool:
+        scores = list(pool.map(one_fold, range(k)))
     return sum(scores) / k
 
 

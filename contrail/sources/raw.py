@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLIGHT_LEGS_SCHEMA = T.StructType([
@@ -104,9 +105,28 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Tables that grow with the data; the others are small dimensions.
+FACT_TABLES = ("flight_legs", "weather_reports")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large table stored as many files already scans in parallel and is left
+    alone; one stored as a few large row groups would otherwise run its whole
+    cleaning in a few tasks, so it is redistributed once, right after the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash of the whole row: deterministic on recompute, and no sort needed.
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df
+
+
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table by name from ``base_dir`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 class RawTables:
