@@ -52,6 +52,16 @@ def swap_rate_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
     return C.swap_rate_by_carrier(_wh(spark, raw_dir).leg_sequence())
 
 
+def carrier_daily_punctuality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per carrier and date: legs, delayed and swapped-aircraft legs, and their shares."""
+    return C.carrier_daily_punctuality(_wh(spark, raw_dir).leg_sequence())
+
+
+def station_report_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per station and date: reports and the longest stretch without one."""
+    return Q.station_report_gaps(_wh(spark, raw_dir).clean_weather())
+
+
 def registry_lookup_list(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).lookup_list()
 

@@ -192,3 +192,16 @@ def swap_rate_by_carrier(seq: DataFrame) -> DataFrame:
 def distinct_tail_numbers(seq: DataFrame) -> DataFrame:
     """Registrations flown (with a leading 'N'), before swapped legs are removed."""
     return seq.select(with_n_prefix(F.col("TAIL_NUM")).alias("tail_num")).distinct()
+
+
+def carrier_daily_punctuality(seq: DataFrame) -> DataFrame:
+    """Per marketing carrier and scheduled local date: legs, delayed legs and
+    swapped-aircraft legs with their shares, over all sequenced legs."""
+    agg = seq.groupBy(F.col("MKT_CARRIER").alias("mkt_carrier"),
+                      F.to_date("crs_dep_datetime").alias("crs_dep_date")).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.sum("dep_del15").cast("long").alias("delayed"),
+        F.sum("aircraft_swap").cast("long").alias("swapped"))
+    return agg.withColumns({"delayed_share": F.col("delayed") / F.col("legs"),
+                            "swap_share": F.col("swapped") / F.col("legs")}).select(
+        "mkt_carrier", "crs_dep_date", "legs", "delayed", "delayed_share", "swapped", "swap_share")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.clock import minute_index
 from contrail.functions.registry import with_n_prefix
 from contrail.functions.weather import accepted_visibility, accepted_wind
+from contrail.operators.sequence import segmented_lag
 from contrail.plans.cleaning import RAW_LEG_COLUMNS
 
 RAW_FLIGHT_KEY = ["TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", "CRS_ARR_TIME", "ORIGIN", "DEST"]
@@ -64,3 +66,21 @@ def duplicate_flight_report(legs: DataFrame) -> DataFrame:
         F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"),
         F.col("rows").cast("long").alias("rows"), F.col("distinct_rows").cast("long").alias("distinct_rows"),
         differing.alias("differing_columns"))
+
+
+def station_report_gaps(weather: DataFrame) -> DataFrame:
+    """Per station and report date: reports, and the longest stretch in minutes
+    between consecutive reports (null with a single report).
+
+    Flights whose departure falls in a long stretch get a stale nearest report,
+    so this shows which stations make the weather match weak. The previous
+    report comes from windows per (station, date, hour) bridged across hours,
+    so one busy station-day is not one task.
+    """
+    t = minute_index(F.col("report_datetime"))
+    seq = segmented_lag(weather.select("station_name", "report_date", "report_datetime", t.alias("_m")),
+                        key=["station_name", "report_date"], bucket=F.hour("report_datetime"),
+                        order=[F.col("report_datetime")], values={"m": F.col("_m")})
+    gap = F.col("_m") - F.col("prev_m")
+    return seq.groupBy("station_name", "report_date").agg(
+        F.count(F.lit(1)).alias("reports"), F.max(gap).cast("int").alias("longest_gap_minutes"))

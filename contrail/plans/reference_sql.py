@@ -269,6 +269,50 @@ LIVE_ORIGIN_DELAY_BOARD_SQL = """
 SELECT ORIGIN AS origin, FL_DATE AS fl_date, count(*) AS flights, count_if(d = 1) AS delayed, count_if(a = 0) AS cancelled
 FROM f GROUP BY 1, 2"""
 
+CLASS_WEIGHTS_SQL = f"""
+SELECT {FLIGHT_KEY}, dep_del15, CAST(CASE WHEN dep_del15 = 1 THEN 0.67 ELSE 0.33 END AS DOUBLE) AS weight
+FROM {_FRESH}"""
+
+BASELINE_CLASSIFICATION_REPORT_SQL = f"""
+, c AS (
+    SELECT CAST(count_if(dep_del15 = 0 AND prev_fl_del = 0) AS DOUBLE) AS tn,
+        CAST(count_if(dep_del15 = 0 AND prev_fl_del = 1) AS DOUBLE) AS fp,
+        CAST(count_if(dep_del15 = 1 AND prev_fl_del = 0) AS DOUBLE) AS fn,
+        CAST(count_if(dep_del15 = 1 AND prev_fl_del = 1) AS DOUBLE) AS tp
+    FROM {_FRESH}
+), m AS (
+    SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p1, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r1,
+        CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p0, CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r0,
+        tn + fp AS s0, fn + tp AS s1, tn + fp + fn + tp AS n
+    FROM c
+), f AS (
+    SELECT *, CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1,
+        CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0 FROM m
+)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0 ELSE (tp + tn) / n END, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', CASE WHEN n = 0 THEN 0 ELSE (p0 * s0 + p1 * s1) / n END,
+    CASE WHEN n = 0 THEN 0 ELSE (r0 * s0 + r1 * s1) / n END, CASE WHEN n = 0 THEN 0 ELSE (f0 * s0 + f1 * s1) / n END,
+    CAST(n AS BIGINT) FROM f"""
+
+CARRIER_DAILY_PUNCTUALITY_SQL = """
+SELECT MKT_CARRIER AS mkt_carrier, CAST(crs_dep_datetime AS DATE) AS crs_dep_date, count(*) AS legs,
+    CAST(sum(del15) AS BIGINT) AS delayed, sum(del15) / count(*) AS delayed_share,
+    CAST(sum(aircraft_swap) AS BIGINT) AS swapped, sum(aircraft_swap) / count(*) AS swap_share
+FROM leg_sequence GROUP BY 1, 2"""
+
+STATION_REPORT_GAPS_SQL = """
+, g AS (
+    SELECT station_name, report_date,
+        date_diff('minute', LAG(report_datetime) OVER (PARTITION BY station_name, report_date ORDER BY report_datetime),
+                  report_datetime) AS gap
+    FROM clean_weather
+)
+SELECT station_name, report_date, count(*) AS reports, CAST(max(gap) AS INTEGER) AS longest_gap_minutes
+FROM g GROUP BY 1, 2"""
+
 INCREMENTAL_FLIGHT_REFRESH_SQL = "SELECT * FROM clean_flights WHERE crs_dep_date >= DATE '2019-11-01'"
 
 _PLAIN = {
@@ -305,6 +349,9 @@ _PLAIN = {
     "weather_stream_clean": CLEAN_WEATHER_SQL,
     "departure_weather_stream_match": BUILD_ANALYSIS_TABLE_SQL,
     "incremental_flight_refresh": INCREMENTAL_FLIGHT_REFRESH_SQL,
+    "carrier_daily_punctuality": CARRIER_DAILY_PUNCTUALITY_SQL,
+    "swap_rate_by_carrier": SWAP_RATE_BY_CARRIER_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
 }
 
 # Queries whose text continues the WITH list (they start with ", name AS (...)").
@@ -318,6 +365,8 @@ _CONTINUED = {
     "station_review_queue": STATION_REVIEW_QUEUE_SQL,
     "duplicate_flight_report": DUPLICATE_FLIGHT_REPORT_SQL,
     "live_origin_delay_board": LIVE_ORIGIN_DELAY_BOARD_SQL,
+    "station_report_gaps": STATION_REPORT_GAPS_SQL,
+    "baseline_classification_report": BASELINE_CLASSIFICATION_REPORT_SQL,
 }
 
 # Raw-table-only queries that need no shared blocks.

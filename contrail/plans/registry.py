@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import registry as R
@@ -22,10 +22,15 @@ def lookup_list(seq: DataFrame, base_url: str = R.DEFAULT_REGISTRY_BASE_URL) ->
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
-    """Per address, the latest successful fetch (ties: lowest html)."""
+    """Per address, the latest successful fetch (ties: lowest html).
+
+    A grouped minimum over (negated fetch time, html) keeps one page per address
+    and is partly computed before the shuffle, so refetched addresses stay cheap.
+    """
     ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("html").asc())
-    return ok.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"), F.col("fetched_at"))
+    pick = F.min(F.struct((-micros).alias("_t"), F.col("html")))
+    return ok.groupBy("url").agg(pick.alias("_p")).select("url", F.col("_p.html").alias("html"))
 
 
 def extract_registrations(pages: DataFrame) -> DataFrame:
