@@ -397,7 +397,7 @@ def incremental_flight_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     table, state = f"{work}/clean_flights", f"{work}/aircraft_state"
     legs, zones = wh.raw.flight_legs, wh.raw.airport_zones
     cut = I.DEFAULT_CUT
-    I.run_period(legs, zones, table, state, cut, None)
-    I.run_period(legs, zones, table, state, cut, spark.read.parquet(state))
+    I.run_first_period(legs, zones, table, state, cut)
+    I.run_period(legs, zones, table, state, cut)
     out = spark.read.parquet(table).filter(F.col("crs_dep_date") >= F.lit(cut))
     return out.select(*C.CLEAN_FLIGHT_COLUMNS)

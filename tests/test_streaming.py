@@ -83,10 +83,11 @@ def test_incremental_refresh_equals_full_cleaning(spark, raw_dir, scratch):
     wh = FlightWarehouse.for_folder(spark, raw_dir)
     legs, zones = wh.raw.flight_legs, wh.raw.airport_zones
     table, state = f"{scratch}/clean", f"{scratch}/state"
-    I.run_period(legs, zones, table, state, I.DEFAULT_CUT, None)
-    prev = spark.read.parquet(state)
-    I.run_period(legs, zones, table, state, I.DEFAULT_CUT, prev)
-    I.run_period(legs, zones, table, state, I.DEFAULT_CUT, prev)  # a rerun replaces, never duplicates
+    mid = I.DEFAULT_CUT.replace(day=15)
+    I.run_first_period(legs, zones, table, state, I.DEFAULT_CUT)
+    I.run_period(legs, zones, table, state, I.DEFAULT_CUT, next_cut=mid)
+    I.run_period(legs, zones, table, state, I.DEFAULT_CUT, next_cut=mid)  # a rerun replaces, never duplicates
+    I.run_period(legs, zones, table, state, mid)  # the next period continues from the kept state
     got = rows_of(tuple(r) for r in spark.read.parquet(table).select(*CLEAN_FLIGHT_COLUMNS).collect())
     exp = rows_of(tuple(r) for r in jobs.clean_flights(spark, raw_dir).select(*CLEAN_FLIGHT_COLUMNS).collect())
     assert got == exp
