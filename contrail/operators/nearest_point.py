@@ -19,9 +19,9 @@ from contrail.functions.geo import haversine_km, unit_vector
 from contrail.session import checkpoint_root
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
-# Finest cell edge as a chord of the unit sphere (about 100 km); coarsened by two
+# Finest cell edge as a chord of the unit sphere (about 400 km); coarsened by two
 # per level until the edge exceeds the sphere's diameter.
-BASE_CELL = 1.0 / 64
+BASE_CELL = 1.0 / 16
 MAX_LEVELS = 12
 
 

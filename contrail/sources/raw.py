@@ -105,28 +105,32 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Tables that grow with the data; the others are small dimensions.
-FACT_TABLES = ("flight_legs", "weather_reports")
+# Tables that grow with the data (the others are small dimensions), with the
+# columns used to spread a few-file scan over more tasks.
+FACT_TABLES = {
+    "flight_legs": ("TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", "ORIGIN"),
+    "weather_reports": ("STATION", "DATE"),
+}
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Give a scan at least one partition per core.
 
     A large table stored as many files already scans in parallel and is left
     alone; one stored as a few large row groups would otherwise run its whole
-    cleaning in a few tasks, so it is redistributed once, right after the scan.
+    cleaning in a few tasks, so it is redistributed once, right after the scan,
+    by a hash of ``cols`` (deterministic on recompute, no sort needed).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash of the whole row: deterministic on recompute, and no sort needed.
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.repartition(cores, *[F.col(c) for c in cols])
     return df
 
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table by name from ``base_dir`` with its fixed schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread(df) if name in FACT_TABLES else df
+    return spread(df, FACT_TABLES[name]) if name in FACT_TABLES else df
 
 
 class RawTables:
