@@ -297,6 +297,12 @@ UNION ALL SELECT 'weighted avg', CASE WHEN n = 0 THEN 0 ELSE (p0 * s0 + p1 * s1)
     CASE WHEN n = 0 THEN 0 ELSE (r0 * s0 + r1 * s1) / n END, CASE WHEN n = 0 THEN 0 ELSE (f0 * s0 + f1 * s1) / n END,
     CAST(n AS BIGINT) FROM f"""
 
+RANK_WEATHER_CANDIDATES_SQL = f"""
+SELECT {FLIGHT_KEY}, report_datetime, dep_w_diff,
+    CAST(ROW_NUMBER() OVER (PARTITION BY {FLIGHT_KEY} ORDER BY dep_w_diff, report_datetime, wind_speed,
+        wind_gust_speed, visibility, fog, thunderstorm, rain) AS INTEGER) AS row_num
+FROM weather_pairs"""
+
 CARRIER_DAILY_PUNCTUALITY_SQL = """
 SELECT MKT_CARRIER AS mkt_carrier, CAST(crs_dep_datetime AS DATE) AS crs_dep_date, count(*) AS legs,
     CAST(sum(del15) AS BIGINT) AS delayed, sum(del15) / count(*) AS delayed_share,
@@ -352,6 +358,7 @@ _PLAIN = {
     "carrier_daily_punctuality": CARRIER_DAILY_PUNCTUALITY_SQL,
     "swap_rate_by_carrier": SWAP_RATE_BY_CARRIER_SQL,
     "class_weights": CLASS_WEIGHTS_SQL,
+    "rank_weather_candidates": RANK_WEATHER_CANDIDATES_SQL,
 }
 
 # Queries whose text continues the WITH list (they start with ", name AS (...)").
