@@ -40,6 +40,12 @@ def csv_scan_typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+def normalize_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns by ``mapping`` (exact header to new name), then lower-case all headers."""
+    mapping = mapping or {}
+    return df.toDF(*[mapping.get(c, c).lower() for c in df.columns])
+
+
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV folder without an index column."""
     df.write.mode(mode).option("header", True).csv(path)
