@@ -124,17 +124,9 @@ def rank_candidates(star: DataFrame, weather: DataFrame) -> DataFrame:
     rest = [c for c in STAR_COLUMNS if c not in FLIGHT_KEY]
     order = ["dep_w_diff", "report_datetime", "wind_speed", "wind_gust_speed", "visibility",
              "fog", "thunderstorm", "rain", *rest]
-    # Number within (flight key, hour of gap) and add the sizes of the earlier
-    # gap hours, so a flight key repeated many times is not one window task.
-    staged = pairs.withColumn("_gb", F.floor(F.col("dep_w_diff") / 60))
-    w = Window.partitionBy(*FLIGHT_KEY, "_gb").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    staged = staged.withColumn("_rn", F.row_number().over(w))
-    sizes = staged.groupBy(*FLIGHT_KEY, "_gb").agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*FLIGHT_KEY).orderBy("_gb").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(wb), F.lit(0))).drop("_n")
-    out = staged.join(sizes, [*FLIGHT_KEY, "_gb"], "inner")
-    return out.select(*FLIGHT_KEY, "report_datetime", "dep_w_diff",
-                      (F.col("_off") + F.col("_rn")).cast("int").alias("row_num"))
+    w = Window.partitionBy(*FLIGHT_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return pairs.select(*FLIGHT_KEY, "report_datetime", "dep_w_diff",
+                        F.row_number().over(w).cast("int").alias("row_num"))
 
 
 def min_weather_gap(star: DataFrame, weather: DataFrame) -> DataFrame:
