@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,7 @@ class FlightWarehouse:
         self.as_of = as_of
         self.registry_base_url = registry_base_url
         self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
         self.results: dict[str, DataFrame] = {}
 
     @classmethod
@@ -54,7 +57,12 @@ class FlightWarehouse:
         return os.path.join(self.work_dir, name)
 
     def _stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+        """Build ``name`` once. Each table has its own lock, so independent tables
+        can be built at the same time; tables are only ever locked from a table
+        that depends on them, so the locks cannot wait on each other in a cycle."""
         with _LOCK:
+            lock = self._locks[name]
+        with lock:
             if name not in self._tables:
                 self._tables[name] = materialize(build(), self.path(name), partition_by)
             return self._tables[name]
@@ -85,13 +93,24 @@ class FlightWarehouse:
         return self.spark.read.parquet(self.path("registry_lookup_list"))
 
     # -- stations and aircraft --------------------------------------------------
-    def matched_airports(self) -> DataFrame:
-        """Airport rows with their nearest station, distance and own name test."""
+    def airport_matches(self) -> DataFrame:
+        """Every airport row with a code and coordinates, with its nearest station,
+        the distance and its own name test. It does not depend on the legs, so it
+        is built alongside the leg cleaning."""
         def build():
-            codes = stations.active_airport_codes(self.clean_flights())
+            codes = self.raw.airport_sites.select("iata_code").filter("iata_code IS NOT NULL").distinct()
             airports = stations.active_airports(self.raw.airport_sites, codes)
             points = stations.station_points(self.raw.weather_reports)
             return stations.nearest_stations(airports, points)
+        return self._stored("airport_matches", build)
+
+    def matched_airports(self) -> DataFrame:
+        """Matches of the airports that some cleaned leg uses."""
+        def build():
+            with ThreadPoolExecutor(1) as pool:
+                matches = pool.submit(self.airport_matches)
+                codes = stations.active_airport_codes(self.clean_flights())
+                return matches.result().join(codes, "iata_code", "left_semi")
         return self._stored("matched_airports", build)
 
     def station_map(self) -> DataFrame:
@@ -99,14 +118,10 @@ class FlightWarehouse:
                             lambda: stations.apply_reviews(self.matched_airports(), self.raw.station_reviews))
 
     def all_airport_station_map(self) -> DataFrame:
-        """The station map over every airport with a known zone (for streams,
-        where the set of active airports grows as legs arrive)."""
-        def build():
-            codes = self.raw.airport_zones.select("iata_code")
-            airports = stations.active_airports(self.raw.airport_sites, codes)
-            points = stations.station_points(self.raw.weather_reports)
-            return stations.apply_reviews(stations.nearest_stations(airports, points), self.raw.station_reviews)
-        return self._stored("all_airport_station_map", build)
+        """The station map over every airport row (for streams, where the set of
+        active airports grows as legs arrive)."""
+        return self._stored("all_airport_station_map",
+                            lambda: stations.apply_reviews(self.airport_matches(), self.raw.station_reviews))
 
     def registrations(self) -> DataFrame:
         return self._stored("registrations", lambda: registry.extract_registrations(self.raw.registry_pages))
@@ -116,14 +131,22 @@ class FlightWarehouse:
 
     # -- joined tables ------------------------------------------------------------
     def star(self) -> DataFrame:
-        return self._stored("flight_star_join",
-                            lambda: analysis.flight_star_join(self.clean_flights(), self.aircraft_ages(),
-                                                              self.station_map()))
+        def build():
+            # Aircraft ages do not depend on the legs: build them alongside.
+            with ThreadPoolExecutor(2) as pool:
+                ages = pool.submit(self.aircraft_ages)
+                smap = pool.submit(self.station_map)
+                return analysis.flight_star_join(self.clean_flights(), ages.result(), smap.result())
+        return self._stored("flight_star_join", build)
 
     def analysis(self) -> DataFrame:
-        return self._stored("analysis",
-                            lambda: analysis.build_analysis_table(self.star(), self.clean_weather()),
-                            ["crs_dep_date"])
+        def build():
+            # Weather cleaning and the flight side are independent jobs.
+            with ThreadPoolExecutor(2) as pool:
+                weather = pool.submit(self.clean_weather)
+                star = pool.submit(self.star)
+                return analysis.build_analysis_table(star.result(), weather.result())
+        return self._stored("analysis", build, ["crs_dep_date"])
 
     def model_rows(self) -> DataFrame:
         """Analysis rows with a report within 30 minutes of departure."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -12,12 +11,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     :func:`contrail.session.apply_runtime_conf`), rewriting a partition value
     replaces only that partition, so a rerun never leaves rows twice."""
     if partition_by:
-        # Range-partition on the partition columns first: each task then writes
-        # a few neighbouring dates instead of a file for every date, and a busy
-        # date still spreads over several tasks.
-        # A row hash is the second range key so one date can span tasks.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+        # Rebalance on the partition columns: each task then writes a few dates
+        # instead of a file for every date, and adaptive execution splits a busy
+        # date over several tasks and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
