@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows that may be shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Dimension rows that may be shipped to every task (zones, station maps and
+# aircraft ages hold thousands to a few hundred thousand rows).
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

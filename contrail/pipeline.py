@@ -21,6 +21,7 @@ from contrail.functions.registry import DEFAULT_AS_OF, DEFAULT_REGISTRY_BASE_URL
 from contrail.plans import analysis, cleaning, modeling, registry, stations
 from contrail.session import apply_runtime_conf, new_work_dir
 from contrail.sources.raw import RawTables
+from contrail.sources.csv_io import csv_sink
 from contrail.sources.store import materialize
 
 _LOCK = threading.RLock()
@@ -83,8 +84,10 @@ class FlightWarehouse:
 
     def clean_flights(self) -> DataFrame:
         def build():
-            registry.lookup_list(self.leg_sequence(), self.registry_base_url).write.mode(
-                "overwrite").parquet(self.path("registry_lookup_list"))
+            lookups = registry.lookup_list(self.leg_sequence(), self.registry_base_url)
+            lookups.write.mode("overwrite").parquet(self.path("registry_lookup_list"))
+            # The page fetcher reads the same list as headed CSV.
+            csv_sink(self.spark.read.parquet(self.path("registry_lookup_list")), self.path("registry_lookup_csv"))
             return cleaning.clean_flights_from_sequence(self.leg_sequence())
         return self._stored("clean_flights", build, ["crs_dep_date"])
 

@@ -124,7 +124,8 @@ FROM leg_sequence GROUP BY 1"""
 
 TAIL_PREFIX_CONFLICTS_SQL = """
 SELECT CASE WHEN starts_with(TAIL_NUM, 'N') THEN TAIL_NUM ELSE 'N' || TAIL_NUM END AS tail_num,
-    count_if(starts_with(TAIL_NUM, 'N')) AS rows_with_n, count_if(NOT starts_with(TAIL_NUM, 'N')) AS rows_without_n
+    CAST(count_if(starts_with(TAIL_NUM, 'N')) AS BIGINT) AS rows_with_n,
+    CAST(count_if(NOT starts_with(TAIL_NUM, 'N')) AS BIGINT) AS rows_without_n
 FROM flight_legs WHERE TAIL_NUM IS NOT NULL GROUP BY 1
 HAVING count_if(starts_with(TAIL_NUM, 'N')) > 0 AND count_if(NOT starts_with(TAIL_NUM, 'N')) > 0"""
 
@@ -152,7 +153,8 @@ DELAY_SHARE_BY_GUST_SQL = (
     _share("dep_wind_gust_speed") + " ORDER BY dep_wind_gust_speed LIMIT 40")
 
 DELAY_CROSSTAB_BY_ROUTE_SQL = """
-SELECT origin || '-' || dest AS route, count_if(dep_del15 = 0) AS n0, count_if(dep_del15 = 1) AS n1, count(*) AS total
+SELECT origin || '-' || dest AS route, CAST(count_if(dep_del15 = 0) AS BIGINT) AS n0,
+    CAST(count_if(dep_del15 = 1) AS BIGINT) AS n1, count(*) AS total
 FROM analysis GROUP BY 1"""
 
 
@@ -173,7 +175,7 @@ AIRCRAFT_AGE_DELAY_SHARE_SQL = """
 SELECT aircraft_age, count(*) AS flights, 100.0 * count_if(dep_del15 = 1) / count(*) AS pct1
 FROM analysis WHERE aircraft_age IS NOT NULL GROUP BY 1"""
 REPORT_FRESHNESS_COVERAGE_SQL = """
-SELECT dep_station, count(*) AS flights, count_if(dep_w_diff <= 30) AS fresh,
+SELECT dep_station, count(*) AS flights, CAST(count_if(dep_w_diff <= 30) AS BIGINT) AS fresh,
     count_if(dep_w_diff <= 30) / count(*) AS fresh_share, avg(dep_w_diff) AS mean_gap
 FROM analysis GROUP BY 1"""
 
@@ -266,7 +268,8 @@ LIVE_ORIGIN_DELAY_BOARD_SQL = """
         max(CASE WHEN DEP_DEL15 = 1 THEN 1 ELSE 0 END) AS d, max(CASE WHEN DEP_TIME IS NOT NULL THEN 1 ELSE 0 END) AS a
     FROM flight_legs GROUP BY ALL
 )
-SELECT ORIGIN AS origin, FL_DATE AS fl_date, count(*) AS flights, count_if(d = 1) AS delayed, count_if(a = 0) AS cancelled
+SELECT ORIGIN AS origin, FL_DATE AS fl_date, count(*) AS flights, CAST(count_if(d = 1) AS BIGINT) AS delayed,
+    CAST(count_if(a = 0) AS BIGINT) AS cancelled
 FROM f GROUP BY 1, 2"""
 
 CLASS_WEIGHTS_SQL = f"""

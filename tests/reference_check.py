@@ -39,9 +39,21 @@ def rows_of(values):
     return sorted(tuple(_norm(x) for x in r) for r in values)
 
 
+# DuckDB result types and the Spark types they correspond to.
+TYPE_NAMES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+              "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>", "BOOLEAN": "boolean"}
+
+
 def compare(spark_df, con, sql):
     got = rows_of(tuple(r) for r in spark_df.collect())
     res = con.execute(sql)
     exp = rows_of(res.fetchall())
     names = [d[0] for d in res.description]
     return got, exp, names
+
+
+def schema_pairs(spark_df, con, sql):
+    """(name, type) of both results, DuckDB types written the Spark way."""
+    res = con.execute(f"SELECT * FROM ({sql}) LIMIT 0")
+    duck_types = [(d[0], TYPE_NAMES.get(str(d[1]), str(d[1]))) for d in res.description]
+    return [(f.name, f.dataType.simpleString()) for f in spark_df.schema.fields], duck_types

@@ -10,7 +10,7 @@ import pytest
 from contrail import jobs
 from contrail.plans.reference_sql import reference_queries
 
-from reference_check import compare, duck
+from reference_check import compare, duck, schema_pairs
 
 SQL = reference_queries()
 SKIP_HERE = {"departure_weather_stream_match"}  # covered in test_streaming
@@ -34,5 +34,7 @@ def test_matches_reference(spark, raw_dir, con, name):
     df = getattr(jobs, name)(spark, raw_dir)
     got, exp, names = compare(df, con, SQL[name])
     assert [f.name for f in df.schema.fields] == names
+    spark_types, duck_types = schema_pairs(df, con, SQL[name])
+    assert spark_types == duck_types
     assert len(got) == len(exp)
     assert got == exp
