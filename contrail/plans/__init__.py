@@ -1,0 +1 @@
+"""The jobs as DataFrame functions, and reference SQL for checking them."""

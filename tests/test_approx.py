@@ -2,15 +2,12 @@
 
 import math
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from contrail import jobs  # noqa: E402
-from contrail.plans.reference_sql import reference_queries, with_blocks  # noqa: E402
-from reference_check import duck  # noqa: E402
+from contrail import jobs
+from contrail.plans.reference_sql import reference_queries, with_blocks
+from reference_check import duck
 
 
 @pytest.fixture(scope="module")

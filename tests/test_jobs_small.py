@@ -1,15 +1,11 @@
 """Jobs end to end on small made-up raw tables with known answers."""
 
 import datetime as dt
-import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from contrail import jobs  # noqa: E402
-from tables import leg, page, registry_row, report, write_tables  # noqa: E402
+from contrail import jobs
+from tables import leg, page, registry_row, report, write_tables
 
 D = dt.date(2019, 10, 7)
 ZONES = [dict(iata_code=c, iana_tz="America/New_York", windows_tz="Eastern Standard Time")

@@ -1,9 +1,6 @@
 """Every job with reference SQL returns the same rows as DuckDB on the small tables."""
 
 import os
-import sys
-
-sys.path.insert(0, os.path.dirname(__file__))
 
 import pytest
 

@@ -2,22 +2,19 @@
 incremental refresh against the full cleaning."""
 
 import os
-import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from contrail import jobs  # noqa: E402
-from contrail.pipeline import FlightWarehouse  # noqa: E402
-from contrail.plans import incremental as I  # noqa: E402
-from contrail.plans.cleaning import CLEAN_FLIGHT_COLUMNS, WEATHER_COLUMNS  # noqa: E402
-from contrail.sources.raw import read_raw  # noqa: E402
-from contrail.streaming.board import read_board, run_board_stream  # noqa: E402
-from contrail.streaming.departures import DepartureMatcher  # noqa: E402
-from contrail.streaming.weather import cleaned_reports, run_weather_stream  # noqa: E402
-from reference_check import rows_of  # noqa: E402
+from contrail import jobs
+from contrail.pipeline import FlightWarehouse
+from contrail.plans import incremental as I
+from contrail.plans.cleaning import CLEAN_FLIGHT_COLUMNS, WEATHER_COLUMNS
+from contrail.sources.raw import read_raw
+from contrail.streaming.board import read_board, run_board_stream
+from contrail.streaming.departures import DepartureMatcher
+from contrail.streaming.weather import cleaned_reports, run_weather_stream
+from reference_check import rows_of
 
 
 @pytest.fixture(scope="module")
