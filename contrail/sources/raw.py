@@ -121,8 +121,13 @@ def spread(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     cleaning in a few tasks, so it is redistributed once, right after the scan,
     by a hash of ``cols`` (deterministic on recompute, no sort needed).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view of the plan keep the scan as it is.
+        return df
+    if parts < cores:
         return df.repartition(cores, *[F.col(c) for c in cols])
     return df
 
