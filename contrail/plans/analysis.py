@@ -89,10 +89,10 @@ def nearest_weather_ties(star: DataFrame, weather: DataFrame) -> DataFrame:
     minutes = ev.select("_st", "_d", "_m").distinct()
     near = nearest_events(_flight_probes(star), minutes, by=["_st", "_d"], t="_m")
     near = tied_event_times(near, "_m").filter(F.col("_gap").isNotNull())
-    # The smallest gap of each flight key, pre-aggregated per task before the shuffle
-    # (a key repeated many times costs one row per task), then joined back.
-    kmin = near.groupBy(*FLIGHT_KEY).agg(F.min("_gap").alias("_kmin"))
-    near = near.join(kmin, FLIGHT_KEY, "inner").filter(F.col("_gap") == F.col("_kmin"))
+    # The smallest gap of each flight key; one window over the key's rows (its
+    # repeated star rows, before reports are attached).
+    wk = Window.partitionBy(*FLIGHT_KEY)
+    near = near.withColumn("_kmin", F.min("_gap").over(wk)).filter(F.col("_gap") == F.col("_kmin"))
     near = near.withColumn("_rm", F.explode("_tied"))
     reports = ev.select(F.col("_st").alias("_rst"), F.col("_d").alias("_rd"), F.col("_m").alias("_rm"),
                         F.struct(*REPORT_FIELDS).alias("_rep"))
