@@ -69,13 +69,8 @@ def value_rejects(registrations: DataFrame) -> DataFrame:
         "dreg_man_yr": R.valid_year(F.col("dreg_man_yr")).isNull(),
         "cncl_date": R.valid_cancel_date(F.col("cncl_date")).isNull(),
     }
-    parts = []
-    for field, bad in checks.items():
-        raw = F.col(field)
-        parts.append(registrations
-                     .filter(raw.isNotNull() & (raw != "") & bad)
-                     .select("tail_num", F.lit(field).alias("field"), raw.alias("raw_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value"), bad.alias("_bad"))
+                      for field, bad in checks.items()])
+    long = registrations.select("tail_num", F.explode(cells).alias("_c")).select("tail_num", "_c.*")
+    keep = F.col("raw_value").isNotNull() & (F.col("raw_value") != "") & F.col("_bad")
+    return long.filter(keep).select("tail_num", "field", "raw_value")
