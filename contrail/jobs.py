@@ -45,10 +45,12 @@ def clean_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def aircraft_leg_sequence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each aircraft's legs in flown order with UTC times, turnaround, swap flag and previous delay."""
     return C.leg_sequence_report(_wh(spark, raw_dir).leg_sequence())
 
 
 def swap_rate_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per carrier: legs, legs flown by a swapped aircraft, and their share."""
     return C.swap_rate_by_carrier(_wh(spark, raw_dir).leg_sequence())
 
 
@@ -63,56 +65,68 @@ def station_report_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def registry_lookup_list(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct registrations flown, with the registry lookup key and page address."""
     return _wh(spark, raw_dir).lookup_list()
 
 
 def weather_value_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw wind, gust and visibility texts the weather cleaning replaces, with row counts."""
     return Q.weather_value_rejects(_wh(spark, raw_dir).raw.weather_reports)
 
 
 def tail_prefix_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registrations seen both with and without the leading 'N', which splits a sequence."""
     return Q.tail_prefix_conflicts(_wh(spark, raw_dir).raw.flight_legs)
 
 
 def duplicate_flight_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw flight keys delivered more than once: exact repeats or corrections, and which columns differ."""
     return Q.duplicate_flight_report(_wh(spark, raw_dir).raw.flight_legs)
 
 
 # ---------------------------------------------------------------- stations, aircraft
 
 def match_airport_stations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Active airports with their nearest weather station, name test and review verdicts."""
     return _wh(spark, raw_dir).station_map()
 
 
 def station_review_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Airports whose nearest station fails the name test and that nobody has reviewed."""
     wh = _wh(spark, raw_dir)
     return S.review_queue(wh.matched_airports(), wh.raw.station_reviews, wh.clean_flights())
 
 
 def extract_registrations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Model, engine, build years and cancellation date from the latest good registry page."""
     return _wh(spark, raw_dir).registrations()
 
 
 def build_aircraft_ages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Aircraft age in whole years at the as-of date from validated registry values."""
     return _wh(spark, raw_dir).aircraft_ages()
 
 
 def page_failure_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registry lookups that never gave a usable page, with attempts and the last failure."""
     wh = _wh(spark, raw_dir)
     return R.page_failures(wh.lookup_list(), wh.raw.registry_pages)
 
 
 def registration_value_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Registry year and date texts that fail validation, for review of the source."""
     return R.value_rejects(_wh(spark, raw_dir).registrations())
 
 
 # ---------------------------------------------------------------- joins
 
 def flight_star_join(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned legs with aircraft age and verified departure and arrival stations (stored)."""
     return _wh(spark, raw_dir).star()
 
 
 def foreign_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Leg origin, destination and aircraft values missing from the station map or ages."""
     wh = _wh(spark, raw_dir)
     flights, smap, ages = wh.clean_flights(), wh.station_map(), wh.aircraft_ages()
     return (missing_references(flights, "origin", smap, "iata_code", "origin_fk")
@@ -121,30 +135,36 @@ def foreign_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_analysis_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each verified flight with its nearest same-date departure weather report (stored by date)."""
     return _wh(spark, raw_dir).analysis()
 
 
 def same_day_weather_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every flight paired with every same-date report of its departure station, with the gap."""
     wh = _wh(spark, raw_dir)
     return A.same_day_pairs(wh.star(), wh.clean_weather())
 
 
 def nearest_weather_join_ties(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each verified flight with every same-date report tied for the smallest gap."""
     wh = _wh(spark, raw_dir)
     return A.nearest_weather_ties(wh.star(), wh.clean_weather())
 
 
 def rank_weather_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each flight's same-day departure-station reports numbered by closeness in time."""
     wh = _wh(spark, raw_dir)
     return A.rank_candidates(wh.star(), wh.clean_weather())
 
 
 def min_weather_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The smallest gap in minutes from each flight to a same-day departure-station report."""
     wh = _wh(spark, raw_dir)
     return A.min_weather_gap(wh.star(), wh.clean_weather())
 
 
 def analysis_row_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows surviving each stage from raw legs to modelling rows."""
     wh = _wh(spark, raw_dir)
     legs = wh.raw.flight_legs
     complete = C.complete_legs(legs)
@@ -174,120 +194,148 @@ def _analysis(spark, raw_dir):
 
 
 def delay_share_by_thunderstorm(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of delayed departures with and without a thunderstorm at the nearest report."""
     return P.delay_share(_analysis(spark, raw_dir), "dep_thunderstorm")
 
 
 def delay_share_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of on-time and delayed departures per carrier, most delayed first."""
     return P.delay_share_by_carrier(_analysis(spark, raw_dir))
 
 
 def delay_share_by_gust(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of on-time and delayed departures for the forty lowest gust values."""
     return P.delay_share_lowest(_analysis(spark, raw_dir), "dep_wind_gust_speed", 40)
 
 
 def delay_share_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of on-time and delayed departures per scheduled departure hour."""
     return P.delay_share(_analysis(spark, raw_dir), "crs_dep_hour")
 
 
 def delay_share_by_previous_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of delayed departures by whether the aircraft's previous leg was late."""
     return P.delay_share(_analysis(spark, raw_dir), "prev_fl_del")
 
 
 def delay_crosstab_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """On-time and delayed departures per directed route, with the total."""
     return P.route_crosstab(_analysis(spark, raw_dir))
 
 
 def top_routes_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The twenty busiest routes ranked by delayed share."""
     return P.top_routes_delay(_analysis(spark, raw_dir), 20)
 
 
 def top_origins_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The twenty busiest origin airports ranked by delayed share."""
     return P.top_k_delay(_analysis(spark, raw_dir), "origin", 20)
 
 
 def mean_weather_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean gap in minutes between departure and the nearest report."""
     return P.mean_gap(_analysis(spark, raw_dir))
 
 
 def weather_gap_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Flights per gap in minutes to the nearest report."""
     return P.value_counts(_analysis(spark, raw_dir), "dep_w_diff")
 
 
 def aircraft_age_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Flights per aircraft age."""
     return P.value_counts(_analysis(spark, raw_dir), "aircraft_age")
 
 
 def aircraft_age_delay_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delayed share per aircraft age."""
     return P.age_delay_share(_analysis(spark, raw_dir))
 
 
 def report_freshness_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per departure station: flights, those with a report within 30 minutes, and the mean gap."""
     return P.freshness_by_station(_analysis(spark, raw_dir), A.FRESH_MINUTES)
 
 
 def box_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outliers of wind speed, hour and age per label."""
     return P.box_statistics(_analysis(spark, raw_dir))
 
 
 def approx_box_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sketch-based quartiles with exact whiskers and outliers, for very large inputs."""
     return P.approx_box_statistics(_analysis(spark, raw_dir))
 
 
 def approx_gap_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile gaps per departure station."""
     return P.approx_gap_percentiles(_analysis(spark, raw_dir))
 
 
 def approx_distinct_aircraft(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct aircraft per carrier and day."""
     return P.approx_distinct_aircraft(_wh(spark, raw_dir).clean_flights())
 
 
 def target_correlations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Numeric columns of the modelling rows ranked by correlation with the label."""
     return P.target_correlations(_wh(spark, raw_dir).model_rows())
 
 
 def correlation_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairwise correlations of the label and the four model features."""
     return P.correlation_matrix(_wh(spark, raw_dir).model_rows())
 
 
 def class_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of on-time and delayed flights among the modelling rows."""
     return P.class_balance(_wh(spark, raw_dir).model_rows())
 
 
 # ---------------------------------------------------------------- models
 
 def model_input_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The label and four features of the modelling rows (report within 30 minutes)."""
     return M.model_input(_wh(spark, raw_dir).model_table())
 
 
 def train_test_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Modelling rows with a reproducible 70/30 train or test split."""
     return _wh(spark, raw_dir).model_table().select(*M.FLIGHT_KEY, M.LABEL, *M.FEATURES, "split")
 
 
 def stratified_folds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Modelling rows with one of ten folds balanced by label."""
     return _wh(spark, raw_dir).model_table().select(*M.FLIGHT_KEY, M.LABEL, "fold")
 
 
 def class_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Modelling rows with their training weight by class."""
     w0, w1 = M.FINAL_FOREST_WEIGHTS
     t = _wh(spark, raw_dir).model_table()
     return t.select(*M.FLIGHT_KEY, M.LABEL, M.class_weight(F.col(M.LABEL), w0, w1).alias("weight"))
 
 
 def baseline_confusion_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Labels against the rule 'delayed when the previous leg was delayed'."""
     return M.confusion_counts(_wh(spark, raw_dir).model_table(), prediction="prev_fl_del")
 
 
 def baseline_classification_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the previous-delay rule."""
     return M.classification_report(_wh(spark, raw_dir).model_table(), prediction="prev_fl_del")
 
 
 def logistic_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """L2-penalized logistic regression fitted on train rows, scored on test rows."""
     wh = _wh(spark, raw_dir)
     model = M.fit_logistic(M.grouped(wh.train_rows()))
     return M.prediction_output(M.score(model, wh.test_rows()))
 
 
 def decision_tree(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fully grown Gini tree fitted on train rows, scored on test rows."""
     wh = _wh(spark, raw_dir)
     train = wh.train_rows()
     model = M.fit_tree(M.grouped(train))
@@ -295,12 +343,14 @@ def decision_tree(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Random forest of 100 trees fitted on train rows, scored on test rows."""
     wh = _wh(spark, raw_dir)
     model = M.fit_forest(wh.train_rows(), M.DEFAULT_TREES, M.DEFAULT_SEED)
     return M.prediction_output(M.score(model, wh.test_rows()))
 
 
 def cross_validated_f1(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean class-1 F1 over ten folds for the three models."""
     rows = M.cross_validated_f1(_wh(spark, raw_dir).model_table(), M.DEFAULT_FOLDS, M.DEFAULT_TREES)
     return spark.createDataFrame(rows, "model string, folds int, f1 double")
 
@@ -321,10 +371,12 @@ def _grid(spark, raw_dir, kind, grid, k):
 
 
 def grid_search_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Class weights of the logistic model chosen by ten-fold F1 (best model stored)."""
     return _grid(spark, raw_dir, "logistic", M.LOGISTIC_GRID, 10)
 
 
 def grid_search_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Class weights of the forest chosen by five-fold F1 (best model stored)."""
     return _grid(spark, raw_dir, "forest", M.FOREST_GRID, 5)
 
 
@@ -349,10 +401,12 @@ def _weighted_predictions(spark, raw_dir, kind):
 
 
 def weighted_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Final class-weighted logistic model's test predictions (report stored)."""
     return _weighted_predictions(spark, raw_dir, "logistic")
 
 
 def weighted_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Final class-weighted 50-tree forest's test predictions (report stored)."""
     return _weighted_predictions(spark, raw_dir, "forest")
 
 
