@@ -32,7 +32,7 @@ def segmented_lag(df: DataFrame, key: list[str], bucket: Column, order: list[Col
     staged = staged.withColumns({f"_v_{k}": c for k, c in values.items()})
 
     # Values join the order so that rows tied on ``order`` still have one
-    # fixed sequence, the same one the segment maximum below uses.
+    # fixed sequence, and so one fixed last row per segment.
     tie_cols = sort_names + [f"_v_{k}" for k in values]
     w = Window.partitionBy(*key, b).orderBy(*[F.col(n).asc_nulls_first() for n in tie_cols])
     row_in_seg = F.row_number().over(w)
