@@ -4,7 +4,7 @@
 
 JOB is a function name in :mod:`contrail.jobs` (for example
 ``build_analysis_table``); RAW_DIR holds the raw tables; the result is written
-to OUT_PATH, replacing what is there.
+to OUT_PATH, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     if fn is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
     spark = build_session(args.master)
-    fn(spark, args.raw_dir).write.mode("overwrite").parquet(args.out_path)
+    fn(spark, args.raw_dir).write.mode("errorifexists").parquet(args.out_path)
 
 
 if __name__ == "__main__":

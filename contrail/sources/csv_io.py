@@ -46,6 +46,7 @@ def normalize_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> D
     return df.toDF(*[mapping.get(c, c).lower() for c in df.columns])
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV folder without an index column."""
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a headed CSV folder without an index column (the folder must not exist
+    unless another ``mode`` is asked for)."""
     df.write.mode(mode).option("header", True).csv(path)
