@@ -136,3 +136,11 @@ def test_html_fields(spark):
                     registry.html_field(F.col("v"), "Mfr Year"), registry.html_field(F.col("v"), "Cancel Date"),
                     registry.html_field(F.col("v"), "Remarks")).first()
     assert tuple(got) == ("A&B-1", "E-1", "", None, "x bold y")
+
+
+def test_station_name_test(spark):
+    from contrail.plans.stations import name_test
+    df = spark.createDataFrame([("Alpha Field", "ALPHA FIELD, NY US"), ("Alpha Field", "ALPHA FLD"),
+                                ("Alpha Field", "Alpha Field"), ("Alpha Field", None)], "a string, s string")
+    got = [r[0] for r in df.select(name_test(F.col("a"), F.col("s"))).collect()]
+    assert got == [1, 0, 0, 0]
