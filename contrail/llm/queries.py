@@ -8,14 +8,37 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contrail.llm.language_codes import fit_languages, identify_languages
 from contrail.llm.piece_tokens import token_digests
+from contrail.llm.quality_trees import fit_quality, score_quality
 from contrail.llm.texts import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document falls in one of ``folds`` parts, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out quarter."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    model = fit_languages(docs.where(~held_out))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out third."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def piece_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens per document, with digests of its ids and of their decoding."""
     return token_digests(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
