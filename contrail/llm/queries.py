@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.contamination import find_contamination
 from contrail.llm.language_codes import fit_languages, identify_languages
 from contrail.llm.piece_tokens import token_digests
 from contrail.llm.quality_trees import fit_quality, score_quality
@@ -42,3 +43,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens per document, with digests of its ids and of their decoding."""
     return token_digests(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document, and whether they make up a notable part of it."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
