@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.contamination import find_contamination
+from contrail.llm.curve_search import nearest_vectors
 from contrail.llm.language_codes import fit_languages, identify_languages
 from contrail.llm.piece_tokens import token_digests
 from contrail.llm.quality_trees import fit_quality, score_quality
@@ -25,6 +26,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest other vectors of every hundredth vector."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the documents outside the held-out quarter."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
