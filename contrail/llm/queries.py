@@ -16,6 +16,7 @@ from contrail.llm.curve_search import nearest_vectors
 from contrail.llm.language_codes import fit_languages, identify_languages
 from contrail.llm.piece_tokens import token_digests
 from contrail.llm.quality_trees import fit_quality, score_quality
+from contrail.llm.simhash_groups import simhash_groups
 from contrail.llm.texts import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -56,3 +57,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash_groups(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
