@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.class_model import fit_class_model, score_texts
 from contrail.llm.contamination import find_contamination
 from contrail.llm.curve_search import nearest_vectors
 from contrail.llm.language_codes import fit_languages, identify_languages
@@ -63,3 +64,11 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash_groups(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from all but a held-out tenth."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(10, 0)
+    model, counts = fit_class_model(docs.where(~held_out))
+    found = score_texts(docs, model, counts)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
