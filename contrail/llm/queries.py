@@ -17,6 +17,7 @@ from contrail.llm.curve_search import nearest_vectors
 from contrail.llm.language_codes import fit_languages, identify_languages
 from contrail.llm.piece_tokens import token_digests
 from contrail.llm.quality_trees import fit_quality, score_quality
+from contrail.llm.repeated_passages import repeat_digests
 from contrail.llm.simhash_groups import simhash_groups
 from contrail.llm.texts import read_table
 
@@ -72,3 +73,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     model, counts = fit_class_model(docs.where(~held_out))
     found = score_texts(docs, model, counts)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that an earlier document holds already."""
+    return repeat_digests(read_table(spark, folder, "documents"))
