@@ -152,3 +152,17 @@ def identify_languages(docs: DataFrame, model: LanguageCode) -> DataFrame:
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return id_and_text(docs).mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageCode) -> DataFrame:
+    """The rows of ``docs`` whose language is clear, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = shared.value
+        for part in slices(batches):
+            unclear = fitted.predict([t or "" for t in part.column("text").to_pylist()])[2]
+            yield part.filter(pa.array(~unclear))
+
+    if not model.languages:
+        return docs.limit(0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(run, docs.schema)

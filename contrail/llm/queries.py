@@ -15,6 +15,8 @@ from contrail.llm.class_model import fit_class_model, score_texts
 from contrail.llm.contamination import find_contamination
 from contrail.llm.curve_search import nearest_vectors
 from contrail.llm.language_codes import fit_languages, identify_languages
+from contrail.llm.licence_rules import find_licences
+from contrail.llm.link_trust import judge_pages
 from contrail.llm.piece_tokens import token_digests
 from contrail.llm.quality_trees import fit_quality, score_quality
 from contrail.llm.repeated_passages import repeat_digests
@@ -22,6 +24,8 @@ from contrail.llm.simhash_groups import simhash_groups
 from contrail.llm.texts import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Address rules of the crawl: host and start of the path.
+ALLOWED, BLOCKED = ["example.net/en/", "org/fr/"], ["net/", "example.com/de/"]
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -78,3 +82,13 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that an earlier document holds already."""
     return repeat_digests(read_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each crawled page, by address rules and by the trust of its host."""
+    return judge_pages(read_table(spark, folder, "pages"), ALLOWED, BLOCKED)
+
+
+def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document states."""
+    return find_licences(read_table(spark, folder, "documents"))
