@@ -22,7 +22,7 @@ _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 # Finest cell edge as a chord of the unit sphere (about 400 km); coarsened by two
 # per level until the edge exceeds the sphere's diameter.
 BASE_CELL = 1.0 / 16
-MAX_LEVELS = 12
+DIAMETER = 2.0
 
 
 def _with_xyz(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _cell(prefix: str, h: float):
 
 def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, lat: str, lon: str,
                  site_name: str, site_lat: str, site_lon: str,
-                 base_cell: float = BASE_CELL, max_levels: int = MAX_LEVELS) -> DataFrame:
+                 base_cell: float = BASE_CELL) -> DataFrame:
     """For each point (unique ``point_id``) with non-null coordinates, the nearest
     site by great-circle distance, ties to the lowest site name.
 
@@ -58,10 +58,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, lat: str, l
     to_settle = pts.count()
     h = base_cell
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
-    for level in range(max_levels):
-        if to_settle == 0:
-            break
-        last = level == max_levels - 1 or h >= 2.0
+    last = False
+    while not last and (to_settle or not settled):
+        last = h >= DIAMETER  # every site is then in a neighbouring cell
         pcell = _cell("_p", h)
         probe = (remaining.withColumn("_off", F.explode(offsets))
                  .withColumn("_cx", pcell[0] + F.col("_off")[0])
@@ -82,8 +81,6 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, lat: str, l
         done = best.filter(ok).select(point_id, F.col("_b._sname").alias("nearest_name"),
                                       F.col("_b._km").alias("distance_km")).checkpoint(eager=True)
         settled.append(done)
-        if last:
-            break
         to_settle -= done.count()
         remaining = remaining.join(done.select(point_id), on=point_id, how="left_anti")
         h *= 2.0

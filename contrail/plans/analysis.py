@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import minute_index
-from contrail.operators.asof import nearest_events, pick_nearest, tied_event_times
+from contrail.operators.asof import nearest_events, pick_nearest
 from contrail.operators.joins import broadcast_if_small
 from contrail.plans.cleaning import CLEAN_FLIGHT_COLUMNS, WEATHER_COLUMNS
 
@@ -68,9 +68,11 @@ def nearest_report_rows(star: DataFrame, weather: DataFrame) -> DataFrame:
                .agg(F.min(F.struct(*REPORT_FIELDS)).alias("_r"))
                .select("_st", "_d", "_m", "_r.*"))
     probes = _flight_probes(star)
-    near = nearest_events(probes, reduced, by=["_st", "_d"], t="_m", payload=REPORT_FIELDS)
-    near = pick_nearest(near, "_m").filter(F.col("_gap").isNotNull())
-    return _analysis_projection(near, "_near", "_gap")
+    # Flights of one station and minute share their nearest report: match each minute once.
+    minutes = probes.select("_st", "_d", "_m").distinct()
+    near = nearest_events(minutes, reduced, by=["_st", "_d"], t="_m", payload=REPORT_FIELDS)
+    near = pick_nearest(near, "_m").filter(F.col("_gap").isNotNull()).select("_st", "_d", "_m", "_near", "_gap")
+    return _analysis_projection(probes.join(near, ["_st", "_d", "_m"]), "_near", "_gap")
 
 
 def build_analysis_table(star: DataFrame, weather: DataFrame) -> DataFrame:
@@ -82,23 +84,18 @@ def build_analysis_table(star: DataFrame, weather: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_b._{order.index(c, 2)}").alias(c) for c in ANALYSIS_COLUMNS])
 
 
-def nearest_weather_ties(star: DataFrame, weather: DataFrame) -> DataFrame:
+def nearest_weather_ties(star: DataFrame, weather: DataFrame, analysis: DataFrame) -> DataFrame:
     """Every same-date departure-station report tied for the smallest gap of its
-    flight key; repeated flight or report rows stay repeated."""
-    ev = _report_events(weather)
-    minutes = ev.select("_st", "_d", "_m").distinct()
-    near = nearest_events(_flight_probes(star), minutes, by=["_st", "_d"], t="_m")
-    near = tied_event_times(near, "_m").filter(F.col("_gap").isNotNull())
-    # The smallest gap of each flight key; one window over the key's rows (its
-    # repeated star rows, before reports are attached).
-    wk = Window.partitionBy(*FLIGHT_KEY)
-    near = near.withColumn("_kmin", F.min("_gap").over(wk)).filter(F.col("_gap") == F.col("_kmin"))
-    near = near.withColumn("_rm", F.explode("_tied"))
-    reports = ev.select(F.col("_st").alias("_rst"), F.col("_d").alias("_rd"), F.col("_m").alias("_rm"),
-                        F.struct(*REPORT_FIELDS).alias("_rep"))
-    pairs = near.join(reports, (near["_st"] == reports["_rst"]) & (near["_d"] == reports["_rd"])
-                      & (near["_rm"] == reports["_rm"]), "inner")
-    return _analysis_projection(pairs, "_rep", "_gap")
+    flight key; repeated flight or report rows stay repeated.
+
+    ``analysis`` holds that gap, so tied reports are those a gap before or after
+    the departure minute, found by an equi-join.
+    """
+    gaps = analysis.select(*FLIGHT_KEY, F.col("dep_w_diff").alias("_gap"))
+    minutes = F.array_distinct(F.array(F.col("_m") - F.col("_gap"), F.col("_m") + F.col("_gap")))
+    near = _flight_probes(star).join(gaps, FLIGHT_KEY).withColumn("_m", F.explode(minutes))
+    reports = _report_events(weather).select("_st", "_d", "_m", F.struct(*REPORT_FIELDS).alias("_rep"))
+    return _analysis_projection(near.join(reports, ["_st", "_d", "_m"]), "_rep", "_gap")
 
 
 def same_day_pairs(star: DataFrame, weather: DataFrame, detail: bool = False) -> DataFrame:
@@ -129,13 +126,9 @@ def rank_candidates(star: DataFrame, weather: DataFrame) -> DataFrame:
                         F.row_number().over(w).cast("int").alias("row_num"))
 
 
-def min_weather_gap(star: DataFrame, weather: DataFrame) -> DataFrame:
+def min_weather_gap(analysis: DataFrame) -> DataFrame:
     """Smallest gap in minutes from each flight key to a same-day departure-station report."""
-    ev = _report_events(weather)
-    minutes = ev.select("_st", "_d", "_m").distinct()
-    near = nearest_events(_flight_probes(star), minutes, by=["_st", "_d"], t="_m")
-    near = pick_nearest(near, "_m").filter(F.col("_gap").isNotNull())
-    return near.groupBy(*FLIGHT_KEY).agg(F.min("_gap").cast("int").alias("dep_w_diff"))
+    return analysis.select(*FLIGHT_KEY, "dep_w_diff")
 
 
 def fresh_rows(analysis: DataFrame, minutes: int = FRESH_MINUTES) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLIGHT_LEGS_SCHEMA = T.StructType([
@@ -105,37 +104,12 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Tables that grow with the data (the others are small dimensions), with the
-# columns used to spread a few-file scan over more tasks.
-FACT_TABLES = {
-    "flight_legs": ("TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", "ORIGIN"),
-    "weather_reports": ("STATION", "DATE"),
-}
-
-
-def spread(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Give a scan at least one partition per core.
+def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one raw table by name from ``base_dir`` with its fixed schema.
 
-    A large table stored as many files already scans in parallel and is left
-    alone; one stored as a few large row groups would otherwise run its whole
-    cleaning in a few tasks, so it is redistributed once, right after the scan,
-    by a hash of ``cols`` (deterministic on recompute, no sort needed).
+    How a scan is split follows from the files and Spark's own file settings.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view of the plan keep the scan as it is.
-        return df
-    if parts < cores:
-        return df.repartition(cores, *[F.col(c) for c in cols])
-    return df
-
-
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table by name from ``base_dir`` with its fixed schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return spread(df, FACT_TABLES[name]) if name in FACT_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 class RawTables:
@@ -151,7 +125,14 @@ class RawTables:
         raise AttributeError(name)
 
 
-def stream_path(base_dir: str, name: str) -> str:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
+def stream_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """A path a file stream can watch for one raw table.
 
     A table stored as a folder is watched as that folder. A table stored as a
@@ -160,6 +141,6 @@ def stream_path(base_dir: str, name: str) -> str:
     or a pattern.
     """
     path = table_path(base_dir, name)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
