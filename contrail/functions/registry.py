@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from html.parser import HTMLParser
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ REGISTRY_LABELS = {
 }
 
 YEAR_PATTERN = r"^(19|20)[0-9]{2}\z"
-CANCEL_DATE_PATTERN = r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/(19|20)[0-9]{2}\z"
+CANCEL_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/(19|20)[0-9]{2}\z"
 
 
 def with_n_prefix(tail: Column) -> Column:
@@ -64,20 +67,62 @@ def aircraft_age(year: Column, as_of: dt.date = DEFAULT_AS_OF) -> Column:
     return F.bround(days / F.lit(DAYS_PER_YEAR), 0).cast("double")
 
 
-def html_field(html: Column, label: str) -> Column:
-    """Text of the first element whose data-label equals ``label``.
-
-    The element's content has markup removed, entities decoded and outer white
-    space trimmed; a missing label gives null, an empty cell ''.
-    """
-    quoted = label.replace(".", r"\.")
-    pattern = (r"(?s)<([A-Za-z][A-Za-z0-9]*)\b[^>]*?\sdata-label\s*=\s*(?:\"" + quoted
-               + r"\"|'" + quoted + r"')[^>]*>(.*?)</\1\s*>")
-    found = F.regexp_extract(html, pattern, 2)
-    has = html.rlike(pattern)
-    text = F.regexp_replace(found, r"<[^>]*>", "")
-    # Entities are decoded on the JVM by the text library that ships with Spark.
-    text = F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
-                           F.lit("unescapeHtml4"), text)
-    text = F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
-    return F.when(has, text)
+class CellTexts(HTMLParser):
+    """Text of the first element per ``data-label`` value. An open table cell, row or
+    list item ends where the next one starts, as HTML lets it."""
+
+    VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+    ENDED_BY = {"td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
+                "tr": {"tr", "tbody", "tfoot"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+    LISTS = {"table", "ul", "ol", "dl"}
+
+    def __init__(self, labels: Collection[str]):
+        super().__init__(convert_charrefs=True)
+        self.labels, self.found, self.open = labels, {}, []
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        # An open element: its label, its tag, how deep its tag and lists are nested in it.
+        self.open = [x for x in self.open if x[3] or tag not in self.ENDED_BY.get(x[1], ())]
+        for x in self.open:
+            x[2] += tag == x[1]
+            x[3] += tag in self.LISTS
+        label = next((value for name, value in attrs if name == "data-label"), None)
+        if label in self.labels and label not in self.found:
+            self.found[label] = []
+            if tag not in self.VOID:
+                self.open.append([label, tag, 1, 0])
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)  # a closing slash means nothing outside void elements
+
+    def handle_endtag(self, tag: str) -> None:
+        row_ends = {"tr", "table", "tbody", "tfoot"}
+        for x in self.open:
+            if not x[3] and tag in row_ends and x[1] in ("td", "th", "tr"):
+                x[2] = 0
+            else:
+                x[2] -= tag == x[1]
+                x[3] -= tag in self.LISTS and x[3] > 0
+        self.open = [x for x in self.open if x[2] > 0]
+
+    def handle_data(self, data: str) -> None:
+        for label, *_ in self.open:
+            self.found[label].append(data)
+
+
+def registry_fields(html: Column) -> Column:
+    """A struct of the registry fields of a page: per field, the text of the first
+    element with its label, without markup, entities decoded and outer white space
+    trimmed. A missing label gives null, an empty cell ''."""
+    @F.pandas_udf(", ".join(f"{name} string" for name in REGISTRY_LABELS))
+    def read(pages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for page in pages:
+            cells = CellTexts(REGISTRY_LABELS.values())
+            cells.feed(page or "")
+            cells.close()
+            rows.append([None if label not in cells.found else "".join(cells.found[label]).strip()
+                         for label in REGISTRY_LABELS.values()])
+        return pd.DataFrame(rows, columns=list(REGISTRY_LABELS), dtype=object)
+
+    return read(html)

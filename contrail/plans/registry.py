@@ -36,9 +36,8 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 def extract_registrations(pages: DataFrame) -> DataFrame:
     """Model, engine, build years and cancellation date, one row per fetched aircraft."""
     latest = usable_pages(pages)
-    fields = {name: R.html_field(F.col("html"), label) for name, label in R.REGISTRY_LABELS.items()}
-    return latest.select(R.tail_from_url(F.col("url")).alias("tail_num"),
-                         *[c.alias(n) for n, c in fields.items()])
+    found = latest.select(R.tail_from_url(F.col("url")).alias("tail_num"), R.registry_fields(F.col("html")).alias("_f"))
+    return found.select("tail_num", "_f.*")
 
 
 def aircraft_ages(registrations: DataFrame, as_of: dt.date = R.DEFAULT_AS_OF) -> DataFrame:

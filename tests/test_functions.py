@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from contrail.functions import clock, geo, registry, weather
@@ -126,16 +128,19 @@ def test_aircraft_age(spark):
     assert got == [21.0, 0.0, -1.0, None]
 
 
-def test_html_fields(spark):
+@pytest.mark.parametrize("markup,model", [
+    ('<td data-label="Engine Model"> E-1 </td><td data-label="Model">\n  A&amp;B-1\n </td><td data-label="Model">SECOND</td>', "A&B-1"),
+    ('<!-- <td data-label="Model">OLD</td> --><td data-label="Model">NEW</td>', "NEW"),
+    ('<div data-label="Model"><div>A</div>B<b> c</b></div>d', "AB c"),
+    ("<TD DATA-LABEL=Model>U-1</TD>", "U-1"), ("<td data-label='Model'>Q<br>R", "QR"),
+    ('<tr><td data-label="Model">M-1<td>next</tr>', "M-1"), ('<tr><td data-label="Model">M-2</tr>after', "M-2"),
+    ('<td data-label="Model">a<table><tr><td>b</td></tr></table>c</td>d', "abc"),
+    ('<td data-label="Model"></td>', ""), ('<img data-label="Model">text', ""), ("<td>Model</td>", None), (None, None)])
+def test_registry_fields(spark, markup, model):
     # Made-up registry page markup for the test.
-    page = ('<table><tr><td data-label="Engine Model"> E-1 </td><td data-label="Model">\n  A&amp;B-1\n </td>'
-            '<td data-label="Model">SECOND</td><td data-label="Mfr Year"></td>'
-            '<p data-label="Remarks">x <b>bold</b> y</p></tr></table>')
-    df = one_col(spark, [page])
-    got = df.select(registry.html_field(F.col("v"), "Model"), registry.html_field(F.col("v"), "Engine Model"),
-                    registry.html_field(F.col("v"), "Mfr Year"), registry.html_field(F.col("v"), "Cancel Date"),
-                    registry.html_field(F.col("v"), "Remarks")).first()
-    assert tuple(got) == ("A&B-1", "E-1", "", None, "x bold y")
+    got = one_col(spark, [markup]).select(registry.registry_fields(F.col("v")).alias("f")).first().f
+    assert got.ac_model == model
+    assert got.eng_model == ("E-1" if markup and "E-1" in markup else None) and got.cncl_date is None
 
 
 def test_station_name_test(spark):
