@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text that spreadsheet exports use for a missing value; read as null.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A", "#NA")
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -40,6 +40,30 @@ def csv_scan_typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+def import_csv(spark: SparkSession, path: str, schema: T.StructType, table: str, rejects: str,
+               missing: tuple[str, ...] = tuple(t for t in MISSING_TOKENS if t != "None")) -> DataFrame:
+    """Load exported CSV files as a typed Parquet table at ``table``.
+
+    The files share one header line, in any column order; columns outside ``schema``,
+    such as the blank one after a closing comma, are left out. Text stays as written,
+    line breaks within quotes included, but a field that is wholly one of ``missing``
+    is null. A record with another number of fields, or with a value that is not of
+    its column's type, is written as text to ``rejects`` instead. Returns the table,
+    with header names in lower case.
+    """
+    options = dict(header=True, multiLine=True, quote='"', escape='"')
+    names = spark.read.options(**options).csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in [*names, "_broken"]])
+    rows = spark.read.options(**options, columnNameOfCorruptRecord="_broken").schema(text).csv(path)
+    known = {c.lower(): F.when(~F.col(f"`{c}`").isin(*missing), F.col(f"`{c}`")) for c in names}
+    typed = [known[f.name.lower()].try_cast(f.dataType).alias(f.name.lower()) for f in schema]
+    misfits = [known[f.name.lower()].isNotNull() & known[f.name.lower()].try_cast(f.dataType).isNull() for f in schema]
+    broken = F.col("_broken").isNotNull() | F.greatest(*misfits)
+    rows.where(broken).write.mode("overwrite").parquet(rejects)
+    rows.where(~broken).select(*typed).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def normalize_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Rename columns by ``mapping`` (exact header to new name), then lower-case all headers."""
     mapping = mapping or {}
