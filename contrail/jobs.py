@@ -17,6 +17,7 @@ from contrail.plans import modeling as M
 from contrail.plans import cleaning as C
 from contrail.plans import profiling as P
 from contrail.plans import quality as Q
+from contrail.plans import propagation
 from contrail.plans import registry as R
 from contrail.plans import stations as S
 from contrail.operators.joins import missing_references
@@ -49,6 +50,16 @@ def aircraft_leg_sequence(spark: SparkSession, raw_dir: str) -> DataFrame:
     return C.leg_sequence_report(_wh(spark, raw_dir).leg_sequence())
 
 
+def route_turnaround_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per origin and hour: how scheduled turnaround times are distributed, and how many invite a swap."""
+    return propagation.turnaround_profile(aircraft_leg_sequence(spark, raw_dir))
+
+
+def delay_propagation_chain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs of consecutive delayed legs per aircraft, to see how far one late departure carries."""
+    return propagation.delay_chains(aircraft_leg_sequence(spark, raw_dir))
+
+
 def swap_rate_by_carrier(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per carrier: legs, legs flown by a swapped aircraft, and their share."""
     return C.swap_rate_by_carrier(_wh(spark, raw_dir).leg_sequence())
@@ -110,7 +121,7 @@ def build_aircraft_ages(spark: SparkSession, raw_dir: str) -> DataFrame:
 def page_failure_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Registry lookups that never gave a usable page, with attempts and the last failure."""
     wh = _wh(spark, raw_dir)
-    return R.page_failures(wh.lookup_list(), wh.raw.registry_pages)
+    return wh.page_failures()
 
 
 def registration_value_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -148,7 +159,7 @@ def same_day_weather_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 def nearest_weather_join_ties(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each verified flight with every same-date report tied for the smallest gap."""
     wh = _wh(spark, raw_dir)
-    return A.nearest_weather_ties(wh.star(), wh.clean_weather())
+    return A.nearest_weather_ties(wh.star(), wh.clean_weather(), wh.analysis())
 
 
 def rank_weather_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -160,7 +171,7 @@ def rank_weather_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
 def min_weather_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The smallest gap in minutes from each flight to a same-day departure-station report."""
     wh = _wh(spark, raw_dir)
-    return A.min_weather_gap(wh.star(), wh.clean_weather())
+    return A.min_weather_gap(wh.analysis())
 
 
 def analysis_row_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -349,6 +360,17 @@ def random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return M.prediction_output(M.score(model, wh.test_rows()))
 
 
+def default_model_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of the three default models on the test rows."""
+    wh = _wh(spark, raw_dir)
+
+    def build() -> DataFrame:
+        reports = [M.classification_report(job(spark, raw_dir)).select(F.lit(job.__name__).alias("model"), "*")
+                   for job in (logistic_regression, decision_tree, random_forest)]
+        return reports[0].union(reports[1]).union(reports[2])
+    return wh.stored("default_model_reports", build)
+
+
 def cross_validated_f1(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean class-1 F1 over ten folds for the three models."""
     rows = M.cross_validated_f1(_wh(spark, raw_dir).model_table(), M.DEFAULT_FOLDS, M.DEFAULT_TREES)
@@ -421,7 +443,7 @@ def predict_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
 def weather_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weather reports cleaned by a stream over the raw report files."""
     work = new_work_dir(spark, "weather_stream")
-    run_weather_stream(spark, stream_path(raw_dir, "weather_reports"), f"{work}/clean",
+    run_weather_stream(spark, stream_path(spark, raw_dir, "weather_reports"), f"{work}/clean",
                        f"{work}/quarantine", f"{work}/checkpoint")
     return cleaned_reports(spark, f"{work}/clean")
 
@@ -429,7 +451,7 @@ def weather_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
 def live_origin_delay_board(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per origin and date: flights, delayed and cancelled, kept by a stream over raw legs."""
     work = new_work_dir(spark, "delay_board")
-    run_board_stream(spark, stream_path(raw_dir, "flight_legs"), f"{work}/state", f"{work}/board",
+    run_board_stream(spark, stream_path(spark, raw_dir, "flight_legs"), f"{work}/state", f"{work}/board",
                      f"{work}/checkpoint")
     return read_board(spark, f"{work}/board")
 
@@ -440,7 +462,7 @@ def departure_weather_stream_match(spark: SparkSession, raw_dir: str) -> DataFra
     work = new_work_dir(spark, "departure_stream")
     matcher = DepartureMatcher(spark, work, wh.raw.airport_zones, wh.all_airport_station_map(),
                                wh.aircraft_ages())
-    matcher.run(stream_path(raw_dir, "flight_legs"), stream_path(raw_dir, "weather_reports"))
+    matcher.run(stream_path(spark, raw_dir, "flight_legs"), stream_path(spark, raw_dir, "weather_reports"))
     return matcher.result()
 
 

@@ -57,7 +57,7 @@ class FlightWarehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
 
-    def _stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+    def stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Build ``name`` once. Each table has its own lock, so independent tables
         can be built at the same time; tables are only ever locked from a table
         that depends on them, so the locks cannot wait on each other in a cycle."""
@@ -75,11 +75,11 @@ class FlightWarehouse:
             cleaning.quarantined_weather_rows(reports).write.mode("overwrite").parquet(
                 self.path("weather_quarantine"))
             return cleaning.clean_weather_rows(reports)
-        return self._stored("clean_weather", build)
+        return self.stored("clean_weather", build)
 
     def leg_sequence(self) -> DataFrame:
         """All complete, zoned legs in aircraft order, swapped ones included."""
-        return self._stored("leg_sequence",
+        return self.stored("leg_sequence",
                             lambda: cleaning.sequenced_legs(self.raw.flight_legs, self.raw.airport_zones))
 
     def clean_flights(self) -> DataFrame:
@@ -87,9 +87,9 @@ class FlightWarehouse:
             lookups = registry.lookup_list(self.leg_sequence(), self.registry_base_url)
             lookups.write.mode("overwrite").parquet(self.path("registry_lookup_list"))
             # The page fetcher reads the same list as headed CSV.
-            csv_sink(self.spark.read.parquet(self.path("registry_lookup_list")), self.path("registry_lookup_csv"))
+            csv_sink(self.spark.read.parquet(self.path("registry_lookup_list")), self.path("registry_lookup_csv"), mode="overwrite")
             return cleaning.clean_flights_from_sequence(self.leg_sequence())
-        return self._stored("clean_flights", build, ["crs_dep_date"])
+        return self.stored("clean_flights", build, ["crs_dep_date"])
 
     def lookup_list(self) -> DataFrame:
         self.clean_flights()
@@ -105,7 +105,7 @@ class FlightWarehouse:
             airports = stations.active_airports(self.raw.airport_sites, codes)
             points = stations.station_points(self.raw.weather_reports)
             return stations.nearest_stations(airports, points)
-        return self._stored("airport_matches", build)
+        return self.stored("airport_matches", build)
 
     def matched_airports(self) -> DataFrame:
         """Matches of the airports that some cleaned leg uses."""
@@ -114,23 +114,26 @@ class FlightWarehouse:
                 matches = pool.submit(self.airport_matches)
                 codes = stations.active_airport_codes(self.clean_flights())
                 return matches.result().join(codes, "iata_code", "left_semi")
-        return self._stored("matched_airports", build)
+        return self.stored("matched_airports", build)
 
     def station_map(self) -> DataFrame:
-        return self._stored("station_map",
+        return self.stored("station_map",
                             lambda: stations.apply_reviews(self.matched_airports(), self.raw.station_reviews))
 
     def all_airport_station_map(self) -> DataFrame:
         """The station map over every airport row (for streams, where the set of
         active airports grows as legs arrive)."""
-        return self._stored("all_airport_station_map",
+        return self.stored("all_airport_station_map",
                             lambda: stations.apply_reviews(self.airport_matches(), self.raw.station_reviews))
 
     def registrations(self) -> DataFrame:
-        return self._stored("registrations", lambda: registry.extract_registrations(self.raw.registry_pages))
+        return self.stored("registrations", lambda: registry.extract_registrations(self.raw.registry_pages))
+
+    def page_failures(self) -> DataFrame:
+        return self.stored("page_failures", lambda: registry.page_failures(self.lookup_list(), self.raw.registry_pages))
 
     def aircraft_ages(self) -> DataFrame:
-        return self._stored("aircraft_ages", lambda: registry.aircraft_ages(self.registrations(), self.as_of))
+        return self.stored("aircraft_ages", lambda: registry.aircraft_ages(self.registrations(), self.as_of))
 
     # -- joined tables ------------------------------------------------------------
     def star(self) -> DataFrame:
@@ -140,7 +143,7 @@ class FlightWarehouse:
                 ages = pool.submit(self.aircraft_ages)
                 smap = pool.submit(self.station_map)
                 return analysis.flight_star_join(self.clean_flights(), ages.result(), smap.result())
-        return self._stored("flight_star_join", build)
+        return self.stored("flight_star_join", build)
 
     def analysis(self) -> DataFrame:
         def build():
@@ -149,7 +152,7 @@ class FlightWarehouse:
                 weather = pool.submit(self.clean_weather)
                 star = pool.submit(self.star)
                 return analysis.build_analysis_table(star.result(), weather.result())
-        return self._stored("analysis", build, ["crs_dep_date"])
+        return self.stored("analysis", build, ["crs_dep_date"])
 
     def model_rows(self) -> DataFrame:
         """Analysis rows with a report within 30 minutes of departure."""
@@ -162,7 +165,7 @@ class FlightWarehouse:
             rows = self.model_rows().select(*modeling.FLIGHT_KEY, modeling.LABEL, *modeling.FEATURES)
             rows = modeling.assign_split(rows, modeling.DEFAULT_SEED, modeling.DEFAULT_TEST_SHARE)
             return modeling.assign_folds(rows, modeling.DEFAULT_FOLDS, modeling.DEFAULT_SEED)
-        return self._stored("model_table", build)
+        return self.stored("model_table", build)
 
     def train_rows(self) -> DataFrame:
         return self.model_table().filter("split = 'train'")

@@ -98,7 +98,7 @@ def confusion_counts(pred: DataFrame, label: str = LABEL, prediction: str = "pre
     """Four rows (label, prediction) in {0, 1} x {0, 1}, zero counts included."""
     w = F.col(weight) if weight else F.lit(1)
     cells = [(lab, p) for lab in (0, 1) for p in (0, 1)]
-    agg = pred.agg(*[F.sum(F.when((F.col(label) == lab) & (F.col(prediction) == p), w).otherwise(0))
+    agg = pred.agg(*[F.coalesce(F.sum(F.when((F.col(label) == lab) & (F.col(prediction) == p), w)), F.lit(0))
                      .alias(f"n{lab}{p}") for lab, p in cells])
     arr = F.array(*[F.struct(F.lit(lab).alias("label"), F.lit(p).alias("prediction"),
                              F.col(f"n{lab}{p}").cast("long").alias("rows")) for lab, p in cells])

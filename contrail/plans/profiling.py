@@ -147,17 +147,18 @@ def box_statistics(df: DataFrame, columns: list[str] = BOX_COLUMNS, label: str =
     return out.select("column", label, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
-def approx_box_statistics(df: DataFrame, columns: list[str] = BOX_COLUMNS, label: str = LABEL,
-                          accuracy: int = 10_000) -> DataFrame:
-    """Quartiles from a quantile sketch (rank error about n / accuracy); whiskers
-    and outliers then follow exactly from those quartiles."""
-    vals = _long_values(df, columns, label)
-    qs = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    quart = vals.groupBy("column", label).agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
-    quart = quart.select("column", label, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    values = vals.withColumns({"weight_value": F.col("value"), "cnt": F.lit(1)})
-    out = _whiskers(values, quart, label)
+def approx_box_statistics(df: DataFrame, columns: list[str] = BOX_COLUMNS, label: str = LABEL) -> DataFrame:
+    """Quartiles taken as the value nearest in rank, without interpolation, so that
+    running counts over the distinct values are enough; whiskers and outliers then
+    follow exactly from those quartiles."""
+    counts = (_long_values(df, columns, label).groupBy("column", label, "value")
+              .agg(F.count(F.lit(1)).alias("cnt")))
+    group = Window.partitionBy("column", label)
+    ranked = counts.withColumns({"_upto": F.sum("cnt").over(group.orderBy("value")), "n": F.sum("cnt").over(group)})
+    at = lambda p: F.min(F.when(F.col("_upto") > F.round(p * (F.col("n") - 1)), F.col("value")))
+    quart = ranked.groupBy("column", label).agg(
+        F.first("n").alias("n"), at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"))
+    out = _whiskers(counts.withColumn("weight_value", F.col("value")), quart, label)
     return out.select("column", label, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 

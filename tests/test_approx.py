@@ -37,7 +37,7 @@ def test_approx_box_statistics(spark, raw_dir, con):
         for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
             pos = p * (n - 1)
             ranks = [i for i, x in enumerate(xs) if x == q]
-            assert ranks and min(abs(i - pos) for i in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(i - pos) for i in ranks) <= max(0.01 * n, 0.5)  # no value may be nearer than half a rank
         lo, hi = r.q1 - 1.5 * (r.q3 - r.q1), r.q3 + 1.5 * (r.q3 - r.q1)
         assert r.lower_whisker == min(x for x in xs if x >= lo)
         assert r.upper_whisker == max(x for x in xs if x <= hi)
