@@ -67,45 +67,36 @@ def places(size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, ending, n)``: how often each word, by its 64-bit code, occurs in all texts."""
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """``(pair, word, ending, n)`` over all texts: how often each word, by its 64-bit
+    code, occurs; and where ``pair`` is true, how often each ending follows each hashed
+    word, ``word`` numbering the pair."""
+    names = ["pair", "word", "ending", "n"]
+
+    def counted(pair: bool, word: np.ndarray, ending: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), pair)), *map(pa.array, (word, ending.astype(np.int32), n))], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = WordNumbers(), np.zeros(1, np.int64)
+        words, total, pairs = WordNumbers(), np.zeros(1, np.int64), np.zeros(ENDINGS * NEIGHBOURS, np.int64)
         for part in chain(slices(batches), [None]):
             if part is not None:
-                ids, _ = words.read(as_bytes(part.column("text")))
+                ids, size = words.read(as_bytes(part.column("text")))
                 n = np.bincount(ids, minlength=len(words))
                 n[:len(total)] += total
                 total = n
+                last = (np.array(words.codes) & (NEIGHBOURS - 1))[before(ids, places(size), 1)]
+                pairs += np.bincount(np.array(words.endings, np.int64)[ids] * NEIGHBOURS + last, minlength=len(pairs))
             if part is None or len(words) > NUMBERED:
                 seen = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(words.codes)[seen]), pa.array(np.array(words.endings)[seen]),
-                                                  pa.array(total[seen])], ["word", "ending", "n"])
+                yield counted(False, np.array(words.codes)[seen], np.array(words.endings)[seen], total[seen])
                 words, total = WordNumbers(), np.zeros(1, np.int64)
+        seen = np.flatnonzero(pairs)
+        yield counted(True, seen, seen // NEIGHBOURS, pairs[seen])
 
-    return (id_and_text(docs).mapInArrow(run, "word long, ending int, n long").groupBy("word")
+    return (id_and_text(docs).mapInArrow(run, "pair boolean, word long, ending int, n long").groupBy("pair", "word")
             .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
 
 
-def neighbour_counts(docs: DataFrame) -> np.ndarray:
-    """How often each ending follows each hashed word, over all texts; of fixed size."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = WordNumbers(), np.zeros(ENDINGS * NEIGHBOURS, np.int64)
-        for part in slices(batches):
-            ids, size = words.read(as_bytes(part.column("text")))
-            codes, endings = np.array(words.codes), np.array(words.endings)
-            last = codes[before(ids, places(size), 1)] & (NEIGHBOURS - 1)
-            total += np.bincount(endings[ids].astype(np.int64) * NEIGHBOURS + last, minlength=len(total))
-            words = WordNumbers() if len(words) > NUMBERED else words
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "n"])
-
-    rows = id_and_text(docs).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(ENDINGS * NEIGHBOURS)
-    total[rows["cell"].to_numpy(np.int64)] = rows["n"]
-    return total.reshape(ENDINGS, NEIGHBOURS)
-
-
 def classes_of_endings(counts: np.ndarray) -> np.ndarray:
     """Cluster endings by the words they follow (weighted k-means on root shares)."""
     weight = counts.sum(1)
@@ -155,7 +146,7 @@ def train(docs: DataFrame, model: ClassModel) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, words = shared.value, WordNumbers()
         own = ClassModel(**{**vars(own), "weights": own.weights.copy()})
-        seen, slopes = np.zeros(FEATURES, np.int64), np.full(FEATURES, 1.0, np.float32)
+        seen, slopes, numbers = np.zeros(FEATURES, np.int64), np.ones(FEATURES), np.zeros(FEATURES, np.int64)
         for part in slices(batches):
             ids, size = words.read(as_bytes(part.column("text")))
             features, target = own.features(ids, size, words), own.classes[np.array(words.endings)[ids]]
@@ -163,13 +154,15 @@ def train(docs: DataFrame, model: ClassModel) -> np.ndarray:
                 some = features[a:a + STEP_TOKENS]
                 error = own.beliefs(some)
                 error[np.arange(len(some)), target[a:a + STEP_TOKENS]] -= 1
+                errors = np.ascontiguousarray(error.T, float)
                 for column in some.T:
-                    order = np.argsort(column, kind="stable")
-                    rows, first = np.unique(column[order], return_index=True)
-                    slope = np.add.reduceat(error[order], first, axis=0)
-                    seen[rows] += np.diff(np.append(first, len(column)))
+                    n = np.bincount(column)
+                    rows = np.flatnonzero(n)
+                    numbers[rows] = np.arange(len(rows))
+                    slope = np.stack([np.bincount(numbers[column], e, len(rows)) for e in errors], 1)
+                    seen[rows] += n[rows]
                     slopes[rows] += (slope ** 2).sum(1)
-                    own.weights[rows] -= RATE * slope / np.sqrt(slopes[rows])[:, None]
+                    own.weights[rows] -= (RATE * slope / np.sqrt(slopes[rows])[:, None]).astype(np.float32)
             words = WordNumbers() if len(words) > NUMBERED else words
         rows = np.flatnonzero(seen)
         summed = own.weights[rows] * seen[rows][:, None]
@@ -187,9 +180,10 @@ def train(docs: DataFrame, model: ClassModel) -> np.ndarray:
 
 def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Learn from all texts of ``docs``: the model, and the stored counts of all words."""
-    counts = word_counts(docs).checkpoint()
+    stored = corpus_counts(docs).checkpoint()
+    pairs, counts = stored.where("pair").select("word", "n").toPandas(), stored.where("not pair").drop("pair")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    classes = classes_of_endings(neighbour_counts(docs))
+    classes = classes_of_endings(np.bincount(pairs["word"].astype(np.int64), pairs["n"], ENDINGS * NEIGHBOURS).reshape(ENDINGS, NEIGHBOURS))
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
     own = classes[by_ending["ending"].to_numpy(np.int64)]
     frequent = counts.where(F.col("n") >= F.lit(max(1.0, total * FREQUENT))).select("word", "n").toPandas().sort_values("word")
