@@ -1,6 +1,7 @@
 """Streams over raw files arriving in several batches, with a restart; the
 incremental refresh against the full cleaning."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from contrail import jobs
 from contrail.pipeline import FlightWarehouse
 from contrail.plans import incremental as I
-from contrail.plans.cleaning import CLEAN_FLIGHT_COLUMNS, WEATHER_COLUMNS
+from contrail.plans.cleaning import CLEAN_FLIGHT_COLUMNS, WEATHER_COLUMNS, clean_flights
 from contrail.sources.raw import read_raw
 from contrail.streaming.board import read_board, run_board_stream
 from contrail.streaming.departures import DepartureMatcher
 from contrail.streaming.weather import cleaned_reports, run_weather_stream
 from reference_check import rows_of
+from tables import leg, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +78,36 @@ def test_departure_stream_matches_batch(spark, raw_dir, scratch):
     assert got == exp
 
 
+def test_departure_stream_with_late_legs_and_restarts(spark, raw_dir, scratch):
+    """Legs and reports arrive in turns, out of order; every turn is a restart."""
+    wh = FlightWarehouse.for_folder(spark, raw_dir)
+    landing = {"flight_legs": f"{scratch}/legs", "weather_reports": f"{scratch}/reports"}
+    for turn in range(3):
+        for name, folder in landing.items():
+            rows = getattr(wh.raw, name)
+            part = rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == turn)
+            part.coalesce(1).write.mode("append").parquet(folder)
+        matcher = DepartureMatcher(spark, f"{scratch}/work", wh.raw.airport_zones, wh.all_airport_station_map(), wh.aircraft_ages())
+        matcher.run(*landing.values())
+    got = rows_of(tuple(r) for r in matcher.result().collect())
+    assert got == rows_of(tuple(r) for r in jobs.build_analysis_table(spark, raw_dir).collect())
+
+
+def test_new_leg_changes_a_stored_date_before_the_cut(spark, scratch):
+    """Made-up legs: an old leg leaves a day late, after a new leg of its aircraft."""
+    cut = I.DEFAULT_CUT
+    before = cut - dt.timedelta(days=1)
+    rows = [leg(before, "N1AA", "AAA", "BBB", 2300, 2350, 2250), leg(before, "N1AA", "BBB", "AAA", 1400, 1500, 1330, DEP_DEL15=1.0),
+            leg(cut, "N1AA", "AAA", "BBB", 600, 700, 600, DEP_DEL15=1.0), leg(before - dt.timedelta(days=1), "N2BB", "AAA", "BBB", 900, 1000, 900)]
+    folder = write_tables(spark, scratch, flight_legs=rows, airport_zones=[dict(iata_code=c, iana_tz="America/New_York") for c in ("AAA", "BBB")])
+    legs, zones = read_raw(spark, folder, "flight_legs"), read_raw(spark, folder, "airport_zones")
+    I.run_first_period(legs, zones, f"{folder}/clean", f"{folder}/state", cut)
+    next_cut = I.run_period(legs, zones, f"{folder}/clean", f"{folder}/state", cut)
+    got = rows_of(tuple(r) for r in spark.read.parquet(f"{folder}/clean").select(*CLEAN_FLIGHT_COLUMNS).collect())
+    assert got == rows_of(tuple(r) for r in clean_flights(legs, zones).select(*CLEAN_FLIGHT_COLUMNS).collect())
+    assert next_cut == cut + dt.timedelta(days=1) and spark.read.parquet(I.state_path(f"{folder}/state", next_cut)).count() > 0
+
+
 def test_incremental_refresh_equals_full_cleaning(spark, raw_dir, scratch):
     wh = FlightWarehouse.for_folder(spark, raw_dir)
     legs, zones = wh.raw.flight_legs, wh.raw.airport_zones
