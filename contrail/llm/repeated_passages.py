@@ -27,7 +27,9 @@ from contrail.llm.texts import as_bytes
 #: Bytes of a repeated string, and of the part that is its anchor.
 LENGTH, ANCHOR = 50, 20
 #: Text per shard, and text whose hashes are merged in one task.
-SHARD_BYTES, MERGED_BYTES = 3 << 20, 24 << 20
+SHARD_BYTES, MERGED_BYTES = 1 << 19, 6 << 20
+#: Windows whose anchors are found at once.
+BLOCK = 1 << 15
 #: Bytes kept of a hash.
 HASH_BYTES = 6
 BASE = 0x9E3779B97F4A7C15
@@ -53,6 +55,14 @@ def byte_codes() -> np.ndarray:
     return np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread what tells hashes apart over all their bits."""
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
 class Shard:
     """Texts of a shard as one array, ordered by document, with their windows' anchors."""
 
@@ -62,45 +72,51 @@ class Shard:
         self.size = np.array([len(t) for t in texts], np.int64)
         self.start = np.cumsum(self.size + 1) - self.size - 1
         self.text = np.frombuffer(bytes([END]).join([*texts, b"\xff" * LENGTH]), np.uint8)
-        self.owner = np.repeat(np.array(rows.column("place")), self.size + 1)
+        self.place = np.array(rows.column("place"))
         n = len(self.text)
-        room = 1 << max(n + 1, SHARD_BYTES).bit_length()  # few sizes, so that few tables are kept
-        self.up, self.down = powers(room)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(byte_codes()[self.text] * self.up[:n])])
-        whole = np.zeros(n, np.int64)  # +1 and -1 where windows inside a text begin and end
-        long = self.size >= LENGTH
-        np.add.at(whole, self.start[long], 1)
-        np.add.at(whole, self.start[long] + self.size[long] - LENGTH + 1, -1)
-        windows = np.flatnonzero(np.cumsum(whole))
-        parts = self.hashes(np.arange(n - ANCHOR + 1), ANCHOR)
-        least = (parts >> np.uint64(32) << np.uint64(32)) | np.arange(len(parts), dtype=np.uint64)  # the first of equals
-        span, reach = LENGTH - ANCHOR + 1, 1
-        while 2 * reach <= span:
-            least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
-        least = np.minimum(least[:len(least) - span + reach], least[span - reach:])
-        anchor = (least[windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        up, self.down = powers(1 << max(n + 1, SHARD_BYTES).bit_length())  # few sizes, so that few tables are kept
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(byte_codes()[self.text] * up[:n], out=self.sums[1:])
+        long = self.start[self.size >= LENGTH], self.size[self.size >= LENGTH]
+        edge = np.zeros(n + 1, np.int8)  # +1 and -1 where windows inside a text begin and end
+        edge[long[0]] = 1
+        edge[long[0] + long[1] - LENGTH + 1] -= 1
+        windows = np.flatnonzero(np.cumsum(edge, dtype=np.int8))
+        anchor = np.concatenate([self.least_parts(k, min(k + BLOCK, n - LENGTH + 1)) for k in range(0, n - LENGTH + 1, BLOCK)])[windows]
         new = np.ones(len(windows), bool)
-        new[1:] = (np.diff(anchor) != 0) | (np.diff(windows) != 1)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (np.diff(windows) != 1)
         #: A stretch: the windows from `first` to `last` that share an anchor.
         self.first, self.last = windows[new], windows[np.roll(new, -1)]
-        self.anchor = parts[anchor[new]]
+        self.anchor = self.hashes(anchor[new], ANCHOR)
         self.content = self.hashes(self.first, self.last - self.first + LENGTH) ^ (anchor[new] - self.first).astype(np.uint64)
 
+    def least_parts(self, a: int, b: int) -> np.ndarray:
+        """Where the part with the smallest hash, the first of equals, starts in each window from ``a`` to ``b``."""
+        span, reach = LENGTH - ANCHOR + 1, 1
+        past = b + span - 1
+        parts = mixed((self.sums[a + ANCHOR:past + ANCHOR] - self.sums[a:past]) * self.down[a:past])
+        least = (parts & np.uint64(0xFFFFFFFF00000000)) | np.arange(past - a, dtype=np.uint64)
+        while 2 * reach <= span:
+            least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+        least = np.minimum(least[:b - a], least[span - reach:])
+        return (least & np.uint64(0xFFFFFFFF)).astype(np.int64) + a
+
     def hashes(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Hashes of the byte strings from ``start``, the same wherever they stand."""
-        found = (self.sums[start + size] - self.sums[start]) * self.down[start]
-        found ^= found >> np.uint64(31)
-        found *= np.uint64(0xD6E8FEB86659FD93)
-        return found ^ (found >> np.uint64(29))
+        return mixed((self.sums[start + size] - self.sums[start]) * self.down[start])
+
+    def owners(self, positions: np.ndarray) -> np.ndarray:
+        """Place of the document that holds each byte."""
+        return self.place[np.searchsorted(self.start, positions, "right") - 1]
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct anchors, each stretch's anchor number, and the content around each
         anchor; 0 if it differs within the shard."""
         known, first, own = np.unique(self.anchor, return_index=True, return_inverse=True)
         content = self.content[first] | np.uint64(1 << 63)
-        mixed = np.zeros(len(known), bool)
-        mixed[own[(self.content | np.uint64(1 << 63)) != content[own]]] = True
-        return known, own, np.where(mixed, np.uint64(0), content)
+        varied = np.zeros(len(known), bool)
+        varied[own[(self.content | np.uint64(1 << 63)) != content[own]]] = True
+        return known, own, np.where(varied, np.uint64(0), content)
 
     def windows(self, stretches: np.ndarray) -> np.ndarray:
         """Starts of all windows of some stretches."""
@@ -110,7 +126,7 @@ class Shard:
     def repeated_here(self) -> np.ndarray:
         """Starts of windows that an earlier document of the shard holds."""
         _, own, _ = self.anchors()
-        doc = self.owner[self.first]
+        doc = self.owners(self.first)
         lowest, highest = np.full(own.max(initial=-1) + 1, np.iinfo(np.int64).max), np.full(own.max(initial=-1) + 1, -1)
         np.minimum.at(lowest, own, doc)
         np.maximum.at(highest, own, doc)
@@ -124,17 +140,24 @@ class Shard:
         sa, _ = suffix_array(text)
         group = np.cumsum(common_prefixes(text, sa) < LENGTH) - 1
         whole = np.isin(place[sa], starts)
-        docs = np.where(whole, self.owner[place[sa]], np.iinfo(np.int64).max)
+        docs = np.where(whole, self.owners(place)[sa], np.iinfo(np.int64).max)
         least = np.minimum.reduceat(docs, np.flatnonzero(np.diff(group, prepend=-1)))
         return place[sa][whole & (least[group] < docs)]
 
 
 def covered(starts: np.ndarray, size: int) -> np.ndarray:
     """Which bytes lie in a window."""
-    edge = np.zeros(size + LENGTH + 1, np.int32)
-    edge[starts] += 1
-    edge[starts + LENGTH] -= 1
-    return np.cumsum(edge[:size]) > 0
+    begins = np.zeros(size, np.int32)
+    begins[starts] = 1
+    edge = begins.copy()
+    edge[LENGTH:] -= begins[:-LENGTH]
+    return np.cumsum(edge, dtype=np.int32) > 0
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
 def packed(hashes: np.ndarray) -> np.ndarray:
@@ -162,36 +185,25 @@ def dealt(shard: int, hashes: np.ndarray, content: np.ndarray | None, buckets: i
 def merge_hashes(rows: pa.Table) -> pa.Table:
     """What other shards say about each shard's hashes, one state per hash: SEEN if an
     earlier shard has the same, UNSURE if others have the anchor with other content."""
-    shards, lists = np.array(rows.column("shard")), [unpacked(h) for h in rows.column("hashes").to_pylist()]
-    contents = [unpacked(c) for c in rows.column("stretches").to_pylist()]
-    known = np.unique(np.concatenate(lists))
-    places = [np.searchsorted(known, h) for h in lists]  # each sorted list against the merged one
-    holders, states = np.zeros(len(known), np.int64), []
-    for at in places:
-        holders[at] += 1
-    if len(contents[0]):
-        keys = [at.astype(np.uint64) * np.uint64(BASE) ^ c for at, c in zip(places, contents)]
-        pairs = np.unique(np.concatenate(keys))
-        at_pair = [np.searchsorted(pairs, k) for k in keys]
-        same = np.zeros(len(pairs), np.int64)
-        for at in at_pair:
-            same[at] += 1
-    else:
-        at_pair, pairs = places, known
-    earliest = np.full(len(pairs), np.iinfo(np.int64).max)
-    for shard, at in zip(shards, at_pair):
-        earliest[at] = np.minimum(earliest[at], shard)
-    for i, (shard, at) in enumerate(zip(shards, at_pair)):
-        seen = earliest[at] < shard
-        unsure = np.zeros(len(at), bool)
-        if len(contents[i]):
-            mixed = contents[i] == 0
-            seen &= ~mixed
-            unsure = ~seen & (holders[places[i]] > 1) & (mixed | (same[at] < holders[places[i]]))
-        states.append((seen * SEEN + unsure * UNSURE).astype(np.uint8).tobytes())
-    step = 1 if len(contents[0]) else 2
-    return pa.table([pa.array(shards, pa.int64()), pa.array([step] * len(shards), pa.int32()), rows.column("bucket").combine_chunks(),
-                     pa.array(states, pa.binary())], ["shard", "step", "bucket", "states"])
+    shards, lists = np.array(rows.column("shard")), rows.column("hashes").to_pylist()
+    ends = np.cumsum([0, *(len(x) // HASH_BYTES for x in lists)])
+    shard, hashes = np.repeat(shards, np.diff(ends)), unpacked(b"".join(lists))
+    content = unpacked(b"".join(rows.column("stretches").to_pylist()))
+    known = distinct(hashes)
+    at = at_pair = np.searchsorted(known, hashes)  # all sorted lists against the merged one
+    if len(content):
+        pairs = at.astype(np.uint64) * np.uint64(BASE) ^ content
+        at_pair = np.searchsorted(distinct(pairs), pairs)
+    earliest = np.full(at_pair.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, at_pair, shard)
+    states = np.where(earliest[at_pair] < shard, SEEN, 0).astype(np.uint8)
+    if len(content):
+        holders, alike, varied = np.bincount(at)[at], np.bincount(at_pair)[at_pair], content == 0
+        states[varied] = 0
+        states[(states == 0) & (holders > 1) & (varied | (alike < holders))] = UNSURE
+    data, n = states.tobytes(), len(shards)
+    return pa.table([pa.array(shards, pa.int64()), pa.array(np.full(n, 1 if len(content) else 2, np.int32)), rows.column("bucket"),
+                     pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], ["shard", "step", "bucket", "states"])
 
 
 def states_of(answers: pa.Table, step: int) -> np.ndarray:
@@ -209,7 +221,7 @@ def removed_bytes(shard: Shard, answers: pa.Table) -> np.ndarray:
     if len(edge):
         _, at = np.unique(shard.hashes(edge, LENGTH), return_inverse=True)
         starts.append(edge[states_of(answers, 2)[at] == SEEN])
-    return covered(np.unique(np.concatenate(starts)), len(shard.text))
+    return covered(np.concatenate(starts), len(shard.text))
 
 
 def in_shards(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -245,7 +257,7 @@ def without_repeats(docs: DataFrame, finish: Callable[[Shard, np.ndarray], pa.Ta
         shard = Shard(table)
         _, own, _ = shard.anchors()
         edge = shard.windows(np.flatnonzero(states_of(answers, 1)[own] == UNSURE))
-        return dealt(table.column("shard")[0].as_py(), np.unique(shard.hashes(edge, LENGTH)), None, buckets)
+        return dealt(table.column("shard")[0].as_py(), distinct(shard.hashes(edge, LENGTH)), None, buckets)
 
     def end(table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = Shard(table)
