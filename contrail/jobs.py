@@ -8,6 +8,8 @@ application, so running many jobs builds each table once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from contrail.plans import registry as R
 from contrail.plans import stations as S
 from contrail.operators.joins import missing_references
 from contrail.plans import incremental as I
-from contrail.session import new_work_dir
+from contrail.session import kept_work_dir, new_work_dir
 from contrail.sources.raw import stream_path
 from contrail.streaming.board import read_board, run_board_stream
 from contrail.streaming.departures import DepartureMatcher
@@ -404,22 +406,16 @@ def grid_search_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _weighted_predictions(spark, raw_dir, kind):
     wh = _wh(spark, raw_dir)
-    name = f"weighted_{kind}"
-    if name not in wh.results:
-        if kind == "logistic":
-            w0, w1 = M.FINAL_LOGISTIC_WEIGHTS
-            weighted = wh.train_rows().withColumn("_w", M.class_weight(F.col(M.LABEL), w0, w1))
-            model = M.fit_logistic(M.grouped(weighted, F.col("_w")))
-        else:
-            w0, w1 = M.FINAL_FOREST_WEIGHTS
-            weighted = wh.train_rows().withColumn("_w", M.class_weight(F.col(M.LABEL), w0, w1))
-            model = M.fit_forest(weighted, M.FINAL_FOREST_TREES, M.DEFAULT_SEED, "_w")
-        pred = M.prediction_output(M.score(model, wh.test_rows()))
-        pred.write.mode("overwrite").parquet(wh.path(f"{name}_predictions"))
-        pred = spark.read.parquet(wh.path(f"{name}_predictions"))
-        M.classification_report(pred).write.mode("overwrite").parquet(wh.path(f"{name}_report"))
-        wh.results[name] = pred
-    return wh.results[name]
+
+    def build() -> DataFrame:
+        w0, w1 = M.FINAL_LOGISTIC_WEIGHTS if kind == "logistic" else M.FINAL_FOREST_WEIGHTS
+        weighted = wh.train_rows().withColumn("_w", M.class_weight(F.col(M.LABEL), w0, w1))
+        model = (M.fit_logistic(M.grouped(weighted, F.col("_w"))) if kind == "logistic"
+                 else M.fit_forest(weighted, M.FINAL_FOREST_TREES, M.DEFAULT_SEED, "_w"))
+        return M.prediction_output(M.score(model, wh.test_rows()))
+    scored = wh.stored(f"weighted_{kind}_predictions", build)
+    wh.stored(f"weighted_{kind}_report", lambda: M.classification_report(scored))
+    return scored
 
 
 def weighted_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -440,9 +436,16 @@ def predict_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams, increments
 
+def _stream_dir(spark: SparkSession, raw_dir: str, name: str) -> str:
+    """Where a stream keeps its progress and tables: with a fixed work folder, a later
+    run goes on from there."""
+    source = hashlib.sha256(raw_dir.encode()).hexdigest()[:16]
+    return kept_work_dir(spark, f"{name}-{source}") or new_work_dir(spark, name)
+
+
 def weather_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weather reports cleaned by a stream over the raw report files."""
-    work = new_work_dir(spark, "weather_stream")
+    work = _stream_dir(spark, raw_dir, "weather_stream")
     run_weather_stream(spark, stream_path(spark, raw_dir, "weather_reports"), f"{work}/clean",
                        f"{work}/quarantine", f"{work}/checkpoint")
     return cleaned_reports(spark, f"{work}/clean")
@@ -450,7 +453,7 @@ def weather_stream_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def live_origin_delay_board(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per origin and date: flights, delayed and cancelled, kept by a stream over raw legs."""
-    work = new_work_dir(spark, "delay_board")
+    work = _stream_dir(spark, raw_dir, "delay_board")
     run_board_stream(spark, stream_path(spark, raw_dir, "flight_legs"), f"{work}/state", f"{work}/board",
                      f"{work}/checkpoint")
     return read_board(spark, f"{work}/board")
@@ -459,7 +462,7 @@ def live_origin_delay_board(spark: SparkSession, raw_dir: str) -> DataFrame:
 def departure_weather_stream_match(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Flights matched to their nearest departure report while legs and reports stream in."""
     wh = _wh(spark, raw_dir)
-    work = new_work_dir(spark, "departure_stream")
+    work = _stream_dir(spark, raw_dir, "departure_stream")
     matcher = DepartureMatcher(spark, work, wh.raw.airport_zones, wh.all_airport_station_map(),
                                wh.aircraft_ages())
     matcher.run(stream_path(spark, raw_dir, "flight_legs"), stream_path(spark, raw_dir, "weather_reports"))

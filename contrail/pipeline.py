@@ -1,9 +1,10 @@
 """The punctuality pipeline: raw tables to stored, reusable derived tables.
 
 A :class:`FlightWarehouse` reads the raw tables from one folder and builds each
-derived table at most once per run, writing it as Parquet under the session's
-shared checkpoint folder (partitioned by date where later jobs filter or
-rebuild by date). Later stages read the written tables, which keeps plans short
+derived table at most once, writing it as Parquet (partitioned by date where later
+jobs filter or rebuild by date). The tables go under the folder that the setting
+``spark.contrail.workDir`` names, where later applications reuse them as long as the
+raw files stay the same; without it, under the session's shared checkpoint folder. Later stages read the written tables, which keeps plans short
 and lets a lost executor recompute from files instead of from raw input.
 """
 
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.functions.registry import DEFAULT_AS_OF, DEFAULT_REGISTRY_BASE_URL
 from contrail.plans import analysis, cleaning, modeling, registry, stations
-from contrail.session import apply_runtime_conf, new_work_dir
-from contrail.sources.raw import RawTables
+from contrail.session import apply_runtime_conf, kept_work_dir, new_work_dir
+from contrail.sources.raw import RawTables, raw_state
 from contrail.sources.csv_io import csv_sink
-from contrail.sources.store import materialize
+from contrail.sources.store import finish, is_finished, materialize
 
 _LOCK = threading.RLock()
 _WAREHOUSES: dict[tuple[str, str], "FlightWarehouse"] = {}
@@ -41,16 +42,17 @@ class FlightWarehouse:
         self.registry_base_url = registry_base_url
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
-        self.results: dict[str, DataFrame] = {}
 
     @classmethod
     def for_folder(cls, spark: SparkSession, raw_dir: str) -> "FlightWarehouse":
-        """The warehouse of ``raw_dir`` for this Spark application (shared by queries)."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
+        """The warehouse of ``raw_dir`` as its files are now. Changed raw files get a new
+        one, so no job answers from tables built before the change."""
+        state = raw_state(spark, raw_dir)
+        key = (spark.sparkContext.applicationId, state)
         with _LOCK:
             wh = _WAREHOUSES.get(key)
             if wh is None:
-                wh = cls(spark, raw_dir)
+                wh = cls(spark, raw_dir, kept_work_dir(spark, f"tables-{state}"))
                 _WAREHOUSES[key] = wh
             return wh
 
@@ -58,14 +60,20 @@ class FlightWarehouse:
         return os.path.join(self.work_dir, name)
 
     def stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        """Build ``name`` once. Each table has its own lock, so independent tables
+        """Build ``name`` once, or take it over from an earlier application that finished
+        it in the same work folder. Each table has its own lock, so independent tables
         can be built at the same time; tables are only ever locked from a table
         that depends on them, so the locks cannot wait on each other in a cycle."""
         with _LOCK:
             lock = self._locks[name]
         with lock:
             if name not in self._tables:
-                self._tables[name] = materialize(build(), self.path(name), partition_by)
+                path = self.path(name)
+                if is_finished(self.spark, path):
+                    self._tables[name] = self.spark.read.parquet(path)
+                else:
+                    self._tables[name] = materialize(build(), path, partition_by)
+                    finish(self.spark, path)
             return self._tables[name]
 
     # -- cleaning -------------------------------------------------------------

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+WORK_DIR = "spark.contrail.workDir"
+
 # Settings every job relies on: UTC session clock (all local times are stored as
 # timestamp_ntz, so the session zone only matters for conversions), adaptive
 # execution with skew-join splitting, and dynamic partition overwrite so that
@@ -68,6 +70,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def kept_work_dir(spark: SparkSession, name: str) -> str | None:
+    """A folder that later applications find again, under the shared folder named by
+    the setting ``spark.contrail.workDir``; None if it is not set."""
+    root = spark.conf.get(WORK_DIR, None)
+    return root and os.path.join(root, name)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)

@@ -7,6 +7,7 @@ explicit schema keeps dirty text columns as text (wind ``12s``, visibility
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,13 +126,29 @@ class RawTables:
         raise AttributeError(name)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, in whatever file system it names."""
+def file_at(spark: SparkSession, path: str):
+    """``path`` and its file system, whatever kind it names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target, files = file_at(spark, path)
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def raw_state(spark: SparkSession, base_dir: str) -> str:
+    """A short text that changes when a raw table's files do: from their number, size
+    and time of change."""
+    found = []
+    for name in SCHEMAS:
+        target, files = file_at(spark, table_path(base_dir, name))
+        if files.exists(target):
+            held = files.getContentSummary(target)
+            found.append((name, held.getFileCount(), held.getLength(), files.getFileStatus(target).getModificationTime()))
+    return hashlib.sha256(repr((base_dir, found)).encode()).hexdigest()[:16]
+
+
 def stream_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """A path a file stream can watch for one raw table.
 

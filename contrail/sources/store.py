@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.sources.raw import file_at
+
+FINISHED = "_finished"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
@@ -21,6 +25,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
+def finish(spark: SparkSession, path: str) -> None:
+    """Mark the table at ``path`` as complete. Readers of the table skip the mark."""
+    target, files = file_at(spark, f"{path}/{FINISHED}")
+    files.create(target).close()
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    target, files = file_at(spark, f"{path}/{FINISHED}")
+    return files.exists(target)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
