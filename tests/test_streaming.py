@@ -93,14 +93,16 @@ def test_departure_stream_with_late_legs_and_restarts(spark, raw_dir, scratch):
     assert got == rows_of(tuple(r) for r in jobs.build_analysis_table(spark, raw_dir).collect())
 
 
-def test_new_leg_changes_a_stored_date_before_the_cut(spark, scratch):
+@pytest.mark.parametrize("others", [0, 1])  # without another leg, the old date loses all its rows
+def test_new_leg_changes_a_stored_date_before_the_cut(spark, scratch, others):
     """Made-up legs: an old leg leaves a day late, after a new leg of its aircraft."""
     cut = I.DEFAULT_CUT
     before = cut - dt.timedelta(days=1)
-    rows = [leg(before, "N1AA", "AAA", "BBB", 2300, 2350, 2250), leg(before, "N1AA", "BBB", "AAA", 1400, 1500, 1330, DEP_DEL15=1.0),
+    rows = others * [leg(before, "N3CC", "AAA", "BBB", 2300, 2350, 2300)] + [leg(before, "N1AA", "BBB", "AAA", 1400, 1500, 1330, DEP_DEL15=1.0),
             leg(cut, "N1AA", "AAA", "BBB", 600, 700, 600, DEP_DEL15=1.0), leg(before - dt.timedelta(days=1), "N2BB", "AAA", "BBB", 900, 1000, 900)]
     folder = write_tables(spark, scratch, flight_legs=rows, airport_zones=[dict(iata_code=c, iana_tz="America/New_York") for c in ("AAA", "BBB")])
     legs, zones = read_raw(spark, folder, "flight_legs"), read_raw(spark, folder, "airport_zones")
+    assert clean_flights(legs.filter(F.col("FL_DATE") < cut), zones).filter(F.col("crs_dep_date") == before).count() == 1 + others
     I.run_first_period(legs, zones, f"{folder}/clean", f"{folder}/state", cut)
     next_cut = I.run_period(legs, zones, f"{folder}/clean", f"{folder}/state", cut)
     got = rows_of(tuple(r) for r in spark.read.parquet(f"{folder}/clean").select(*CLEAN_FLIGHT_COLUMNS).collect())
