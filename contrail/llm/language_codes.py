@@ -92,6 +92,8 @@ class LanguageCode:
     def __init__(self, languages: list[str], counts: np.ndarray):
         """``counts``: one row of n-gram counts per language."""
         self.languages, self.code = languages, codewords(len(languages))
+        if not languages:
+            return
         spaces = grams(["   "])[0][0]  # gaps tell nothing
         counts = counts.astype(float)
         counts[:, spaces] = 0
