@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from contrail.pipeline import FlightWarehouse
 from contrail.plans import analysis as A
+from contrail.plans import forecast
 from contrail.plans import modeling as M
 from contrail.plans import cleaning as C
 from contrail.plans import profiling as P
@@ -434,6 +435,21 @@ def predict_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _weighted_predictions(spark, raw_dir, "forest")
 
 
+def build_forecast_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Model features as known three hours before each departure (stored)."""
+    wh = _wh(spark, raw_dir)
+    return wh.stored("forecast_table", lambda: forecast.forecast_table(
+        wh.star(), wh.leg_sequence(), wh.raw.airport_zones, wh.clean_weather()))
+
+
+def forecast_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delays of the later period forecast from the earlier one (stored with a classification report)."""
+    wh = _wh(spark, raw_dir)
+    scored = wh.stored("delay_forecasts", lambda: forecast.forecast_delays(build_forecast_table(spark, raw_dir)))
+    wh.stored("delay_forecasts_report", lambda: M.classification_report(scored))
+    return scored
+
+
 # ---------------------------------------------------------------- streams, increments
 
 def _stream_dir(spark: SparkSession, raw_dir: str, name: str) -> str:
