@@ -87,7 +87,7 @@ class Shard:
         new[1:] = (anchor[1:] != anchor[:-1]) | (np.diff(windows) != 1)
         #: A stretch: the windows from `first` to `last` that share an anchor.
         self.first, self.last = windows[new], windows[np.roll(new, -1)]
-        self.anchor = self.hashes(anchor[new], ANCHOR)
+        self.anchor = mixed(self.hashes(anchor[new], ANCHOR))  # mixed again: anchors have small hashes
         self.content = self.hashes(self.first, self.last - self.first + LENGTH) ^ (anchor[new] - self.first).astype(np.uint64)
 
     def least_parts(self, a: int, b: int) -> np.ndarray:
