@@ -14,6 +14,7 @@ import math
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import ahocorasick
@@ -173,12 +174,23 @@ class PieceCodec:
 
 
 @cache
-def codec(name: str) -> PieceCodec:
+def loaded(name: str) -> PieceCodec:
     """The codec of a vocabulary file sent with the job, built once per worker process."""
     with open(SparkFiles.get(name), "rb") as f:
         return PieceCodec(f.read())
 
 
+@contextmanager
+def codec(name: str) -> Iterator[PieceCodec]:
+    """The codec for one task. Words remembered are dropped after it, as the worker
+    process stays for other work."""
+    tool = loaded(name)
+    try:
+        yield tool
+    finally:
+        tool.known.clear()
+
+
 def tokenize_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode and decode every whole text.
 
@@ -187,13 +199,13 @@ def tokenize_texts(docs: DataFrame, model_path: str) -> DataFrame:
     A null text counts as empty and gives the begin and end ids alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = codec(name)
-        for part in slices(batches):
-            ids = [tool.encode(t) for t in part.column("text").to_pylist()]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            decoded = pa.array([tool.decode(x).decode("utf-8", "replace") for x in ids], pa.string())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, decoded], ["doc_id", "ids", "decoded"])
+        with codec(name) as tool:
+            for part in slices(batches):
+                ids = [tool.encode(t) for t in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                decoded = pa.array([tool.decode(x).decode("utf-8", "replace") for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, decoded], ["doc_id", "ids", "decoded"])
 
     name = send_model(docs, model_path)
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded string")
@@ -205,14 +217,14 @@ def token_digests(docs: DataFrame, model_path: str) -> DataFrame:
     Same rules as ``tokenize_texts``, without moving ids and texts out of the task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = codec(name)
-        for part in slices(batches):
-            rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(tool.decode(ids)).hexdigest())
-                    for ids in map(tool.encode, part.column("text").to_pylist())]
-            n, ids_sha, text_sha = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids_sha), pa.array(text_sha)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with codec(name) as tool:
+            for part in slices(batches):
+                rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(tool.decode(ids)).hexdigest())
+                        for ids in map(tool.encode, part.column("text").to_pylist())]
+                n, ids_sha, text_sha = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids_sha), pa.array(text_sha)],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     name = send_model(docs, model_path)
     return id_and_text(docs).mapInArrow(run, RESULT)
