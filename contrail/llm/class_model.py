@@ -30,8 +30,10 @@ FEATURES = 3 * ENDINGS + 2 * HASHED
 #: Count added to every word, seen or not.
 EXTRA = 0.1
 #: Words at least this often per token, so at most 1 / FREQUENT words, are sent to every task.
-FREQUENT = 1 / 300_000
+FREQUENT = 1 / 1_000_000
 STEP_TOKENS, RATE = 8192, 0.5
+#: Bound on a logit, so that sums of exponentials stay finite.
+LARGEST = np.float32(80)
 #: Distinct words that a task numbers before it starts anew.
 NUMBERED = 400_000
 
@@ -130,16 +132,23 @@ class ClassModel:
 
     def beliefs(self, features: np.ndarray) -> np.ndarray:
         """Probability of each class for rows of features."""
-        logits = self.weights[features[:, 0]]
+        logits = self.weights.take(features[:, 0], 0)
         for column in features.T[1:]:
-            logits += self.weights[column]
+            logits += self.weights.take(column, 0)
         logits += np.log((self.tokens + 1) / (self.tokens.sum() + CLASSES)).astype(np.float32)
-        logits -= logits.max(1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(1, keepdims=True)
+        np.exp(np.minimum(logits, LARGEST, out=logits), out=logits)
+        logits *= 1 / logits.sum(1, keepdims=True)
         return logits
 
 
+    def settled(self, codes: np.ndarray) -> np.ndarray:
+        """Log10 of the raised counts of frequent words; NaN for others."""
+        if not len(self.frequent):
+            return np.full(len(codes), np.nan)
+        at = np.minimum(np.searchsorted(self.frequent, codes), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == codes, np.log10(self.counts[at] + EXTRA), np.nan)
+
+
 def train(docs: DataFrame, model: ClassModel) -> np.ndarray:
     """One pass of gradient steps over all texts: every task steps through its own from
     the given weights; each feature's weights are then averaged by how often tasks saw it."""
@@ -159,10 +168,13 @@ def train(docs: DataFrame, model: ClassModel) -> np.ndarray:
                     n = np.bincount(column)
                     rows = np.flatnonzero(n)
                     numbers[rows] = np.arange(len(rows))
-                    slope = np.stack([np.bincount(numbers[column], e, len(rows)) for e in errors], 1)
+                    own_row, slope = numbers.take(column), np.empty((len(rows), CLASSES), np.float32)
+                    for k, e in enumerate(errors):
+                        slope[:, k] = np.bincount(own_row, e, len(rows))
                     seen[rows] += n[rows]
-                    slopes[rows] += (slope ** 2).sum(1)
-                    own.weights[rows] -= (RATE * slope / np.sqrt(slopes[rows])[:, None]).astype(np.float32)
+                    slopes[rows] += np.einsum("ij,ij->i", slope, slope)
+                    slope *= (RATE / np.sqrt(slopes[rows])).astype(np.float32)[:, None]
+                    own.weights[rows] -= slope
             words = WordNumbers() if len(words) > NUMBERED else words
         rows = np.flatnonzero(seen)
         summed = own.weights[rows] * seen[rows][:, None]
@@ -196,7 +208,7 @@ def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
 def partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Per text one row with all that frequent words settle, and one per other word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, words = shared.value, WordNumbers()
+        own, words, settled = shared.value, WordNumbers(), np.empty(0)
         share = np.log10(own.tokens + EXTRA * (own.types + 1))
         for part in slices(batches):
             ids, size = words.read(as_bytes(part.column("text")))
@@ -204,19 +216,19 @@ def partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
             features, kind = own.features(ids, size, words), own.classes[np.array(words.endings)[ids]]
             chance = np.concatenate([np.log10(own.beliefs(features[a:a + STEP_TOKENS])[np.arange(len(kind[a:a + STEP_TOKENS])),
                                      kind[a:a + STEP_TOKENS]].astype(float) + 1e-30) for a in range(0, len(ids), STEP_TOKENS)])
-            at = np.minimum(np.searchsorted(own.frequent, codes), max(len(own.frequent) - 1, 0))
-            count = np.where(own.frequent[at] == codes, own.counts[at], 0)[ids] if len(own.frequent) else np.zeros(len(ids))
-            rare = count == 0
+            settled = np.append(settled, own.settled(codes[len(settled):]))
+            rare = np.isnan(settled)[ids]
             pairs, times = np.unique(doc[rare] * len(codes) + ids[rare], return_counts=True)
             docs_of, none = part.column("doc_id").to_numpy(), np.zeros(len(pairs))
             tally = lambda w=None: np.bincount(doc, w, len(size))
-            settled = tally(np.where(rare, 0, np.log10(count + EXTRA)))
+            counted = tally(np.nan_to_num(settled)[ids])
             columns = [(docs_of, docs_of[pairs // len(codes)]), (docs_of * 0x5851F42D4C957F2D, codes[pairs % len(codes)]),
-                       (0 * size, times), (size, none), (tally(~rare), none), (settled, none), (tally(chance - share[kind]), none)]
+                       (0 * size, times), (size, none), (tally(~rare), none), (counted, none), (tally(chance - share[kind]), none)]
             kinds = [pa.int64()] * 5 + [pa.float64()] * 2
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds)],
                                              ["doc_id", "word", "times", "n_tokens", "n_known", "counted", "classed"])
-            words = WordNumbers() if len(words) > NUMBERED else words
+            if len(words) > NUMBERED:
+                words, settled = WordNumbers(), np.empty(0)
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return id_and_text(docs).mapInArrow(
