@@ -28,6 +28,8 @@ from contrail.llm.texts import as_bytes
 LENGTH, ANCHOR = 50, 20
 #: Text per shard, and text whose hashes are merged in one task.
 SHARD_BYTES, MERGED_BYTES = 1 << 19, 6 << 20
+#: Ranges of ids that the driver lists at most.
+RANGES = 10_000
 #: Windows whose anchors are found at once.
 BLOCK = 1 << 15
 #: Bytes kept of a hash.
@@ -231,12 +233,22 @@ def in_shards(docs: DataFrame) -> tuple[DataFrame, int]:
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     rows = docs.select(place.alias("place"), "doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        (F.struct(*rest) if rest else F.lit(None).cast("string")).alias("rest"))
-    total = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    total, low, high = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0)), F.min("doc_id"), F.max("doc_id")).first()
     shards = total // SHARD_BYTES + 1
-    cuts = rows.approxQuantile("place", [k / shards for k in range(1, shards)], 0.1 / shards) if shards > 1 else [0.0]  # it takes one cut at least
-    sharded = Bucketizer(splits=[-np.inf, *sorted(set(cuts)), np.inf], inputCol="at", outputCol="shard").transform(
+    ranges, buckets = min(shards, RANGES), int(total // MERGED_BYTES + 1)
+    cuts = rows.approxQuantile("place", [k / ranges for k in range(1, ranges)], 0.1 / ranges) if ranges > 1 else [0.0]  # it takes one cut at least
+    cuts = sorted(set(cuts))
+    sharded = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol="at", outputCol="range").transform(
         rows.withColumn("at", F.col("place").cast("double")))
-    return sharded.withColumn("shard", F.col("shard").cast("long")).drop("at"), int(total // MERGED_BYTES + 1)
+    shard, parts = F.col("range").cast("long"), -(-shards // ranges)
+    if parts > 1:  # more shards than ranges that the driver should list: cut each range evenly
+        ends = [float(low or 0), *cuts, float(high or 0)]
+        edges = docs.sparkSession.createDataFrame(
+            [(float(k), a, max(b - a, 1.0)) for k, (a, b) in enumerate(zip(ends, ends[1:]))], "range double, low double, width double")
+        sharded = sharded.join(F.broadcast(edges), "range")  # RANGES rows at most
+        part = F.floor((F.col("at") - F.col("low")) / F.col("width") * parts)
+        shard = shard * parts + F.greatest(F.lit(0), F.least(F.lit(parts - 1), part))
+    return sharded.select(shard.alias("shard"), "place", "doc_id", "text", "rest"), buckets
 
 
 def without_repeats(docs: DataFrame, finish: Callable[[Shard, np.ndarray], pa.Table], schema: str) -> DataFrame:

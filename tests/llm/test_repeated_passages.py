@@ -38,8 +38,9 @@ def docs():
     return [(i * 7 - 300, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("shard,merged", [(1 << 20, 1 << 22), (700, 2500)])
-def test_matches_brute_force(spark, monkeypatch, docs, shard, merged):
+@pytest.mark.parametrize("shard,merged,ranges", [(1 << 20, 1 << 22, 100), (700, 2500, 100), (700, 2500, 4)])
+def test_matches_brute_force(spark, monkeypatch, docs, shard, merged, ranges):
+    monkeypatch.setattr(rep, "RANGES", ranges)
     monkeypatch.setattr(rep, "SHARD_BYTES", shard)
     monkeypatch.setattr(rep, "MERGED_BYTES", merged)
     want = slow(docs)
