@@ -6,7 +6,8 @@ hashes travel, in two steps, and are merged by binary search. First, of every
 window of ``LENGTH`` bytes the part with the smallest hash is its anchor, so that
 equal windows have equal anchors; one hash per anchor tells where nothing repeats
 and where a whole stretch does. Then the windows of the few stretches left over,
-at the edges of repeated passages, are compared one by one.
+at the edges of repeated passages, are compared one by one, by two independent
+hashes of 64 bits.
 """
 
 from __future__ import annotations
@@ -32,12 +33,12 @@ SHARD_BYTES, MERGED_BYTES = 1 << 19, 6 << 20
 RANGES = 10_000
 #: Windows whose anchors are found at once.
 BLOCK = 1 << 15
-#: Bytes kept of a hash.
-HASH_BYTES = 6
+#: Bytes sent of an anchor's hash, which only tells what to compare, and of all other hashes.
+ANCHOR_BYTES, HASH_BYTES = 6, 8
 BASE = 0x9E3779B97F4A7C15
 END = 0xFF  # no UTF-8 text holds this byte
 SEEN, UNSURE = 1, 2
-SENT = "bucket long, shard long, hashes binary, stretches binary"
+SENT = "bucket long, shard long, hashes binary, content binary"
 ANSWER = "shard long, step int, bucket long, states binary"
 
 
@@ -107,6 +108,20 @@ class Shard:
         """Hashes of the byte strings from ``start``, the same wherever they stand."""
         return mixed((self.sums[start + size] - self.sums[start]) * self.down[start])
 
+    def second_hashes(self, start: np.ndarray) -> np.ndarray:
+        """Hashes of windows by another rule: their bytes are mixed in eight at a time."""
+        words = np.ndarray(len(self.text) - 7, "<u8", self.text, strides=(1,))
+        out = np.full(len(start), BASE, np.uint64)
+        for k in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+            out = mixed(out ^ words[start + k])
+        return out
+
+    def compared(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both hashes of the distinct windows among some, sorted, and each window's number among them."""
+        one, two = self.hashes(start, LENGTH), self.second_hashes(start)
+        own, first = numbered(one, two)
+        return one[first], two[first], own
+
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """Place of the document that holds each byte."""
         return self.place[np.searchsorted(self.start, positions, "right") - 1]
@@ -162,49 +177,58 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
-def packed(hashes: np.ndarray) -> np.ndarray:
+def numbered(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's number among the sorted distinct pairs, and where each of those stands."""
+    order = np.lexsort((two, one))
+    new = np.ones(len(order), bool)
+    new[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
+    own = np.empty(len(order), np.int64)
+    own[order] = np.cumsum(new) - 1
+    return own, order[new]
+
+
+def packed(hashes: np.ndarray, size: int) -> np.ndarray:
     """Leading bytes of hashes, which keep their order."""
-    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :size]
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-    out[:, :HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    out = np.zeros((len(data) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
     return out.view(">u8").ravel().astype(np.uint64)
 
 
-def dealt(shard: int, hashes: np.ndarray, content: np.ndarray | None, buckets: int) -> pa.Table:
-    """Sorted hashes of a shard, cut by value into one row per bucket."""
+def dealt(shard: int, hashes: np.ndarray, content: np.ndarray, buckets: int, size: int) -> pa.Table:
+    """Sorted hashes of a shard, of which ``size`` bytes are sent, with what must be equal
+    besides, cut by value into one row per bucket."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     found, first = np.unique(bucket, return_index=True)
     ends = np.append(first[1:], len(hashes))
-    cut = lambda values: [packed(values[a:b]).tobytes() for a, b in zip(first, ends)]
-    return pa.table([pa.array(found, pa.int64()), pa.array([shard] * len(found), pa.int64()), pa.array(cut(hashes), pa.binary()),
-                     pa.array(cut(content) if content is not None else [b""] * len(found), pa.binary())],
-                    ["bucket", "shard", "hashes", "stretches"])
+    cut = lambda values, kept: [packed(values[a:b], kept).tobytes() for a, b in zip(first, ends)]
+    return pa.table([pa.array(found, pa.int64()), pa.array([shard] * len(found), pa.int64()), pa.array(cut(hashes, size), pa.binary()),
+                     pa.array(cut(content, HASH_BYTES), pa.binary())], ["bucket", "shard", "hashes", "content"])
 
 
-def merge_hashes(rows: pa.Table) -> pa.Table:
+def merge_hashes(rows: pa.Table, step: int) -> pa.Table:
     """What other shards say about each shard's hashes, one state per hash: SEEN if an
-    earlier shard has the same, UNSURE if others have the anchor with other content."""
+    earlier shard has the same with the same content, and for anchors, the first step,
+    UNSURE if others have them with other content."""
+    size = ANCHOR_BYTES if step == 1 else HASH_BYTES
     shards, lists = np.array(rows.column("shard")), rows.column("hashes").to_pylist()
-    ends = np.cumsum([0, *(len(x) // HASH_BYTES for x in lists)])
-    shard, hashes = np.repeat(shards, np.diff(ends)), unpacked(b"".join(lists))
-    content = unpacked(b"".join(rows.column("stretches").to_pylist()))
-    known = distinct(hashes)
-    at = at_pair = np.searchsorted(known, hashes)  # all sorted lists against the merged one
-    if len(content):
-        pairs = at.astype(np.uint64) * np.uint64(BASE) ^ content
-        at_pair = np.searchsorted(distinct(pairs), pairs)
+    ends = np.cumsum([0, *(len(x) // size for x in lists)])
+    shard, hashes = np.repeat(shards, np.diff(ends)), unpacked(b"".join(lists), size)
+    content = unpacked(b"".join(rows.column("content").to_pylist()), HASH_BYTES)
+    at_pair, _ = numbered(hashes, content)
     earliest = np.full(at_pair.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, at_pair, shard)
     states = np.where(earliest[at_pair] < shard, SEEN, 0).astype(np.uint8)
-    if len(content):
+    if step == 1:
+        at = np.searchsorted(distinct(hashes), hashes)  # all sorted lists against the merged one
         holders, alike, varied = np.bincount(at)[at], np.bincount(at_pair)[at_pair], content == 0
         states[varied] = 0
         states[(states == 0) & (holders > 1) & (varied | (alike < holders))] = UNSURE
     data, n = states.tobytes(), len(shards)
-    return pa.table([pa.array(shards, pa.int64()), pa.array(np.full(n, 1 if len(content) else 2, np.int32)), rows.column("bucket"),
+    return pa.table([pa.array(shards, pa.int64()), pa.array(np.full(n, step, np.int32)), rows.column("bucket"),
                      pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], ["shard", "step", "bucket", "states"])
 
 
@@ -221,7 +245,7 @@ def removed_bytes(shard: Shard, answers: pa.Table) -> np.ndarray:
     starts = [shard.repeated_here(), shard.windows(np.flatnonzero(states == SEEN))]
     edge = shard.windows(np.flatnonzero(states == UNSURE))
     if len(edge):
-        _, at = np.unique(shard.hashes(edge, LENGTH), return_inverse=True)
+        _, _, at = shard.compared(edge)
         starts.append(edge[states_of(answers, 2)[at] == SEEN])
     return covered(np.concatenate(starts), len(shard.text))
 
@@ -261,22 +285,24 @@ def without_repeats(docs: DataFrame, finish: Callable[[Shard, np.ndarray], pa.Ta
 
     def send_anchors(table: pa.Table) -> pa.Table:
         known, _, content = Shard(table).anchors()
-        return dealt(table.column("shard")[0].as_py(), known, content, buckets)
+        return dealt(table.column("shard")[0].as_py(), known, content, buckets, ANCHOR_BYTES)
 
     def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return dealt(0, np.empty(0, np.uint64), None, buckets)
+            return dealt(0, np.empty(0, np.uint64), np.empty(0, np.uint64), buckets, HASH_BYTES)
         shard = Shard(table)
         _, own, _ = shard.anchors()
         edge = shard.windows(np.flatnonzero(states_of(answers, 1)[own] == UNSURE))
-        return dealt(table.column("shard")[0].as_py(), distinct(shard.hashes(edge, LENGTH)), None, buckets)
+        one, two, _ = shard.compared(edge)
+        return dealt(table.column("shard")[0].as_py(), one, two, buckets, HASH_BYTES)
 
     def end(table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = Shard(table)
         return finish(shard, removed_bytes(shard, answers))
 
-    first = shards.applyInArrow(send_anchors, SENT).groupBy("bucket").applyInArrow(merge_hashes, ANSWER)
-    second = shards.cogroup(first.groupBy("shard")).applyInArrow(send_windows, SENT).groupBy("bucket").applyInArrow(merge_hashes, ANSWER)
+    first = shards.applyInArrow(send_anchors, SENT).groupBy("bucket").applyInArrow(lambda rows: merge_hashes(rows, 1), ANSWER)
+    second = shards.cogroup(first.groupBy("shard")).applyInArrow(send_windows, SENT).groupBy("bucket").applyInArrow(
+        lambda rows: merge_hashes(rows, 2), ANSWER)
     return shards.cogroup(first.union(second).groupBy("shard")).applyInArrow(end, schema)
 
 

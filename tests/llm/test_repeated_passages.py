@@ -56,3 +56,12 @@ def test_shared_and_missing_ids_and_empty_table(spark):
     table = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
     assert sorted((r.doc_id or 9, r.n_removed) for r in rep.repeat_digests(table).collect()) == [(1, 0), (1, 0), (9, 60)]
     assert rep.repeat_digests(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("before,after", [("", ""), ("first ", " second")])
+def test_strings_whose_hashes_begin_alike_stay(spark, monkeypatch, before, after):
+    monkeypatch.setattr(rep, "SHARD_BYTES", 50)
+    # Made-up strings that begin alike and whose hashes have the same leading 48 bits.
+    one, two = "qwaqiqiwaujwrwfqskhywayauvipmkgmyccmgspfrqfnamrluy", "qwaqiqiwaujwrwfqskhycbuwlomwlypasrygriliyjnegukwet"
+    table = spark.createDataFrame([(1, one + after), (2, before + two), (3, before + two)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in rep.repeat_digests(table).collect()} == {1: 0, 2: 0, 3: len(before + two)}
