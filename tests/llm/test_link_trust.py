@@ -42,5 +42,21 @@ def test_hosts_that_link_to_blocked_ones_are_blocked(spark):
     assert len(got) == 5 and by_host["bad.net"].verdict == "block"
 
 
+def test_verdicts_do_not_depend_on_the_number_of_links(spark):
+    links = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    pages = [("http://bad.net/", links(*(f"far{i}.io" for i in range(9))))]
+    pages += [(f"http://friend{i}.io/", links("bad.net", "example.com")) for i in range(2)]
+    pages += [(f"http://fan{i}.io/", links("bad.net")) for i in range(12)]
+    pages += [(f"http://example.com/de/{i}", links("far1.io", "far2.io")) for i in range(9)] + [("http://example.com/en/", None)]
+    pages += [("http://guide.io/", links("bad.net", *(f"far{i}.io" for i in range(9)))), ("http://far1.io/", None)]
+    pages += [(f"http://www.example.com/{x}/", None) for x in ("de", "en", "fr", "it")]
+    got = judge_pages(spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string"), ALLOW, BLOCK).collect()
+    verdicts = {(r.host, r.path): r.verdict for r in got}
+    blocked = {h for h, _ in verdicts if h.startswith(("fan", "friend"))}
+    assert len(blocked) == 14 and all(verdicts[h, "/"] == "block" for h in blocked)
+    assert verdicts["example.com", "/en/"] == "block"  # nine of its ten pages are
+    assert verdicts["guide.io", "/"] == verdicts["far1.io", "/"] == "allow"
+
+
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), ALLOW, BLOCK).count() == 0
