@@ -2,7 +2,9 @@
 
 Sentences are compared in lower case, without marks and with single spaces. Known
 ones are mapped to identifiers, and the sequence of identifiers in a text is read
-against rules, the first that fits at each place winning.
+against rules, the first that fits at each place winning. Short notices, SPDX lines,
+titles and sentences with names in them are read by patterns, which give the licence
+and its version at once.
 """
 
 from __future__ import annotations
@@ -42,6 +44,17 @@ SENTENCES = {
                    "in the documentation and/or other materials provided with the distribution"],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
                   "from this software without specific prior written permission"],
+    "mpl2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v"],  # "v." ends a sentence
+    "isc-grant": [f"Permission to use, copy, modify, {link} distribute this software for any purpose with or without fee is hereby granted, "
+                  "provided that the above copyright notice and this permission notice appear in all copies" for link in ("and", "and/or")],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "unlicense-grant": ["This is free and unencumbered software released into the public domain"],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+                   "and redistribute it freely, subject to the following restrictions:"],
+    "boost-grant": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+                    "documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the "
+                    "Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to "
+                    "do so, all subject to the following:"],
 }
 #: Licence and the identifiers that state it, in order. Earlier rules win.
 RULES = [
@@ -50,6 +63,8 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-terms"]), ("GPL-3.0-only", ["gpl3-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-4.0", ["cc-by-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]), ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("MPL-2.0", ["mpl2-notice"]), ("ISC", ["isc-grant"]), ("0BSD", ["0bsd-grant"]), ("Unlicense", ["unlicense-grant"]),
+    ("Zlib", ["zlib-grant"]), ("BSL-1.0", ["boost-grant"]),
 ]
 #: Sentences end at a mark before white space or at an empty line.
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
@@ -62,26 +77,111 @@ def normal(sentence: str) -> str:
 
 
 KNOWN = {normal(s): name for name, forms in SENTENCES.items() for s in forms}
+#: Parts of patterns, all for normal sentences: a version, and whether later ones are allowed.
+VERSION = r" ?(?:version |v ?)?(?P<major>\d)(?: (?P<minor>\d))?"
+LATER = r"(?P<later>(?: or)?(?: at your option)?(?: any)? (?:later|newer)(?: version)?)"
+#: Names of licences. Braces take what the pattern found.
+NAMES = [(licence, re.compile(rf"(?:{name})(?: licen[cs]e)?")) for licence, name in [
+    ("MIT", r"mit(?: x11)?|expat"), ("Apache-{major}.{minor}", rf"apache(?: software)?(?: licen[cs]e)?{VERSION}"),
+    ("{gnu}GPL-{major}.{minor}-{later}", rf"(?:gnu )?(?:(?P<gnu>lesser |library |affero )?(?:general )?public licen[cs]e(?: [la]?gpl)?|(?P<short>[la])?gpl)"
+                                         rf"(?: licen[cs]e)?{VERSION}(?: of the licen[cs]e)?(?:{LATER}| only)?"),
+    ("MPL-{major}.{minor}", rf"(?:mozilla public licen[cs]e|mpl)(?: mpl)?{VERSION}"),
+    ("EPL-{major}.{minor}", rf"(?:eclipse public licen[cs]e|epl)(?: epl)?{VERSION}"),
+    ("CC-BY{nc}{kind}-{major}.{minor}", rf"(?:creative commons|cc) (?:attribution|by)(?P<nc> non ?commercial| nc)?"
+                                        rf"(?P<kind> share ?alike| sa| no ?deriv(?:ative)?s(?: works)?| nd)?(?: licen[cs]e)?{VERSION}"
+                                        r"(?: international| unported| generic)?(?: public)?"),
+    ("CC0-1.0", r"(?:creative commons )?(?:cc0|zero)(?: v?1 0)?(?: universal)?(?: public domain dedication)?"),
+    ("BSD-3-Clause", r"bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd|bsd 3 clause new or revised"),
+    ("BSD-2-Clause", r"bsd 2 clause|2 clause bsd|(?:simplified|freebsd) bsd|bsd 2 clause simplified"),
+    ("0BSD", r"0bsd|zero clause bsd|bsd zero clause"), ("ISC", "isc"), ("Unlicense", "unlicense"), ("Zlib", "zlib"),
+    ("BSL-1.0", r"(?:boost software(?: licen[cs]e)?|bsl) ?(?:version |v ?)?1 0")]]
+#: Sentences that hold the name of a licence, and lines that list identifiers.
+NOTICE = re.compile(r"(?:(?:(?:this|the|our|all) (?:\w+ ){1,5}?(?:is|are) )?(?:free software )?(?:dual )?(?:licen[cs]ed|released|distributed|published|provided|"
+                    r"available|made available|covered)(?: to you)? (?:under|by)(?: the terms(?: and conditions)? of)?|licen[cs]e)(?: the| an?)? (?P<name>.+?)(?: see .*)?")
+LISTED = "spdx license identifier "
+FREE_SOFTWARE = re.compile(r"(?:this )?(?:\w+ ){1,5}?is free software you (?:can|may) redistribute it and or modify it under the terms of the "
+                           r"(?P<name>gnu (?:lesser |library |affero )?general public license)(?P<first> version \d(?: \d)?)? as published by the free software "
+                           r"foundation(?: either)?(?P<then> version \d(?: \d)?)?(?: of the license)?(?P<later> or at your option any later version)?")
+#: First lines of whole licence texts, which carry a date.
+TITLE = re.compile(r"(?P<name>(?:gnu (?:lesser |library |affero )?general public|apache) license version \d(?: \d)?) (?:\d+ )?(?:january|february|june|november) \d{4}"
+                   r"|(?P<other>mozilla public license version \d \d|eclipse public license v \d \d|cc0 1 0 universal)")
+WAIVER = re.compile(r"to the extent possible under law .+ waived all copyright and related or neighbou?ring rights to .+")
+BSD_NAMES = re.compile(r"neither the names? of .+ may be used to endorse or promote products derived from this software without specific prior written permission")
+#: Words that all sentences read by patterns hold.
+HINTS = re.compile(r"\b(?:under|by|licen[cs]e|cc0|waived|endorse)\b")
+#: Characters over which a sentence is joined: the longest known one, with room for names.
+LONGEST = max(map(len, KNOWN)) + 100
 OPENINGS = {s.split()[0] for s in KNOWN}
-#: Lines over which a known sentence may be wrapped.
-WRAPPED = 12
+
+
+def named_licence(name: str) -> str | None:
+    """SPDX identifier of a licence's name in a normal sentence. GNU and Creative Commons
+    licences without a version have none."""
+    for licence, pattern in NAMES:
+        if found := pattern.fullmatch(name):
+            part = {k: (v or "").strip() for k, v in found.groupdict().items()}
+            part["minor"] = part.get("minor") or "0"
+            part["gnu"] = {"l": "L", "a": "A"}.get((part.get("gnu") or part.get("short") or "")[:1], "")
+            part["later"] = "or-later" if part.get("later") else "only"
+            part["nc"] = "-NC" if part.get("nc") else ""
+            part["kind"] = {"s": "-SA", "n": "-ND"}.get(part.get("kind", "")[:1], "")
+            return licence.format(**part)
+    return None
+
+
+def read_sentence(sentence: str) -> str | None:
+    """What a normal sentence is: the identifier of a known one, or the licence that it names."""
+    if sentence in KNOWN:
+        return KNOWN[sentence]
+    if not HINTS.search(sentence):
+        return None
+    if found := FREE_SOFTWARE.fullmatch(sentence):
+        version = found["first"] or found["then"]
+        return named_licence(found["name"] + version + (found["later"] or "")) if version else None
+    if found := TITLE.fullmatch(sentence):
+        return named_licence(found["name"] or found["other"])
+    if WAIVER.fullmatch(sentence):
+        return "CC0-1.0"
+    if BSD_NAMES.fullmatch(sentence):
+        return "bsd-names"
+    found = NOTICE.fullmatch(sentence)
+    return named_licence(found["name"]) if found else None
+
+
+def listed_licences(expression: str) -> list[str]:
+    """Licences of an SPDX expression in normal form, without exceptions."""
+    words, found, i = expression.split(), [], 0
+    while i < len(words):
+        past, name = next(((k, x) for k in range(min(len(words), i + 8), i, -1) if (x := named_licence(" ".join(words[i:k])))), (i + 1, None))
+        found += [name] if name else []
+        i = past
+    return found
 
 
 def sentence_names(text: str) -> list[str]:
-    """Identifiers of the known sentences of a text, in order. A sentence may start or
-    end at a line end without a mark, and may be wrapped over lines."""
+    """Identifiers of the known sentences of a text, and licences named by others, in
+    order. A sentence may start or end at a line end without a mark, and may be wrapped
+    over any number of lines."""
     found = []
     for stretch in SENTENCE_END.split(text):
-        lines = [normal(line) for line in stretch.split("\n")]
+        lines = [x for line in stretch.split("\n") if (x := normal(line.replace("+", " or later") if "SPDX" in line else line))]
         i = 0
         while i < len(lines):
             step = 1
-            if lines[i].split(" ", 1)[0] in OPENINGS:
-                for past in range(min(len(lines), i + WRAPPED), i, -1):
-                    name = KNOWN.get(" ".join(filter(None, lines[i:past])))
+            if lines[i].startswith(LISTED):
+                found += listed_licences(lines[i][len(LISTED):])
+            elif lines[i].split(" ", 1)[0] in OPENINGS or HINTS.search(" ".join(lines[i:i + 3])[:LONGEST]):
+                joined = []
+                for line in lines[i:]:
+                    joined.append(f"{joined[-1]} {line}" if joined else line)
+                    if len(joined[-1]) > LONGEST:
+                        joined.pop()
+                        break
+                for past in range(len(joined), 0, -1):
+                    name = read_sentence(joined[past - 1])
                     if name:
                         found.append(name)
-                        step = past - i
+                        step = past
                         break
             i += step
     return found
@@ -91,7 +191,8 @@ def licences_of(names: list[str]) -> list[str]:
     """Licences stated by a sequence of identifiers, each once, in order."""
     found, i = [], 0
     while i < len(names):
-        licence, rule = next(((x, r) for x, r in RULES if names[i:i + len(r)] == r), (None, [None]))
+        named = None if names[i] in SENTENCES else names[i]
+        licence, rule = next(((x, r) for x, r in RULES if names[i:i + len(r)] == r), (named, [None]))
         if licence and licence not in found:
             found.append(licence)
         i += len(rule)
@@ -102,7 +203,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """Licences stated in every whole text.
 
     Returns ``doc_id, licences`` (identifiers of the SPDX list, in order of mention)
-    and ``sentences`` (the known sentences met, also those that no rule completes).
+    and ``sentences`` (the known sentences met, also those that no rule completes, and
+    the licences named by other sentences).
     Both are empty for null or empty texts. Other columns are not looked at.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
