@@ -23,8 +23,15 @@ from contrail.session import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, or as likely in one language as in another."""
-    return keep_identified(docs, fit_languages(docs))
+    """Drop documents without a letter, or as likely in one language as in another.
+
+    Languages are learned from the labels in ``lang``; documents without any label are
+    an error, as none of them could be told apart.
+    """
+    model = fit_languages(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("No document has a language label in column lang to learn from")
+    return keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

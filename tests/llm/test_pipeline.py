@@ -23,3 +23,10 @@ def test_stages_keep_the_columns_and_most_documents(spark, folder):
 def test_run_stores_and_returns_tokens(spark, folder):
     found = corpus_pipeline.run(spark, folder)
     assert found.columns == ["doc_id", "ids", "decoded"] and found.count() > 100
+
+
+def test_documents_without_language_labels_are_an_error(spark, folder):
+    docs = spark.createDataFrame([(1, "A clean text.", None)], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.identify_language(spark, docs, folder)
+    assert corpus_pipeline.identify_language(spark, docs.limit(0), folder).count() == 0
