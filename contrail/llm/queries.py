@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from contrail.llm.class_model import fit_class_model, score_texts
 from contrail.llm.contamination import find_contamination
 from contrail.llm.curve_search import nearest_vectors
+from contrail.llm.filter_audit import audit_filters
 from contrail.llm.language_codes import fit_languages, identify_languages
 from contrail.llm.licence_rules import find_licences
 from contrail.llm.link_trust import judge_pages
 from contrail.llm.piece_tokens import token_digests
 from contrail.llm.quality_trees import fit_quality, score_quality
 from contrail.llm.repeated_passages import repeat_digests
+from contrail.llm.shared_search import search_documents
+from contrail.llm.shingle_join import similar_documents
 from contrail.llm.simhash_groups import simhash_groups
 from contrail.llm.texts import read_table
 
@@ -92,3 +95,18 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document states."""
     return find_licences(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes per language, in every order of the filters."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents that share most of their word shingles, for every document."""
+    return similar_documents(read_table(spark, folder, "documents"))
