@@ -7,6 +7,7 @@ Every function takes ``(spark, folder)`` and reads whole tables: ``documents``
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from contrail.llm.texts import read_table
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Address rules of the crawl: host and start of the path.
 ALLOWED, BLOCKED = ["example.net/en/", "org/fr/"], ["net/", "example.com/de/"]
+#: What benchmark_matches and filter_interactions return, as SQL over the same tables.
+BENCHMARK_MATCHES_SQL = Path(__file__).with_name("shared_search.sql").read_text()
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("filter_audit.sql").read_text()
 
 
 def in_fold(folds: int, fold: int) -> Column:

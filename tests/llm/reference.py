@@ -1,21 +1,17 @@
 """Runs reference SQL in DuckDB over the tables of a folder or over rows."""
 
-from pathlib import Path
-
 import duckdb
 
-import contrail.llm
-
 
-def sql_rows(name, tables):
-    """Sorted rows of ``contrail/llm/<name>.sql``; ``tables`` maps names to Parquet files or pandas tables."""
+def sql_rows(sql, tables):
+    """Sorted rows of a query; ``tables`` maps names to Parquet files or pandas tables."""
     con = duckdb.connect()
     for table, source in tables.items():
         if isinstance(source, str):
             con.execute(f"create view {table} as select * from read_parquet('{source}')")
         else:
             con.register(table, source)
-    return ordered(con.execute((Path(contrail.llm.__file__).parent / f"{name}.sql").read_text()).fetchall())
+    return ordered(con.execute(sql).fetchall())
 
 
 def ordered(rows):

@@ -27,7 +27,7 @@ def made_up_rows():
 def test_every_order_matches_sql(spark):
     docs, labels = made_up_rows()
     got = audit_filters(spark.createDataFrame(docs, DOCS).repartition(3), spark.createDataFrame(labels, LABELS))
-    want = sql_rows("filter_audit", {"documents": pd.DataFrame(docs, columns=["doc_id", "text", "lang", "part", "kept"]),
+    want = sql_rows(queries.FILTER_INTERACTIONS_SQL, {"documents": pd.DataFrame(docs, columns=["doc_id", "text", "lang", "part", "kept"]),
                                      "labels": pd.DataFrame(labels, columns=["doc_id", "quality", "toxic", "lang"]).drop(columns="lang")})
     assert ordered(got.collect()) == want
     assert len(want) == 3 * 120 * 5
@@ -36,7 +36,7 @@ def test_every_order_matches_sql(spark):
 def test_stored_tables_match_sql(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = queries.filter_interactions(spark, folder)
-    assert ordered(got.collect()) == sql_rows("filter_audit", {t: f"{folder}/{t}.parquet" for t in ("documents", "labels")})
+    assert ordered(got.collect()) == sql_rows(queries.FILTER_INTERACTIONS_SQL, {t: f"{folder}/{t}.parquet" for t in ("documents", "labels")})
 
 
 def test_rows_without_or_with_repeated_ids(spark):

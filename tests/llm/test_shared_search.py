@@ -33,7 +33,7 @@ def test_ranks_match_sql(spark, monkeypatch, query_bytes):
     got = search.search_documents(spark.createDataFrame(docs, DOCS).repartition(5),
                                   spark.createDataFrame(items, "item_id long, text string, doc_id long"))
     assert got.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
-    want = sql_rows("shared_search", {"documents": pd.DataFrame(docs, columns=["doc_id", "text", "x", "y"]),
+    want = sql_rows(queries.BENCHMARK_MATCHES_SQL, {"documents": pd.DataFrame(docs, columns=["doc_id", "text", "x", "y"]),
                                       "benchmark": pd.DataFrame(items, columns=["item_id", "text", "z"])})
     assert ordered(got.collect()) == want and len(want) > 300
 
@@ -41,7 +41,7 @@ def test_ranks_match_sql(spark, monkeypatch, query_bytes):
 def test_stored_tables_match_sql(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = queries.benchmark_matches(spark, folder)
-    assert ordered(got.collect()) == sql_rows("shared_search", {t: f"{folder}/{t}.parquet" for t in ("documents", "benchmark")})
+    assert ordered(got.collect()) == sql_rows(queries.BENCHMARK_MATCHES_SQL, {t: f"{folder}/{t}.parquet" for t in ("documents", "benchmark")})
 
 
 def test_common_parts_are_added_up_once():
