@@ -1,10 +1,10 @@
 """Documents whose sets of word shingles are similar, by a grouped prefix join.
 
-Shingles are ordered from rare to frequent. Two sets that are similar enough share a
-shingle among the first few of each, the prefix. Documents with the same prefix and
-size form a group. Groups that share a prefix shingle meet at one of them, the home
-of that shingle; there, pairs of groups are filtered by size and prefix, and the
-members of the others are compared shingle by shingle.
+Shingles are ordered from rare to frequent. Two sets that are similar enough share some
+of the first shingles of each, the prefix. Documents with the same prefix and size form
+a group. Groups that share prefix shingles with too few others are left out. The rest
+meet at one group of each shared shingle, its home; there, pairs of groups are filtered
+by size and prefix, and the members of the others are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ COUNTERS = 1 << 18
 LEVEL_BITS = 56
 #: Shingles with more than one in so many of all counted occurrences are joined apart from others.
 FREQUENT = 10_000
+#: A prefix is longer than needed by one shingle in so many of its set, and similar sets share as many more.
+MARGIN = 20
 #: Shingles of one home that meet in one array; a home with more is cut into slices.
 SLICE = 1 << 19
 
@@ -81,8 +83,9 @@ def ordered_sets(texts: list[bytes], size: int, levels: np.ndarray) -> list[np.n
 
 
 def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """So many first shingles of a set hold one of every set that is similar enough."""
-    return size - (percent * size + 99) // 100 + 1
+    """So many first shingles of a set hold one of every set that is similar enough, and
+    one more for every ``MARGIN`` shingles of the smaller set."""
+    return size - (percent * size + 99) // 100 + 1 + size // MARGIN
 
 
 def described(docs: DataFrame, size: int, percent: int, levels: Broadcast) -> DataFrame:
@@ -108,21 +111,26 @@ def described(docs: DataFrame, size: int, percent: int, levels: Broadcast) -> Da
     return docs.mapInArrow(run, "doc_id long, n_shingles long, content binary, family long, prefix array<long>")
 
 
-def homes(tokens: DataFrame) -> DataFrame:
-    """``(family, home)``: families that share a token have a home in common, the smallest of them."""
+def shared_tokens(tokens: DataFrame) -> DataFrame:
+    """``(family, token, home)`` of tokens in several families, the smallest of which is the home."""
     ends = tokens.groupBy("token").agg(F.min("family").alias("home"), F.max("family").alias("last")).where("home < last")
-    return tokens.join(ends.select("token", "home"), "token").select("family", "home")
+    return tokens.join(ends.select("token", "home"), "token").select("family", "token", "home")
 
 
-def meetings(sets: DataFrame, frequent: int) -> DataFrame:
+def meetings(sets: DataFrame, frequent: int, percent: int) -> DataFrame:
     """``(doc_id, keys)``: where the first document of each distinct set meets others."""
     tokens = sets.select("family", F.explode("prefix").alias("token"))
     # Frequent tokens are few, but many rows may hold one: Spark can split their join.
     common = F.col("token") >= frequent
+    shared = (shared_tokens(tokens.where(~common).repartition("token")).union(shared_tokens(tokens.where(common)))
+              .select("family", "token").distinct().checkpoint())
     classes = (sets.where("n_shingles > 0").groupBy("content")
                .agg(F.min("doc_id").alias("doc_id"), F.first("family").alias("family"), F.first("n_shingles").alias("n")))
-    alike = classes.groupBy("family").count().where("count > 1").select("family", F.col("family").alias("home"))
-    routes = homes(tokens.where(~common).repartition("token")).union(homes(tokens.where(common))).union(alike).distinct()
+    families = classes.groupBy("family").agg(F.first("n").alias("n"), F.count("*").alias("members"))
+    enough = F.expr(f"n_shared > floor(ceil({percent} * n / 100) / {MARGIN})")  # of the smallest set that is similar enough
+    kept = shared.groupBy("family").agg(F.count("*").alias("n_shared")).join(families, "family").where(enough).select("family")
+    alike = families.where("members > 1").select("family", F.col("family").alias("home"))
+    routes = shared_tokens(shared.join(kept, "family")).select("family", "home").union(alike).distinct()
     routed = routes.join(classes, "family").select("home", "doc_id", "n").distinct()
     large = routed.groupBy("home").agg(F.sum("n").alias("all")).where(F.col("all") > SLICE).select(
         "home", F.ceil(F.col("all") / SLICE).alias("slices"))
@@ -168,7 +176,7 @@ def similar_members(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> l
         near = np.zeros(after, bool)
         near[g] = True
         if after > g + 1:
-            near[g + 1:] = groups.shared(g, after) > 0
+            near[g + 1:] = groups.shared(g, after) > size[a] // MARGIN
         for i in range(a, int(first[g + 1]) if g + 1 < len(first) else len(sets)):
             open_ = near[group[i + 1:past]] & (root[i + 1:past] != root[i])
             if not open_.any():
@@ -216,7 +224,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     levels = context.broadcast(level_of(counts))
     frequent = int(level_of(counts.mean() + counts.sum() / FREQUENT)) + 1 << LEVEL_BITS
     sets = described(docs, size, percent, levels).checkpoint()
-    links = similar_links(docs, meetings(sets, frequent), size, percent, levels)
+    links = similar_links(docs, meetings(sets, frequent, percent), size, percent, levels)
     found = connected_components(links).select(F.col("node").alias("least"), "component")
     # Documents with equal sets follow the first of them; empty sets stay apart.
     content = F.when(F.col("n_shingles") > 0, F.col("content"))
