@@ -30,6 +30,8 @@ LEVEL_BITS = 56
 FREQUENT = 10_000
 #: A prefix is longer than needed by one shingle in so many of its set, and similar sets share as many more.
 MARGIN = 20
+#: Bound on the marks of documents to compare, which drop most others before their texts are joined.
+ID_MARKS = 1 << 20
 #: Shingles of one home that meet in one array; a home with more is cut into slices.
 SLICE = 1 << 19
 
@@ -139,7 +141,18 @@ def meetings(sets: DataFrame, frequent: int, percent: int) -> DataFrame:
     own, other = F.pmod(F.xxhash64("doc_id"), "slices"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
     keys = cut.select("doc_id", "home", own.alias("own"), other.alias("other")).select(
         "doc_id", F.xxhash64("home", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
-    return keys.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    return keys.groupBy("doc_id").agg(F.collect_set("key").alias("keys")).checkpoint()
+
+
+def packed(tokens: np.ndarray) -> bytes:
+    """Seven bytes of each token: its level and 48 bits of its hash."""
+    return np.ascontiguousarray(tokens.astype("<i8").view(np.uint8).reshape(-1, 8)[:, 1:]).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    tokens = np.zeros((len(data) // 7, 8), np.uint8)
+    tokens[:, 1:] = np.frombuffer(data, np.uint8).reshape(-1, 7)
+    return tokens.view("<i8").ravel()
 
 
 class Marks:
@@ -198,14 +211,16 @@ def similar_links(docs: DataFrame, meeting: DataFrame, size: int, percent: int,
                                       ordered_sets(as_bytes(part.column("text")), size, levels.value)):
                 if len(own):  # a repeated id may come with another text
                     yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([doc] * len(keys), pa.int64()),
-                                                      pa.array([own.tobytes()] * len(keys), pa.binary())], ["key", "doc_id", "shingles"])
+                                                      pa.array([packed(own)] * len(keys), pa.binary())], ["key", "doc_id", "shingles"])
 
     def links(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(s, np.int64) for s in table["shingles"].to_pylist()]
+        own = [unpacked(s) for s in table["shingles"].to_pylist()]
         found = np.array(similar_members(table["doc_id"].to_numpy(), own, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    dealt = docs.join(meeting, "doc_id").mapInArrow(sets, "key long, doc_id long, shingles binary")
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS)).alias("mark")
+    marked = docs.withColumn("mark", mark).join(F.broadcast(meeting.select(mark).distinct()), "mark", "left_semi").drop("mark")
+    dealt = marked.join(meeting, "doc_id").mapInArrow(sets, "key long, doc_id long, shingles binary")
     return dealt.groupBy("key").applyInArrow(links, "a long, b long")
 
 
