@@ -7,7 +7,7 @@ window of ``LENGTH`` bytes the part with the smallest hash is its anchor, so tha
 equal windows have equal anchors; one hash per anchor tells where nothing repeats
 and where a whole stretch does. Then the windows of the few stretches left over,
 at the edges of repeated passages, are compared one by one, by two independent
-hashes of 64 bits.
+hashes of 64 and 32 bits.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ SHARD_BYTES, MERGED_BYTES = 1 << 19, 6 << 20
 RANGES = 10_000
 #: Windows whose anchors are found at once.
 BLOCK = 1 << 15
-#: Bytes sent of an anchor's hash, which only tells what to compare, and of all other hashes.
-ANCHOR_BYTES, HASH_BYTES = 6, 8
+#: Bytes sent of the hash and the content of an anchor, whose hash only tells what to
+#: compare, and of both hashes of a window, by the step that sends them.
+SENT_BYTES = {1: (6, 8), 2: (8, 4)}
 BASE = 0x9E3779B97F4A7C15
 END = 0xFF  # no UTF-8 text holds this byte
 SEEN, UNSURE = 1, 2
@@ -198,26 +199,26 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
-def dealt(shard: int, hashes: np.ndarray, content: np.ndarray, buckets: int, size: int) -> pa.Table:
-    """Sorted hashes of a shard, of which ``size`` bytes are sent, with what must be equal
-    besides, cut by value into one row per bucket."""
+def dealt(shard: int, hashes: np.ndarray, content: np.ndarray, buckets: int, step: int) -> pa.Table:
+    """Sorted hashes of a shard, with what must be equal besides, cut by value into one row per bucket."""
+    size, content_size = SENT_BYTES[step]
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     found, first = np.unique(bucket, return_index=True)
     ends = np.append(first[1:], len(hashes))
     cut = lambda values, kept: [packed(values[a:b], kept).tobytes() for a, b in zip(first, ends)]
     return pa.table([pa.array(found, pa.int64()), pa.array([shard] * len(found), pa.int64()), pa.array(cut(hashes, size), pa.binary()),
-                     pa.array(cut(content, HASH_BYTES), pa.binary())], ["bucket", "shard", "hashes", "content"])
+                     pa.array(cut(content, content_size), pa.binary())], ["bucket", "shard", "hashes", "content"])
 
 
 def merge_hashes(rows: pa.Table, step: int) -> pa.Table:
     """What other shards say about each shard's hashes, one state per hash: SEEN if an
     earlier shard has the same with the same content, and for anchors, the first step,
     UNSURE if others have them with other content."""
-    size = ANCHOR_BYTES if step == 1 else HASH_BYTES
+    size, content_size = SENT_BYTES[step]
     shards, lists = np.array(rows.column("shard")), rows.column("hashes").to_pylist()
     ends = np.cumsum([0, *(len(x) // size for x in lists)])
     shard, hashes = np.repeat(shards, np.diff(ends)), unpacked(b"".join(lists), size)
-    content = unpacked(b"".join(rows.column("content").to_pylist()), HASH_BYTES)
+    content = unpacked(b"".join(rows.column("content").to_pylist()), content_size)
     at_pair, _ = numbered(hashes, content)
     earliest = np.full(at_pair.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, at_pair, shard)
@@ -285,16 +286,16 @@ def without_repeats(docs: DataFrame, finish: Callable[[Shard, np.ndarray], pa.Ta
 
     def send_anchors(table: pa.Table) -> pa.Table:
         known, _, content = Shard(table).anchors()
-        return dealt(table.column("shard")[0].as_py(), known, content, buckets, ANCHOR_BYTES)
+        return dealt(table.column("shard")[0].as_py(), known, content, buckets, 1)
 
     def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return dealt(0, np.empty(0, np.uint64), np.empty(0, np.uint64), buckets, HASH_BYTES)
+            return dealt(0, np.empty(0, np.uint64), np.empty(0, np.uint64), buckets, 2)
         shard = Shard(table)
         _, own, _ = shard.anchors()
         edge = shard.windows(np.flatnonzero(states_of(answers, 1)[own] == UNSURE))
         one, two, _ = shard.compared(edge)
-        return dealt(table.column("shard")[0].as_py(), one, two, buckets, HASH_BYTES)
+        return dealt(table.column("shard")[0].as_py(), one, two, buckets, 2)
 
     def end(table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = Shard(table)
