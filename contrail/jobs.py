@@ -359,8 +359,8 @@ def decision_tree(spark: SparkSession, raw_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Random forest of 100 trees fitted on train rows, scored on test rows."""
     wh = _wh(spark, raw_dir)
-    model = M.fit_forest(wh.train_rows(), M.DEFAULT_TREES, M.DEFAULT_SEED)
-    return M.prediction_output(M.score(model, wh.test_rows()))
+    nodes = M.fit_forest(wh.train_rows(), M.DEFAULT_TREES, M.DEFAULT_SEED)
+    return M.prediction_output(M.score_forest(nodes, wh.test_rows()))
 
 
 def default_model_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -385,12 +385,12 @@ def _grid(spark, raw_dir, kind, grid, k):
     train = M.assign_folds(wh.train_rows().drop("fold"), k, M.DEFAULT_SEED).cache()
     rows = M.grid_search(train, kind, grid, k)
     best = next(r[0] for r in rows if r[4] == 1)
-    weighted = train.withColumn("_w", M.class_weight(F.col(M.LABEL), 1.0 - best, best))
+    path = wh.path(f"best_{kind}_model")
     if kind == "logistic":
-        model = M.fit_logistic(M.grouped(weighted, F.col("_w")))
+        weight = M.class_weight(F.col(M.LABEL), 1.0 - best, best)
+        M.fit_logistic(M.grouped(train, weight)).write().overwrite().save(path)
     else:
-        model = M.fit_forest(weighted, M.DEFAULT_TREES, M.DEFAULT_SEED, "_w")
-    model.write().overwrite().save(wh.path(f"best_{kind}_model"))
+        M.fit_forest(train, M.DEFAULT_TREES, M.DEFAULT_SEED, (1.0 - best, best)).write.mode("overwrite").parquet(path)
     train.unpersist()
     return spark.createDataFrame(rows, "w1 double, w0 double, folds int, f1 double, best int")
 
@@ -409,11 +409,11 @@ def _weighted_predictions(spark, raw_dir, kind):
     wh = _wh(spark, raw_dir)
 
     def build() -> DataFrame:
-        w0, w1 = M.FINAL_LOGISTIC_WEIGHTS if kind == "logistic" else M.FINAL_FOREST_WEIGHTS
-        weighted = wh.train_rows().withColumn("_w", M.class_weight(F.col(M.LABEL), w0, w1))
-        model = (M.fit_logistic(M.grouped(weighted, F.col("_w"))) if kind == "logistic"
-                 else M.fit_forest(weighted, M.FINAL_FOREST_TREES, M.DEFAULT_SEED, "_w"))
-        return M.prediction_output(M.score(model, wh.test_rows()))
+        if kind == "forest":
+            nodes = M.fit_forest(wh.train_rows(), M.FINAL_FOREST_TREES, M.DEFAULT_SEED, M.FINAL_FOREST_WEIGHTS)
+            return M.prediction_output(M.score_forest(nodes, wh.test_rows()))
+        weight = M.class_weight(F.col(M.LABEL), *M.FINAL_LOGISTIC_WEIGHTS)
+        return M.prediction_output(M.score(M.fit_logistic(M.grouped(wh.train_rows(), weight)), wh.test_rows()))
     scored = wh.stored(f"weighted_{kind}_predictions", build)
     wh.stored(f"weighted_{kind}_report", lambda: M.classification_report(scored))
     return scored

@@ -2,11 +2,10 @@
 weights, fitted models, cross-validation and classification reports.
 
 The four features are small integers (previous delay 0/1, hour 0-23,
-thunderstorm 0/1, slot control 0/1), so logistic regression and the fully
-grown tree train on rows grouped by (features, label), counted in one
-distributed aggregation and used as weights: the objective is the same as on
-the rows, and the fit touches a few hundred rows whatever the data size.
-Random forests sample rows, so they train on the rows themselves.
+thunderstorm 0/1, slot control 0/1), so all models train on rows grouped by
+(features, label), counted in one distributed aggregation and used as weights:
+the objective is the same as on the rows, and the fit touches a few hundred
+rows whatever the data size. Forests draw their samples from the counts.
 """
 
 from __future__ import annotations
@@ -14,13 +13,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Model
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.plans.forests import forest_probabilities, grow_forests
+
 LABEL = "dep_del15"
 FEATURES = ["prev_fl_del", "crs_dep_hour", "dep_thunderstorm", "arr_slot_controlled"]
 FLIGHT_KEY = ["tail_num", "crs_dep_datetime", "crs_arr_datetime", "origin", "dest"]
@@ -172,19 +172,24 @@ def fit_tree(groups: DataFrame) -> Model:
     return tree.fit(assembler().transform(groups))
 
 
-def forest(num_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
-           weight_col: str | None = None) -> RandomForestClassifier:
-    rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, numTrees=num_trees,
-                                maxDepth=MAX_TREE_DEPTH, maxBins=32, featureSubsetStrategy="2",
-                                bootstrap=True, subsamplingRate=1.0, impurity="gini", seed=seed)
-    if weight_col:
-        rf.setWeightCol(weight_col)
-    return rf
+def label_counts(rows: DataFrame, w0: float = 1.0, w1: float = 1.0) -> DataFrame:
+    """Rows of each label per feature combination, and what one of them weighs."""
+    return rows.groupBy(*FEATURES).agg(
+        F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1")).withColumns(
+        {"w0": F.lit(float(w0)), "w1": F.lit(float(w1))})
 
 
 def fit_forest(rows: DataFrame, num_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
-               weight_col: str | None = None) -> Model:
-    return forest(num_trees, seed, weight_col).fit(assembler().transform(rows))
+               weights: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
+    """The nodes of a forest for rows weighted by label."""
+    return grow_forests(label_counts(rows, *weights), FEATURES, num_trees, seed)
+
+
+def score_forest(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``probability`` (of class 1) and ``prediction`` (1 when it exceeds 0.5)."""
+    known = forest_probabilities(nodes, rows.select(*FEATURES).distinct(), FEATURES)
+    return rows.join(known, FEATURES, "left").select(*rows.columns, "probability").withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def score(model: Model, rows: DataFrame) -> DataFrame:
@@ -260,23 +265,25 @@ def fold_counts(folded: DataFrame) -> DataFrame:
     return folded.groupBy("fold", *FEATURES, LABEL).agg(F.count(F.lit(1)).cast("double").alias("n")).cache()
 
 
-def _fold_f1_forest(folded: DataFrame, k: int, num_trees: int, seed: int, w1: float | None = None) -> float:
-    rows = folded
-    weight_col = None
-    if w1 is not None:
-        rows = folded.withColumn("_w", class_weight(F.col(LABEL), 1.0 - w1, w1))
-        weight_col = "_w"
-    def one_fold(i):
-        model = fit_forest(rows.filter(F.col("fold") != i), num_trees, seed, weight_col)
-        pred = score(model, rows.filter(F.col("fold") == i).select(*FEATURES, LABEL))
-        row = pred.agg(F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 1)).alias("tp"),
-                       F.count_if((F.col(LABEL) == 0) & (F.col("prediction") == 1)).alias("fp"),
-                       F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 0)).alias("fn")).first()
-        return class1_f1(float(row.tp), float(row.fp), float(row.fn))
-
-    with ThreadPoolExecutor(FOLD_PARALLELISM) as pool:
-        scores = list(pool.map(one_fold, range(k)))
-    return sum(scores) / k
+def forest_fold_f1(counts: DataFrame, k: int, num_trees: int, seed: int,
+                   weights: list[tuple[float, float]]) -> dict[float, float]:
+    """Mean class-1 F1 over folds of one forest per fold and pair of class weights, by
+    the weight of class 1. All forests grow in one job."""
+    keys = ["w1", "held"]
+    held = F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
+    pair = F.explode(F.array(*(F.struct(F.lit(float(a)).alias("w0"), F.lit(float(b)).alias("w1")) for a, b in weights)))
+    rows = counts.groupBy("fold", *FEATURES).agg(*(
+        F.sum(F.when(F.col(LABEL) == label, F.col("n")).otherwise(0)).cast("long").alias(f"n{label}") for label in (0, 1)))
+    dealt = rows.withColumn("held", held).withColumn("pair", pair).select("*", "pair.*")
+    train = dealt.where("fold != held").groupBy("w0", *keys, *FEATURES).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    test = dealt.where("fold = held").select(*keys, *FEATURES, "n0", "n1")
+    nodes = grow_forests(train, FEATURES, num_trees, seed, keys)
+    found = test.join(forest_probabilities(nodes, test, FEATURES, keys), [*keys, *FEATURES])
+    late = F.col("probability") > 0.5
+    hits = found.groupBy(*keys).agg(F.sum(F.when(late, F.col("n1")).otherwise(0)).alias("tp"),
+                                    F.sum(F.when(late, F.col("n0")).otherwise(0)).alias("fp"),
+                                    F.sum(F.when(late, 0).otherwise(F.col("n1"))).alias("fn")).collect()
+    return {float(b): sum(class1_f1(r.tp, r.fp, r.fn) for r in hits if r.w1 == b) / k for _, b in weights}
 
 
 def cross_validated_f1(folded: DataFrame, k: int = DEFAULT_FOLDS, num_trees: int = DEFAULT_TREES,
@@ -285,7 +292,7 @@ def cross_validated_f1(folded: DataFrame, k: int = DEFAULT_FOLDS, num_trees: int
     counts = fold_counts(folded)
     out = [("logistic_regression", k, _fold_f1_grouped(counts, k, fit_logistic)),
            ("decision_tree", k, _fold_f1_grouped(counts, k, fit_tree)),
-           ("random_forest", k, _fold_f1_forest(folded, k, num_trees, seed))]
+           ("random_forest", k, forest_fold_f1(counts, k, num_trees, seed, [(1.0, 1.0)])[1.0])]
     counts.unpersist()
     return out
 
@@ -293,15 +300,12 @@ def cross_validated_f1(folded: DataFrame, k: int = DEFAULT_FOLDS, num_trees: int
 def grid_search(folded: DataFrame, kind: str, grid, k: int, num_trees: int = DEFAULT_TREES,
                 seed: int = DEFAULT_SEED) -> list[tuple[float, float, int, float, int]]:
     """Mean class-1 F1 per class-1 weight; the best (ties to larger w1) is flagged."""
-    scores = []
-    counts = fold_counts(folded) if kind == "logistic" else None
-    for w1 in grid:
-        if kind == "logistic":
-            f1 = _fold_f1_grouped(counts, k, fit_logistic, w1)
-        else:
-            f1 = _fold_f1_forest(folded, k, num_trees, seed, w1)
-        scores.append((float(w1), f1))
-    if counts is not None:
-        counts.unpersist()
+    counts = fold_counts(folded)
+    if kind == "logistic":
+        found = {w1: _fold_f1_grouped(counts, k, fit_logistic, w1) for w1 in grid}
+    else:
+        found = forest_fold_f1(counts, k, num_trees, seed, [(1.0 - w1, w1) for w1 in grid])
+    counts.unpersist()
+    scores = [(float(w1), found[w1]) for w1 in grid]
     best = max(scores, key=lambda s: (s[1], s[0]))[0]
     return [(w1, round(1.0 - w1, 10), k, f1, int(w1 == best)) for w1, f1 in scores]

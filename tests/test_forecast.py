@@ -42,3 +42,18 @@ def test_forecasts_cover_the_later_period(spark, data_dir):
     got = jobs.forecast_delays(spark, raw).collect()
     assert len(got) == later.count() > 0
     assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in got)
+
+
+def test_forecasts_follow_the_earlier_period(spark, data_dir):
+    raw = os.path.join(data_dir, "sf0.01")
+    names = ["known_prev_del", "crs_dep_hour", "known_thunderstorm", "arr_slot_controlled"]
+    table, shares = jobs.build_forecast_table(spark, raw).collect(), {}
+    start = dt.datetime.combine(dt.date.fromisoformat(str(DEFAULT_START)), dt.time())
+    for r in table:
+        if r.crs_dep_datetime < start:
+            weight = shares.setdefault(tuple(r[c] for c in names), [0.0, 0.0])
+            weight[r.dep_del15] += (0.33, 0.67)[r.dep_del15]
+    of = {tuple(r[c] for c in FLIGHT_KEY): tuple(r[c] for c in names) for r in table}
+    agree = [r.prediction == (b > a) for r in jobs.forecast_delays(spark, raw).collect()
+             for a, b in [shares.get(of[tuple(r[c] for c in FLIGHT_KEY)], (1, 1))] if not 0.45 <= b / (a + b) <= 0.55]
+    assert len(agree) > 100 and sum(agree) / len(agree) >= 0.9

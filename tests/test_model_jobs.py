@@ -67,3 +67,23 @@ def test_weighted_forest_report_is_stored(spark, setup):
     jobs.weighted_forest(spark, raw)
     report = spark.read.parquet(wh.path("weighted_forest_report")).collect()
     assert {r.label for r in report} == {"0", "1", "accuracy", "macro avg", "weighted avg"}
+
+
+def test_predict_delays_equals_the_final_forest(spark, setup):
+    raw, _, _ = setup
+    got, want = jobs.predict_delays(spark, raw), jobs.weighted_forest(spark, raw)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_default_model_reports(spark, setup):
+    raw, _, _ = setup
+    got = {(r.model, r.label): r for r in jobs.default_model_reports(spark, raw).collect()}
+    assert len(got) == 15
+    for name in ("logistic_regression", "decision_tree", "random_forest"):
+        pairs = [(r[M.LABEL], r.prediction) for r in getattr(jobs, name)(spark, raw).collect()]
+        for label in (0, 1):
+            hit, said, there = (sum(x) for x in zip(*((a == b == label, b == label, a == label) for a, b in pairs)))
+            row = got[name, str(label)]
+            assert row.support == there and row.recall == pytest.approx(hit / there)
+            assert row.precision == pytest.approx(hit / said if said else 0.0)
+        assert got[name, "accuracy"].f1 == pytest.approx(sum(a == b for a, b in pairs) / len(pairs))

@@ -43,6 +43,17 @@ def test_tree_and_logistic_scores(spark, folded):
     assert set(got) == {"decision_tree", "logistic_regression", "random_forest"}
 
 
+def test_forest_scores_equal_single_fits(spark, folded):
+    weights = [(1.0, 1.0), (0.2, 0.8)]
+    got = M.forest_fold_f1(M.fold_counts(folded), FOLDS, 7, M.DEFAULT_SEED, weights)
+    for pair in weights:
+        want = []
+        for i in range(FOLDS):
+            nodes = M.fit_forest(folded.filter(F.col("fold") != i), 7, M.DEFAULT_SEED, pair)
+            want.append(f1([(r[M.LABEL], r.prediction) for r in M.score_forest(nodes, folded.filter(F.col("fold") == i)).collect()]))
+        assert got[pair[1]] == pytest.approx(sum(want) / FOLDS) and min(want) > 0
+
+
 def test_ties_go_to_the_larger_weight(spark, folded):
     clear = folded.withColumn(M.LABEL, (F.col("crs_dep_hour") == 20).cast("int"))
     rows = M.grid_search(clear, "logistic", [0.4, 0.6, 0.5], FOLDS)
@@ -57,3 +68,17 @@ def test_registered_search_stores_its_best_model(spark, data_dir, monkeypatch):
     assert len(rows) == 2 and sum(r.best for r in rows) == 1
     model = LogisticRegressionModel.load(FlightWarehouse.for_folder(spark, raw).path("best_logistic_model"))
     assert model.numFeatures == len(M.FEATURES)
+
+
+def test_forest_search_stores_its_best_model(spark, data_dir):
+    raw = os.path.join(data_dir, "sf0.01")
+    rows = jobs.grid_search_forest(spark, raw).collect()
+    assert [r.w1 for r in rows] == [0.8, 0.75, 0.7, 0.65] and {r.folds for r in rows} == {5}
+    best, = (r for r in rows if r.best)
+    assert (best.f1, best.w1) == max((r.f1, r.w1) for r in rows)
+    wh = FlightWarehouse.for_folder(spark, raw)
+    nodes = spark.read.parquet(wh.path("best_forest_model"))
+    assert nodes.select("tree").distinct().count() == M.DEFAULT_TREES
+    refit = M.fit_forest(wh.train_rows(), M.DEFAULT_TREES, M.DEFAULT_SEED, (1.0 - best.w1, best.w1))
+    stored = M.score_forest(nodes, wh.test_rows()).select(*M.FLIGHT_KEY, "prediction")
+    assert stored.exceptAll(M.score_forest(refit, wh.test_rows()).select(*M.FLIGHT_KEY, "prediction")).count() == 0

@@ -113,7 +113,7 @@ def test_forest_follows_clear_shares(spark):
     rows = make_rows(spark, 6000)
     model = M.fit_forest(rows, num_trees=30, seed=3)
     shares = {tuple(r[:4]): r._share for r in M.combo_shares(rows).collect()}
-    scored = M.score(model, rows).collect()
+    scored = M.score_forest(model, rows).collect()
     clear = [(r.prediction, shares[tuple(r[c] for c in M.FEATURES)]) for r in scored]
     clear = [(p, s) for p, s in clear if not 0.45 <= s <= 0.55]
     agree = sum(p == int(s > 0.5) for p, s in clear) / len(clear)
