@@ -3,8 +3,9 @@
 Shingles are ordered from rare to frequent. Two sets that are similar enough share some
 of the first shingles of each, the prefix. Documents with the same prefix and size form
 a group. Groups that share prefix shingles with too few others are left out. The rest
-meet at one group of each shared shingle, its home; there, pairs of groups are filtered
-by size and prefix, and the members of the others are compared shingle by shingle.
+meet at one group of each shared shingle, its home, first as short bit maps that rule
+out most pairs. There, pairs of groups are filtered by size and prefix, and the members
+of the others are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -90,9 +91,16 @@ def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return size - (percent * size + 99) // 100 + 1 + size // MARGIN
 
 
+def parities(tokens: np.ndarray) -> bytes:
+    """A bit map, of a power of two bits and at least one per token, that each token flips once."""
+    bits = 1 << max(6, (len(tokens) - 1).bit_length())
+    ones = np.bincount(tokens & (bits - 1), minlength=bits) & 1
+    return np.packbits(ones.astype(np.uint8)).tobytes()
+
+
 def described(docs: DataFrame, size: int, percent: int, levels: Broadcast) -> DataFrame:
-    """``(doc_id, n_shingles, content, family, prefix)``: a digest of each set and of its
-    prefix and size. Each task gives a family's prefix once."""
+    """``(doc_id, n_shingles, content, family, parity, prefix)``: digests of each set and of
+    its prefix and size, and its bit map. Each task gives a family's prefix once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for part in slices(batches):
@@ -108,9 +116,10 @@ def described(docs: DataFrame, size: int, percent: int, levels: Broadcast) -> Da
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array(families, pa.int64()),
-                pa.ListArray.from_arrays(ends, np.concatenate(prefixes))], ["doc_id", "n_shingles", "content", "family", "prefix"])
+                pa.array(map(parities, sets), pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(prefixes))],
+                ["doc_id", "n_shingles", "content", "family", "parity", "prefix"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, content binary, family long, prefix array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, content binary, family long, parity binary, prefix array<long>")
 
 
 def shared_tokens(tokens: DataFrame) -> DataFrame:
@@ -127,21 +136,54 @@ def meetings(sets: DataFrame, frequent: int, percent: int) -> DataFrame:
     shared = (shared_tokens(tokens.where(~common).repartition("token")).union(shared_tokens(tokens.where(common)))
               .select("family", "token").distinct().checkpoint())
     classes = (sets.where("n_shingles > 0").groupBy("content")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("family").alias("family"), F.first("n_shingles").alias("n")))
+               .agg(F.min("doc_id").alias("doc_id"), F.first("family").alias("family"), F.first("n_shingles").alias("n"),
+                    F.first("parity").alias("parity")))
     families = classes.groupBy("family").agg(F.first("n").alias("n"), F.count("*").alias("members"))
     enough = F.expr(f"n_shared > floor(ceil({percent} * n / 100) / {MARGIN})")  # of the smallest set that is similar enough
     kept = shared.groupBy("family").agg(F.count("*").alias("n_shared")).join(families, "family").where(enough).select("family")
     alike = families.where("members > 1").select("family", F.col("family").alias("home"))
     routes = shared_tokens(shared.join(kept, "family")).select("family", "home").union(alike).distinct()
-    routed = routes.join(classes, "family").select("home", "doc_id", "n").distinct()
+    routed = routes.join(classes, "family").select("home", "doc_id", "n", "parity")
     large = routed.groupBy("home").agg(F.sum("n").alias("all")).where(F.col("all") > SLICE).select(
         "home", F.ceil(F.col("all") / SLICE).alias("slices"))
     cut = routed.join(large, "home", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
     # Every two slices of a home meet under a key of their own.
     own, other = F.pmod(F.xxhash64("doc_id"), "slices"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
-    keys = cut.select("doc_id", "home", own.alias("own"), other.alias("other")).select(
-        "doc_id", F.xxhash64("home", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
-    return keys.groupBy("doc_id").agg(F.collect_set("key").alias("keys")).checkpoint()
+    keys = cut.select("doc_id", "n", "parity", "home", own.alias("own"), other.alias("other")).select(
+        F.xxhash64("home", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "doc_id", "n", "parity")
+
+    def open_docs(table: pa.Table) -> pa.Table:
+        kept = with_partner(table["n"].to_numpy(), table["parity"].to_pylist(), percent)
+        return table.select(["key", "doc_id"]).filter(pa.array(kept))
+
+    found = keys.groupBy("key").applyInArrow(open_docs, "key long, doc_id long")
+    return found.groupBy("doc_id").agg(F.collect_set("key").alias("keys")).checkpoint()
+
+
+def with_partner(size: np.ndarray, maps: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, by their sizes and bit maps.
+
+    Two maps of one length differ in no more bits than their sets in tokens. A map of
+    twice the length is folded, as sizes of similar sets are less than that apart.
+    """
+    kept, length = np.zeros(len(size), bool), np.array([len(m) for m in maps])
+    for short in np.unique(length).tolist():
+        rows = np.flatnonzero((length == short) | (length == 2 * short))
+        rows = rows[np.argsort(size[rows], kind="stable")]
+        folded = np.zeros((len(rows), short), np.uint8)
+        for k, row in enumerate(rows.tolist()):
+            own = np.frombuffer(maps[row], np.uint8)
+            folded[k] = own if len(own) == short else own[:short] ^ own[short:]
+        words, n = folded.view(np.uint64), size[rows]
+        past = np.searchsorted(n * percent, n * 100, "right")
+        for k in np.flatnonzero(length[rows] == short).tolist():
+            both = n[k] + n[k + 1:past[k]]
+            differ = np.bitwise_count(words[k + 1:past[k]] ^ words[k]).sum(1, np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * both
+            if near.any():
+                kept[rows[k]] = True
+                kept[rows[k + 1:past[k]][near]] = True
+    return kept
 
 
 def packed(tokens: np.ndarray) -> bytes:
@@ -227,7 +269,7 @@ def similar_links(docs: DataFrame, meeting: DataFrame, size: int, percent: int,
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Group documents that a chain of similar ones connects.
 
-    Two documents are similar if the shingles they share are at least ``percent`` of
+    Two documents are similar if the shingles they share are at least ``percent`` (50 or more) of
     the shingles of both. ``docs`` has ``doc_id, text``; other columns are not looked
     at. Returns ``doc_id, n_shingles`` and ``component_id``, the smallest ``doc_id`` of
     the group. A text of fewer than ``size`` words is one shingle; texts without words,

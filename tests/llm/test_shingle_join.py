@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from contrail.llm import shingle_join as join
@@ -60,6 +61,19 @@ def test_components_match_all_pairs(spark, monkeypatch, slice_size, frequent):
     assert 10 < len({c for _, c in want.values()}) < len(want) - 100
 
 
+def test_bit_maps_rule_out_no_similar_set():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in [1, 3, 60, 64, 65, 70, 250, 260, 300]:
+        base = rng.integers(0, 1 << 60, size)
+        sets += [base, np.append(base, rng.integers(0, 1 << 60, size // 5)), rng.integers(0, 1 << 60, size)]
+    kept = join.with_partner(np.array([len(s) for s in sets]), [join.parities(s) for s in sets], 80)
+    for i, a in enumerate(sets):
+        similar = [5 * len(np.intersect1d(a, b)) >= 4 * len(np.union1d(a, b)) for k, b in enumerate(sets) if k != i]
+        assert kept[i] or not any(similar)
+    assert not kept[2:].all()
+
+
 def test_sets_that_differ_behind_an_equal_prefix(spark):
     words = [f"w{i}" for i in range(80)]
     docs = [(i, " ".join(words[:40] + [f"v{i}"] + words[41:])) for i in range(6)]
