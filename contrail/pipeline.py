@@ -4,17 +4,20 @@ A :class:`FlightWarehouse` reads the raw tables from one folder and builds each
 derived table at most once, writing it as Parquet (partitioned by date where later
 jobs filter or rebuild by date). The tables go under the folder that the setting
 ``spark.contrail.workDir`` names, where later applications reuse them as long as the
-raw files stay the same; without it, under the session's shared checkpoint folder. Later stages read the written tables, which keeps plans short
-and lets a lost executor recompute from files instead of from raw input.
+raw files, the parameters and this library stay the same; without it, under the
+session's shared checkpoint folder. Later stages read the written tables, which keeps
+plans short and lets a lost executor recompute from files instead of from raw input.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import threading
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +26,20 @@ from contrail.plans import analysis, cleaning, modeling, registry, stations
 from contrail.session import apply_runtime_conf, kept_work_dir, new_work_dir
 from contrail.sources.raw import RawTables, raw_state
 from contrail.sources.csv_io import csv_sink
-from contrail.sources.store import finish, is_finished, materialize
+from contrail.sources.store import publish, write_table
 
 _LOCK = threading.RLock()
 _WAREHOUSES: dict[tuple[str, str], "FlightWarehouse"] = {}
 
 
+def library_state() -> str:
+    """A text that changes with the code that builds tables."""
+    root = resources.files("contrail")
+    folders = [root, *(root / name for name in ("functions", "operators", "plans", "sources"))]
+    code = [f.read_bytes() for folder in folders for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".py")]
+    return hashlib.sha256(b"".join(code)).hexdigest()
+
+
 class FlightWarehouse:
     """Derived tables of one raw-data folder, built on first use."""
 
@@ -44,15 +55,17 @@ class FlightWarehouse:
         self._locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
     @classmethod
-    def for_folder(cls, spark: SparkSession, raw_dir: str) -> "FlightWarehouse":
-        """The warehouse of ``raw_dir`` as its files are now. Changed raw files get a new
-        one, so no job answers from tables built before the change."""
-        state = raw_state(spark, raw_dir)
+    def for_folder(cls, spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                   registry_base_url: str = DEFAULT_REGISTRY_BASE_URL) -> "FlightWarehouse":
+        """The warehouse of ``raw_dir`` as its files are now. Changed raw files, parameters
+        or code get a new one, so no job answers from tables built before the change."""
+        parts = (raw_state(spark, raw_dir), as_of, registry_base_url, library_state())
+        state = hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
         key = (spark.sparkContext.applicationId, state)
         with _LOCK:
             wh = _WAREHOUSES.get(key)
             if wh is None:
-                wh = cls(spark, raw_dir, kept_work_dir(spark, f"tables-{state}"))
+                wh = cls(spark, raw_dir, kept_work_dir(spark, f"tables-{state}"), as_of, registry_base_url)
                 _WAREHOUSES[key] = wh
             return wh
 
@@ -60,29 +73,31 @@ class FlightWarehouse:
         return os.path.join(self.work_dir, name)
 
     def stored(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        """Build ``name`` once, or take it over from an earlier application that finished
-        it in the same work folder. Each table has its own lock, so independent tables
+        """Build ``name`` once, or take it over from another application that finished it
+        in the same work folder. Each table has its own lock, so independent tables
         can be built at the same time; tables are only ever locked from a table
         that depends on them, so the locks cannot wait on each other in a cycle."""
         with _LOCK:
             lock = self._locks[name]
         with lock:
             if name not in self._tables:
-                path = self.path(name)
-                if is_finished(self.spark, path):
-                    self._tables[name] = self.spark.read.parquet(path)
-                else:
-                    self._tables[name] = materialize(build(), path, partition_by)
-                    finish(self.spark, path)
+                columns = []
+
+                def write(folder: str) -> None:
+                    table = build()
+                    columns.extend(table.columns)
+                    write_table(table, folder, partition_by)
+
+                publish(self.spark, self.path(name), write)
+                table = self.spark.read.parquet(self.path(name))
+                self._tables[name] = table.select(*columns) if columns else table
             return self._tables[name]
 
     # -- cleaning -------------------------------------------------------------
     def clean_weather(self) -> DataFrame:
         def build():
-            reports = self.raw.weather_reports
-            cleaning.quarantined_weather_rows(reports).write.mode("overwrite").parquet(
-                self.path("weather_quarantine"))
-            return cleaning.clean_weather_rows(reports)
+            self.stored("weather_quarantine", lambda: cleaning.quarantined_weather_rows(self.raw.weather_reports))
+            return cleaning.clean_weather_rows(self.raw.weather_reports)
         return self.stored("clean_weather", build)
 
     def leg_sequence(self) -> DataFrame:
@@ -92,16 +107,13 @@ class FlightWarehouse:
 
     def clean_flights(self) -> DataFrame:
         def build():
-            lookups = registry.lookup_list(self.leg_sequence(), self.registry_base_url)
-            lookups.write.mode("overwrite").parquet(self.path("registry_lookup_list"))
-            # The page fetcher reads the same list as headed CSV.
-            csv_sink(self.spark.read.parquet(self.path("registry_lookup_list")), self.path("registry_lookup_csv"), mode="overwrite")
+            # The page fetcher reads the list of aircraft as headed CSV.
+            publish(self.spark, self.path("registry_lookup_csv"), lambda folder: csv_sink(self.lookup_list(), folder))
             return cleaning.clean_flights_from_sequence(self.leg_sequence())
         return self.stored("clean_flights", build, ["crs_dep_date"])
 
     def lookup_list(self) -> DataFrame:
-        self.clean_flights()
-        return self.spark.read.parquet(self.path("registry_lookup_list"))
+        return self.stored("registry_lookup_list", lambda: registry.lookup_list(self.leg_sequence(), self.registry_base_url))
 
     # -- stations and aircraft --------------------------------------------------
     def airport_matches(self) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.sources.raw import file_at
 
-FINISHED = "_finished"
-
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
@@ -25,15 +27,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def finish(spark: SparkSession, path: str) -> None:
-    """Mark the table at ``path`` as complete. Readers of the table skip the mark."""
-    target, files = file_at(spark, f"{path}/{FINISHED}")
-    files.create(target).close()
-
-
-def is_finished(spark: SparkSession, path: str) -> bool:
-    target, files = file_at(spark, f"{path}/{FINISHED}")
-    return files.exists(target)
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, then name it ``path`` in one step.
+
+    Whoever reads ``path`` finds a whole table or none. An existing one stays: if two
+    applications build it at once, the first to finish gives the table, and the other
+    drops its own copy.
+    """
+    target, files = file_at(spark, path)
+    if files.exists(target):
+        return
+    built, _ = file_at(spark, f"{path}.{uuid.uuid4().hex}")
+    write(built.toString())
+    fs = spark._jvm.org.apache.hadoop.fs
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    try:
+        fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(built, target, keep_existing)
+    except Py4JJavaError:
+        if not files.exists(target):
+            raise
+        files.delete(built, True)  # made above
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
