@@ -12,8 +12,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None",
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV. With a schema, columns are selected by header name and
-    converted with ``try_cast`` so one bad cell gives a null, not a failed job."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    converted with ``try_cast`` so one bad cell gives a null, not a failed job.
+    Without one, each column gets the narrowest type that fits all its values."""
+    raw = spark.read.option("header", True).option("inferSchema", schema is None).csv(path)
     if schema is None:
         return raw
     return csv_scan_typed(raw, schema)
@@ -41,7 +42,8 @@ def csv_scan_typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def import_csv(spark: SparkSession, path: str, schema: T.StructType, table: str, rejects: str,
-               missing: tuple[str, ...] = tuple(t for t in MISSING_TOKENS if t != "None")) -> DataFrame:
+               missing: tuple[str, ...] = tuple(t for t in MISSING_TOKENS if t != "None"),
+               renamed: dict[str, str] | None = None) -> DataFrame:
     """Load exported CSV files as a typed Parquet table at ``table``.
 
     The files share one header line, in any column order; columns outside ``schema``,
@@ -49,18 +51,18 @@ def import_csv(spark: SparkSession, path: str, schema: T.StructType, table: str,
     line breaks within quotes included, but a field that is wholly one of ``missing``
     is null. A record with another number of fields, or with a value that is not of
     its column's type, is written as text to ``rejects`` instead. Returns the table,
-    with header names in lower case.
+    with column names of ``schema`` changed by ``renamed`` and put in lower case.
     """
     options = dict(header=True, multiLine=True, quote='"', escape='"')
     names = spark.read.options(**options).csv(path).columns
     text = T.StructType([T.StructField(c, T.StringType()) for c in [*names, "_broken"]])
     rows = spark.read.options(**options, columnNameOfCorruptRecord="_broken").schema(text).csv(path)
     known = {c.lower(): F.when(~F.col(f"`{c}`").isin(*missing), F.col(f"`{c}`")) for c in names}
-    typed = [known[f.name.lower()].try_cast(f.dataType).alias(f.name.lower()) for f in schema]
+    typed = [known[f.name.lower()].try_cast(f.dataType).alias(f.name) for f in schema]
     misfits = [known[f.name.lower()].isNotNull() & known[f.name.lower()].try_cast(f.dataType).isNull() for f in schema]
     broken = F.col("_broken").isNotNull() | F.greatest(*misfits)
     rows.where(broken).write.mode("overwrite").parquet(rejects)
-    rows.where(~broken).select(*typed).write.mode("overwrite").parquet(table)
+    normalize_columns(rows.where(~broken).select(*typed), renamed).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 
