@@ -30,3 +30,10 @@ def test_documents_without_language_labels_are_an_error(spark, folder):
     with pytest.raises(ValueError, match="language label"):
         corpus_pipeline.identify_language(spark, docs, folder)
     assert corpus_pipeline.identify_language(spark, docs.limit(0), folder).count() == 0
+
+
+def test_passages_are_cut_without_a_length_column(spark, folder):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, passage), (2, "New start. " + passage)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, folder).collect()}
+    assert found == {1: passage, 2: "New start. "}
