@@ -2,10 +2,11 @@
 
 Pages that a rule settles are seeds for their hosts. Trust flows from hosts with
 allowed pages to the hosts they link to, as in personalised PageRank; distrust
-flows backwards, from hosts with blocked pages to those that link to them. These
-scores are divided among links, so they rank hosts but fade where links are many.
-Verdicts rest on means over links instead: a host is blocked if its blame, from its
-own pages and the hosts it links to, exceeds its credit by a threshold.
+flows backwards, from hosts with blocked pages to those that link to them. What
+arrives is divided among links, so it fades where they are many. It is therefore
+set against what would arrive if every host were a seed: that share is the same for
+one link and for a thousand. A host whose distrust exceeds its trust by a threshold
+is blocked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Share of a score that comes over links, number of steps, and blame beyond credit that blocks a host.
+#: Share of a score that comes over links, number of steps, and distrust beyond trust that blocks a host.
 DAMPING, STEPS, THRESHOLD = 0.85, 8, 0.5
 LINKED_HOST = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -51,47 +52,45 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(seeds: DataFrame, links: DataFrame, steps: int = STEPS) -> DataFrame:
-    """``(host, trust, distrust, credit, blame)`` after some steps over the links.
+    """``(host, trust, distrust)``, from 0 to 1, after some steps over the links.
 
-    ``seeds`` has the same columns, with scores from 0 to 1. Every host passes its
-    scores on in equal parts and keeps one part, so a host without links keeps its own.
-    Credit and blame start from the same seeds. The share of a host that its seeds leave
-    open takes the mean credit of the hosts that link to it, and the mean blame of those
-    it links to, so neither depends on how many links there are.
+    ``seeds`` has the same columns; the part of a host that its seeds leave open is
+    filled over links. In each step a host passes on its own seed and what it received,
+    the latter for its open part only, in equal parts to the hosts it links to (trust)
+    or that link to it (distrust). The same flow with a seed of 1 at every host tells
+    how much could arrive; the share of it that did, damped, fills the open part.
     """
     sent = links.groupBy("source").agg(F.count("*").alias("sent"))
     got = links.groupBy("target").agg(F.count("*").alias("got"))
-    both = links.join(sent, "source").join(got, "target")
-    zero = F.lit(0.0)
-    hosts = seeds.select("host").union(links.select("source")).union(links.select("target")).distinct()
-    ways = (both.select(F.col("source").alias("host"), F.col("target").alias("to"), (1 / (F.col("sent") + 1)).alias("on"), zero.alias("back"),
-                        (1 / F.col("got")).alias("credited"), zero.alias("blamed"))
-            .union(both.select("target", "source", zero, 1 / (F.col("got") + 1), zero, 1 / F.col("sent")))
-            .union(hosts.join(sent, hosts["host"] == sent["source"], "left").join(got, hosts["host"] == got["target"], "left").select(
-                "host", "host", 1 / (F.coalesce("sent", F.lit(0)) + 1), 1 / (F.coalesce("got", F.lit(0)) + 1), zero, zero))).checkpoint()
+    both, zero = links.join(sent, "source").join(got, "target"), F.lit(0.0)
+    ways = (both.select(F.col("source").alias("host"), F.col("target").alias("to"), (1 / F.col("sent")).alias("on"), zero.alias("back"))
+            .union(both.select("target", "source", zero, 1 / F.col("got")))
+            .groupBy("host", "to").agg(F.sum("on").alias("on"), F.sum("back").alias("back")).checkpoint())
+    hosts = seeds.select("host").union(ways.select("host")).distinct()
     own = hosts.join(seeds, "host", "left").select(
         "host", F.coalesce("trust", zero).alias("own_trust"), F.coalesce("distrust", zero).alias("own_distrust")).checkpoint()
-    scores = own.select("host", F.col("own_trust").alias("trust"), F.col("own_distrust").alias("distrust"),
-                        F.col("own_trust").alias("credit"), F.col("own_distrust").alias("blame"))
     unsettled = F.greatest(zero, 1 - F.col("own_trust") - F.col("own_distrust"))
+    flows = {"trust": ("own_trust", "on"), "all_trust": (F.lit(1.0), "on"),
+             "distrust": ("own_distrust", "back"), "all_distrust": (F.lit(1.0), "back")}
+    received = own.select("*", *(zero.alias(name) for name in flows))
     for _ in range(steps):
-        moved = ways.join(scores, "host").groupBy(F.col("to").alias("host")).agg(
-            F.sum(F.col("trust") * F.col("on")).alias("trust"), F.sum(F.col("distrust") * F.col("back")).alias("distrust"),
-            F.sum(F.col("credit") * F.col("credited")).alias("credit"), F.sum(F.col("blame") * F.col("blamed")).alias("blame"))
-        mixed = lambda name: (F.col(f"own_{name}") * (1 - DAMPING) + F.col(name) * DAMPING).alias(name)
-        filled = lambda seed, name: (F.col(seed) + unsettled * DAMPING * F.col(name)).alias(name)
-        scores = own.join(moved, "host").select("host", mixed("trust"), mixed("distrust"), filled("own_trust", "credit"),
-                                                filled("own_distrust", "blame")).checkpoint()
-    return scores
+        held = received.select("host", *(((1 - DAMPING) * (F.col(seed) if isinstance(seed, str) else seed) + DAMPING * unsettled * F.col(name)).alias(name)
+                                         for name, (seed, _) in flows.items()))
+        moved = ways.join(held, "host").groupBy(F.col("to").alias("host")).agg(
+            *(F.sum(F.col(name) * F.col(way)).alias(name) for name, (_, way) in flows.items()))
+        received = own.join(moved, "host", "left").select(*own.columns, *(F.coalesce(name, zero).alias(name) for name in flows)).checkpoint()
+    share = lambda name: F.when(F.col(f"all_{name}") > 0, F.col(name) / F.col(f"all_{name}")).otherwise(zero)
+    return received.select("host", *((F.col(f"own_{name}") + DAMPING * unsettled * share(name)).alias(name) for name in ("trust", "distrust")))
 
 
 def judge_pages(pages: DataFrame, allow: Sequence[str], block: Sequence[str]) -> DataFrame:
-    """Allow or block every page by the longest fitting rule, else by its host's credit and blame.
+    """Allow or block every page by the longest fitting rule, else by its host's trust and distrust.
 
     ``pages`` has ``page_id, url, html``; other columns are not looked at. Returns
     ``page_id, host, path, rule`` (null if none fits)``, verdict, trust, distrust``.
     A null or malformed address has an empty host, which has no links; its score
-    comes from no seed, so it is allowed. Null ``html`` has no links.
+    comes from no seed, so it is allowed. Null ``html`` has no links. Every row is
+    judged, so rows that share a ``page_id`` each get a verdict.
     """
     host, path = split_address(F.col("url"))
     known = pages.select("page_id", "html", host.alias("host"), path.alias("path"))
@@ -100,5 +99,5 @@ def judge_pages(pages: DataFrame, allow: Sequence[str], block: Sequence[str]) ->
     seeds = ruled.groupBy("host").agg(share(allow).alias("trust"), share(block).alias("distrust"))
     scores = spread_trust(seeds, host_links(known))
     verdict = (F.when(F.col("rule").isin(*allow), "allow").when(F.col("rule").isin(*block), "block")
-               .when(F.col("blame") - F.col("credit") > THRESHOLD, "block").otherwise("allow"))
+               .when(F.col("distrust") - F.col("trust") > THRESHOLD, "block").otherwise("allow"))
     return ruled.drop("html").join(scores, "host").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")

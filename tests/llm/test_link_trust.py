@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from contrail.llm.link_trust import DAMPING, judge_pages, spread_trust
@@ -19,18 +20,30 @@ def test_addresses_and_rules(spark, url, host, path, rule):
     assert row.verdict == ("allow" if rule is None or rule in ALLOW else "block")
 
 
-def test_scores_match_dense_iteration(spark):
-    hosts, links = "abcde", [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("d", "c")]
+def dense_scores(hosts, links, seeds, steps):
+    """The same flow by matrices over all hosts."""
+    at = {h: i for i, h in enumerate(hosts)}
+    own = np.array([seeds.get(h, (0, 0)) for h in hosts], float)
+    unsettled, out = 1 - own.sum(1), []
+    for kind, edges in enumerate([links, [(b, a) for a, b in links]]):
+        moves = np.zeros((len(hosts),) * 2)
+        for a, b in edges:
+            moves[at[b], at[a]] = 1 / sum(x == a for x, _ in edges)
+        begun = np.stack([own[:, kind], np.ones(len(hosts))], 1)
+        received = np.zeros_like(begun)
+        for _ in range(steps):
+            received = moves @ ((1 - DAMPING) * begun + DAMPING * unsettled[:, None] * received)
+        share = np.divide(received[:, 0], received[:, 1], out=np.zeros(len(hosts)), where=received[:, 1] > 0)
+        out.append(own[:, kind] + DAMPING * unsettled * share)
+    return {h: (pytest.approx(out[0][i]), pytest.approx(out[1][i])) for h, i in at.items()}
+
+
+def test_scores_match_a_dense_calculation(spark):
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("d", "c"), ("d", "b"), ("c", "f"), ("f", "d")]
     seeds = {"a": (1.0, 0.0), "c": (0.0, 0.5), "e": (0.25, 0.75)}
-    trust, distrust = ({h: seeds.get(h, (0, 0))[k] for h in hosts} for k in (0, 1))
-    for _ in range(5):
-        flow = lambda score, edges: {h: (1 - DAMPING) * seeds.get(h, (0, 0))[score is distrust] + DAMPING * sum(
-            score[g] / (1 + sum(x == g for x, _ in edges)) for g, to in [*edges, *((x, x) for x in hosts)] if to == h) for h in hosts}
-        trust, distrust = flow(trust, links), flow(distrust, [(b, a) for a, b in links])
     got = spread_trust(spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"),
                        spark.createDataFrame(links, "source string, target string"), steps=5)
-    assert {r.host: (r.trust, r.distrust) for r in got.collect()} == {
-        h: (pytest.approx(trust[h]), pytest.approx(distrust[h])) for h in hosts}
+    assert {r.host: (r.trust, r.distrust) for r in got.collect()} == dense_scores("abcdef", links, seeds, 5)
 
 
 def test_hosts_that_link_to_blocked_ones_are_blocked(spark):
