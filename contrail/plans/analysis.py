@@ -23,6 +23,9 @@ ANALYSIS_COLUMNS = ANALYSIS_FLIGHT_COLUMNS + [f"dep_{c}" for c in REPORT_FIELDS]
 # A report this many minutes or less from departure counts as fresh.
 FRESH_MINUTES = 30
 
+# Equal pairs of a flight key that one task numbers at a time.
+RANK_PART_ROWS = 10_000
+
 
 def flight_star_join(clean_flights: DataFrame, ages: DataFrame, station_map: DataFrame) -> DataFrame:
     """Legs with aircraft age and verified departure and arrival stations.
@@ -98,7 +101,7 @@ def nearest_weather_ties(star: DataFrame, weather: DataFrame, analysis: DataFram
     return _analysis_projection(near.join(reports, ["_st", "_d", "_m"]), "_rep", "_gap")
 
 
-def same_day_pairs(star: DataFrame, weather: DataFrame, detail: bool = False) -> DataFrame:
+def same_day_pairs(star: DataFrame, weather: DataFrame) -> DataFrame:
     """Every flight paired with every same-date report from its departure station.
 
     This lists all pairs on purpose, for audits of the matching; the matching
@@ -108,22 +111,30 @@ def same_day_pairs(star: DataFrame, weather: DataFrame, detail: bool = False) ->
                        *REPORT_FIELDS)
     pairs = star.join(w, ["dep_station", "crs_dep_date"], "inner")
     gap = F.abs(minute_index(F.col("report_datetime")) - minute_index(F.col("crs_dep_datetime")))
-    pairs = pairs.withColumn("dep_w_diff", gap.cast("int"))
-    if detail:
-        return pairs
-    return pairs.select(*FLIGHT_KEY, "report_datetime", "dep_w_diff")
+    return pairs.select(*FLIGHT_KEY, "report_datetime", gap.cast("int").alias("dep_w_diff"))
 
 
 def rank_candidates(star: DataFrame, weather: DataFrame) -> DataFrame:
-    """Number each flight key's pairs by gap, earlier report, report values, then
-    the flight's remaining columns."""
-    pairs = same_day_pairs(star, weather, detail=True)
-    rest = [c for c in STAR_COLUMNS if c not in FLIGHT_KEY]
-    order = ["dep_w_diff", "report_datetime", "wind_speed", "wind_gust_speed", "visibility",
-             "fog", "thunderstorm", "rain", *rest]
-    w = Window.partitionBy(*FLIGHT_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return pairs.select(*FLIGHT_KEY, "report_datetime", "dep_w_diff",
-                        F.row_number().over(w).cast("int").alias("row_num"))
+    """Number each flight key's pairs by gap, then earlier report.
+
+    Pairs that agree in both look alike in the result, so they are counted first and
+    numbered from a running total. A day has few distinct report times, so no window
+    grows with the copies of a flight or report; their rows are written in parts.
+    """
+    flights = star.groupBy(*FLIGHT_KEY, "dep_station", "crs_dep_date").agg(F.count("*").alias("_flights"))
+    reports = (weather.groupBy(F.col("station_name").alias("dep_station"), F.col("report_date").alias("crs_dep_date"), "report_datetime")
+               .agg(F.count("*").alias("_reports")))
+    gap = F.abs(minute_index(F.col("report_datetime")) - minute_index(F.col("crs_dep_datetime"))).cast("int")
+    alike = flights.join(reports, ["dep_station", "crs_dep_date"]).select(
+        *FLIGHT_KEY, "report_datetime", gap.alias("dep_w_diff"), (F.col("_flights") * F.col("_reports")).alias("_n"))
+    so_far = (Window.partitionBy(*FLIGHT_KEY).orderBy(F.col("dep_w_diff").asc_nulls_first(), F.col("report_datetime").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = (alike.withColumn("_before", F.sum("_n").over(so_far) - F.col("_n"))
+             .withColumn("_part", F.explode(F.expr(f"sequence(0, (_n - 1) div {RANK_PART_ROWS})")))
+             .repartition(*FLIGHT_KEY, "_part"))
+    numbers = F.expr(f"sequence(_part * {RANK_PART_ROWS} + 1, least(_n, (_part + 1) * {RANK_PART_ROWS}))")
+    return (parts.withColumn("_i", F.explode(numbers))
+            .select(*FLIGHT_KEY, "report_datetime", "dep_w_diff", (F.col("_before") + F.col("_i")).cast("int").alias("row_num")))
 
 
 def min_weather_gap(analysis: DataFrame) -> DataFrame:
