@@ -10,11 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_root
+
 #: Bytes of text that one step inside a task holds at a time (a longer text is held alone).
 SLICE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a corpus folder. Operators store steps, so a checkpoint folder is settled first."""
+    checkpoint_root(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -37,3 +37,13 @@ def test_passages_are_cut_without_a_length_column(spark, folder):
     docs = spark.createDataFrame([(1, passage), (2, "New start. " + passage)], "doc_id long, text string")
     found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, folder).collect()}
     assert found == {1: passage, 2: "New start. "}
+
+
+def test_a_document_delivered_twice_stays_once(spark, folder):
+    texts = {1: "the quick brown fox jumps over the lazy dog", 2: "an entirely different sentence about ships at sea", 3: None}
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items() for _ in range(i)] + [(2, "a second text under the same id", "en")],
+                                 "doc_id long, text string, lang string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in found.collect()) == [
+        (1, texts[1]), (2, "a second text under the same id"), (2, texts[2]), (3, "")]
