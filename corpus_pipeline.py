@@ -35,9 +35,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    A document delivered several times, with one id and one text, stays once. Different
+    texts under one id stay, unless the id goes as a near duplicate.
+    """
     copies = simhash_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")  # only these are compared by text
+    once = docs.join(repeated, "doc_id", "left_anti").unionByName(
+        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
