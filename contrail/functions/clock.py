@@ -41,6 +41,12 @@ def actual_departure_date(fl_date: Column, crs_dep: Column, dep: Column) -> Colu
     return F.when(same_day, fl_date).otherwise(F.date_add(fl_date, 1))
 
 
+def nearest_at_clock(ts: Column, hhmm: Column) -> Column:
+    """The time with clock ``hhmm`` nearest ``ts``, the later of two equally near ones."""
+    ahead = hhmm_minutes(hhmm) - F.hour(ts) * 60 - F.minute(ts)
+    return F.timestamp_add("MINUTE", F.pmod(ahead + 719, F.lit(1440)) - 719, ts)
+
+
 def hhmmss(ts: Column) -> Column:
     """Clock text ``HH:mm:ss`` of a timestamp."""
     return F.date_format(ts, "HH:mm:ss")

@@ -23,6 +23,7 @@ from contrail.plans import quality as Q
 from contrail.plans import propagation
 from contrail.plans import registry as R
 from contrail.plans import stations as S
+from contrail.plans import surroundings
 from contrail.operators.joins import missing_references
 from contrail.plans import incremental as I
 from contrail.session import kept_work_dir, new_work_dir
@@ -450,6 +451,39 @@ def forecast_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scored
 
 
+def backtest_retraining(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Past weeks forecast with weekly retraining and without, to compare both (forecasts stored)."""
+    wh = _wh(spark, raw_dir)
+    forecasts, trained = forecast.backtest(build_forecast_table(spark, raw_dir))
+    return forecast.backtest_report(wh.stored("backtest_forecasts", lambda: forecasts), trained)
+
+
+# ---------------------------------------------------------------- around a departure
+
+def build_airport_load_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Traffic scheduled around each departure at its airport (stored)."""
+    wh = _wh(spark, raw_dir)
+    return wh.stored("airport_load", lambda: surroundings.airport_load(wh.raw.flight_legs))
+
+
+def build_late_connection_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per departure, the carrier's inbound flights that feed it and those too late for it (stored)."""
+    wh = _wh(spark, raw_dir)
+    return wh.stored("late_connections", lambda: surroundings.late_connections(wh.leg_sequence()))
+
+
+def build_arrival_weather_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each analysed flight with the arrival-station report nearest its scheduled arrival (stored)."""
+    wh = _wh(spark, raw_dir)
+    return wh.stored("arrival_weather", lambda: surroundings.arrival_weather(wh.analysis(), wh.clean_weather()))
+
+
+def storm_delay_aftermath(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of delayed departures by hours since the last thunderstorm report at the airport."""
+    wh = _wh(spark, raw_dir)
+    return surroundings.storm_aftermath(wh.analysis(), wh.clean_weather())
+
+
 # ---------------------------------------------------------------- streams, increments
 
 def _stream_dir(spark: SparkSession, raw_dir: str, name: str) -> str:

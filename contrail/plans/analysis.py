@@ -60,8 +60,9 @@ def _analysis_projection(df: DataFrame, report: str, gap: str) -> DataFrame:
     return df.select(*cols)
 
 
-def nearest_report_rows(star: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each star row with its nearest same-date departure-station report.
+def nearest_reports(probes: DataFrame, weather: DataFrame) -> DataFrame:
+    """The nearest report (``_near``) and its gap in minutes (``_gap``) for each station,
+    date and minute (``_st, _d, _m``) among ``probes`` that has a report that day.
 
     Reports are first reduced to one per station, date and minute (the earliest,
     then the smallest values), because within a minute that one beats the rest.
@@ -70,12 +71,16 @@ def nearest_report_rows(star: DataFrame, weather: DataFrame) -> DataFrame:
     reduced = (ev.groupBy("_st", "_d", "_m")
                .agg(F.min(F.struct(*REPORT_FIELDS)).alias("_r"))
                .select("_st", "_d", "_m", "_r.*"))
-    probes = _flight_probes(star)
     # Flights of one station and minute share their nearest report: match each minute once.
     minutes = probes.select("_st", "_d", "_m").distinct()
     near = nearest_events(minutes, reduced, by=["_st", "_d"], t="_m", payload=REPORT_FIELDS)
-    near = pick_nearest(near, "_m").filter(F.col("_gap").isNotNull()).select("_st", "_d", "_m", "_near", "_gap")
-    return _analysis_projection(probes.join(near, ["_st", "_d", "_m"]), "_near", "_gap")
+    return pick_nearest(near, "_m").filter(F.col("_gap").isNotNull()).select("_st", "_d", "_m", "_near", "_gap")
+
+
+def nearest_report_rows(star: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each star row with its nearest same-date departure-station report."""
+    probes = _flight_probes(star)
+    return _analysis_projection(probes.join(nearest_reports(probes, weather), ["_st", "_d", "_m"]), "_near", "_gap")
 
 
 def build_analysis_table(star: DataFrame, weather: DataFrame) -> DataFrame:

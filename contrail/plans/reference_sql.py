@@ -324,7 +324,68 @@ FROM g GROUP BY 1, 2"""
 
 INCREMENTAL_FLIGHT_REFRESH_SQL = "SELECT * FROM clean_flights WHERE crs_dep_date >= DATE '2019-11-01'"
 
+BUILD_ARRIVAL_WEATHER_TABLE_SQL = f"""
+SELECT a.{FLIGHT_KEY.replace(", ", ", a.")}, a.dep_del15, a.dep_w_diff,
+    w.report_datetime AS arr_report_datetime, w.wind_speed AS arr_wind_speed, w.wind_gust_speed AS arr_wind_gust_speed,
+    w.visibility AS arr_visibility, w.fog AS arr_fog, w.thunderstorm AS arr_thunderstorm, w.rain AS arr_rain,
+    CAST(abs(date_diff('minute', w.report_datetime, a.crs_arr_datetime)) AS INTEGER) AS arr_w_diff
+FROM analysis a LEFT JOIN clean_weather w ON w.station_name = a.arr_station AND w.report_date = a.crs_arr_date
+QUALIFY ROW_NUMBER() OVER (PARTITION BY a.{FLIGHT_KEY.replace(", ", ", a.")} ORDER BY arr_w_diff, w.report_datetime,
+    w.wind_speed NULLS FIRST, w.wind_gust_speed NULLS FIRST, w.visibility NULLS FIRST, w.fog, w.thunderstorm, w.rain) = 1"""
+
+STORM_DELAY_AFTERMATH_SQL = """
+, since AS (
+    SELECT dep_del15, (SELECT max(report_datetime) FROM clean_weather w WHERE w.thunderstorm = 1
+        AND w.station_name = a.dep_station AND w.report_datetime <= a.crs_dep_datetime) AS storm, crs_dep_datetime
+    FROM analysis a
+)
+SELECT CAST(CASE WHEN storm IS NULL THEN 24 ELSE least(24, floor(epoch(crs_dep_datetime - storm) / 3600)) END AS INTEGER) AS hours_since,
+    count(*) AS flights, count(*) FILTER (dep_del15 = 1) AS delayed, count(*) FILTER (dep_del15 = 1) / count(*) AS delay_share
+FROM since GROUP BY 1"""
+
+BUILD_AIRPORT_LOAD_TABLE_SQL = """
+WITH days AS (
+    SELECT *, CASE WHEN CRS_DEP_TIME < CRS_ARR_TIME OR CRS_DEP_TIME - CRS_ARR_TIME BETWEEN 0 AND 799 THEN FL_DATE ELSE FL_DATE + 1 END AS arr_day
+    FROM flight_legs
+), flights AS (
+    SELECT *, ROW_NUMBER() OVER () AS id FROM (SELECT DISTINCT MKT_CARRIER AS mkt_carrier, MKT_CARRIER_FL_NUM AS mkt_carrier_fl_num, ORIGIN AS origin, DEST AS dest,
+        CAST(FL_DATE AS TIMESTAMP) + to_minutes(CAST((CRS_DEP_TIME // 100) * 60 + CRS_DEP_TIME % 100 AS BIGINT)) AS crs_dep_datetime,
+        CAST(arr_day AS TIMESTAMP) + to_minutes(CAST((CRS_ARR_TIME // 100) * 60 + CRS_ARR_TIME % 100 AS BIGINT)) AS crs_arr_datetime
+    FROM days)
+), departures AS (
+    SELECT f.id, count(*) AS n FROM flights f JOIN flights o ON o.origin = f.origin AND o.id <> f.id
+        AND o.crs_dep_datetime BETWEEN f.crs_dep_datetime - INTERVAL 30 MINUTE AND f.crs_dep_datetime + INTERVAL 30 MINUTE GROUP BY 1
+), arrivals AS (
+    SELECT f.id, count(*) AS n FROM flights f JOIN flights o ON o.dest = f.origin AND o.id <> f.id
+        AND o.crs_arr_datetime BETWEEN f.crs_dep_datetime - INTERVAL 30 MINUTE AND f.crs_dep_datetime + INTERVAL 30 MINUTE GROUP BY 1
+)
+SELECT f.* EXCLUDE (id), COALESCE(d.n, 0) AS departures_near, COALESCE(a.n, 0) AS arrivals_near
+FROM flights f LEFT JOIN departures d ON d.id = f.id LEFT JOIN arrivals a ON a.id = f.id"""
+
+BUILD_LATE_CONNECTION_TABLE_SQL = """
+, landed AS (
+    SELECT *, CASE WHEN ahead <= -720 THEN ahead + 1440 WHEN ahead > 720 THEN ahead - 1440 ELSE ahead END AS late_by
+    FROM (SELECT *, (ARR_TIME // 100) * 60 + ARR_TIME % 100 - hour(crs_arr_datetime) * 60 - minute(crs_arr_datetime) AS ahead FROM leg_sequence)
+), landed_utc AS (
+    SELECT *, crs_arr_datetime + to_minutes(CAST(late_by AS BIGINT)) AS arr_local, timezone('UTC', timezone(dest_tz, arr_local)) AS u_arr,
+        CASE WHEN timezone(dest_tz, timezone('UTC', u_arr - INTERVAL 1 HOUR)) = arr_local THEN u_arr - INTERVAL 1 HOUR ELSE u_arr END AS utc_arr
+    FROM landed
+), flights AS (
+    SELECT MKT_CARRIER AS mkt_carrier, MKT_CARRIER_FL_NUM AS mkt_carrier_fl_num,
+        CASE WHEN starts_with(TAIL_NUM, 'N') THEN TAIL_NUM ELSE 'N' || TAIL_NUM END AS tail, crs_dep_datetime, crs_arr_datetime,
+        ORIGIN AS origin, DEST AS dest, del15, utc_crs_dep_datetime AS dep, utc_crs_arr_datetime AS arr, utc_arr
+    FROM landed_utc
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY MKT_CARRIER, MKT_CARRIER_FL_NUM, tail, crs_dep_datetime, crs_arr_datetime, ORIGIN, DEST
+        ORDER BY utc_dep_datetime DESC, utc_arr DESC, del15 DESC) = 1
+)
+SELECT f.mkt_carrier, f.mkt_carrier_fl_num, f.tail AS tail_num, f.crs_dep_datetime, f.crs_arr_datetime, f.origin, f.dest, f.del15 AS dep_del15,
+    count(o.tail) AS feeders, count(o.tail) FILTER (o.utc_arr > f.dep - INTERVAL 30 MINUTE) AS late_feeders
+FROM flights f LEFT JOIN flights o ON o.mkt_carrier = f.mkt_carrier AND o.tail <> f.tail AND o.dest = f.origin
+    AND o.arr BETWEEN f.dep - INTERVAL 180 MINUTE AND f.dep - INTERVAL 30 MINUTE
+GROUP BY ALL"""
+
 _PLAIN = {
+    "build_arrival_weather_table": BUILD_ARRIVAL_WEATHER_TABLE_SQL,
     "clean_weather": CLEAN_WEATHER_SQL,
     "clean_flights": CLEAN_FLIGHTS_SQL,
     "match_airport_stations": MATCH_AIRPORT_STATIONS_SQL,
@@ -377,11 +438,14 @@ _CONTINUED = {
     "live_origin_delay_board": LIVE_ORIGIN_DELAY_BOARD_SQL,
     "station_report_gaps": STATION_REPORT_GAPS_SQL,
     "baseline_classification_report": BASELINE_CLASSIFICATION_REPORT_SQL,
+    "storm_delay_aftermath": STORM_DELAY_AFTERMATH_SQL,
+    "build_late_connection_table": BUILD_LATE_CONNECTION_TABLE_SQL,
 }
 
 # Raw-table-only queries that need no shared blocks.
 _STANDALONE = {
     "weather_value_rejects": WEATHER_VALUE_REJECTS_SQL,
+    "build_airport_load_table": BUILD_AIRPORT_LOAD_TABLE_SQL,
 }
 
 
