@@ -98,7 +98,14 @@ NAMES = [(licence, re.compile(rf"(?:{name})(?: licen[cs]e)?")) for licence, name
 #: Sentences that hold the name of a licence, and lines that list identifiers.
 NOTICE = re.compile(r"(?:(?:(?:this|the|our|all) (?:\w+ ){1,5}?(?:is|are) )?(?:free software )?(?:dual )?(?:licen[cs]ed|released|distributed|published|provided|"
                     r"available|made available|covered)(?: to you)? (?:under|by)(?: the terms(?: and conditions)? of)?|licen[cs]e)(?: the| an?)? (?P<name>.+?)(?: see .*)?")
+USED = re.compile(r"(?:this|the|our) (?:\w+ ){1,5}?uses (?:the |an? )?(?P<name>.+ licen[cs]es?)"
+                  r"|(?:(?:this|the|our|all) (?:\w+ ){1,5}?(?:is|are) )?(?:dual )?(?P<other>.+?) (?:dual )?licen[cs]ed")
 LISTED = "spdx license identifier "
+#: Words between and around the names in a list of licences.
+LINKS = {"or", "and", "either", "of", "both", "the", "a", "an", "at", "your", "option", "licenses", "licences"}
+#: Headings above the bare name of a licence, and what may follow the name there.
+HEADINGS = {"license", "licence", "licenses", "licences", "licensing"}
+OWNER = re.compile(r"©|\(c\)|copyright", re.IGNORECASE)
 FREE_SOFTWARE = re.compile(r"(?:this )?(?:\w+ ){1,5}?is free software you (?:can|may) redistribute it and or modify it under the terms of the "
                            r"(?P<name>gnu (?:lesser |library |affero )?general public license)(?P<first> version \d(?: \d)?)? as published by the free software "
                            r"foundation(?: either)?(?P<then> version \d(?: \d)?)?(?: of the license)?(?P<later> or at your option any later version)?")
@@ -108,7 +115,7 @@ TITLE = re.compile(r"(?P<name>(?:gnu (?:lesser |library |affero )?general public
 WAIVER = re.compile(r"to the extent possible under law .+ waived all copyright and related or neighbou?ring rights to .+")
 BSD_NAMES = re.compile(r"neither the names? of .+ may be used to endorse or promote products derived from this software without specific prior written permission")
 #: Words that all sentences read by patterns hold.
-HINTS = re.compile(r"\b(?:under|by|licen[cs]e|cc0|waived|endorse)\b")
+HINTS = re.compile(r"\b(?:under|by|licen[cs]e[ds]?|cc0|waived|endorse)\b")
 #: Characters over which a sentence is joined: the longest known one, with room for names.
 LONGEST = max(map(len, KNOWN)) + 100
 OPENINGS = {s.split()[0] for s in KNOWN}
@@ -129,48 +136,73 @@ def named_licence(name: str) -> str | None:
     return None
 
 
-def read_sentence(sentence: str) -> str | None:
-    """What a normal sentence is: the identifier of a known one, or the licence that it names."""
+def listed_licences(words: list[str]) -> tuple[list[str], list[str]]:
+    """Licences named one after another in normal words, and the words that are no part of a name."""
+    found, others, i = [], [], 0
+    while i < len(words):
+        past, name = next(((k, x) for k in range(min(len(words), i + 20), i, -1) if (x := named_licence(" ".join(words[i:k])))), (i + 1, None))
+        (found if name else others).append(name or words[i])
+        i = past
+    return found, others
+
+
+def named_licences(names: str) -> list[str]:
+    """Licences of a name, or of a list such as "the apache license version 2 0 or mit". Other
+    words, a "not" for one, make it no list."""
+    if name := named_licence(names):
+        return [name]
+    found, others = listed_licences(names.split())
+    return found if LINKS.issuperset(others) else []
+
+
+def read_sentence(sentence: str) -> list[str]:
+    """What a normal sentence is: the identifier of a known one, or the licences that it names."""
     if sentence in KNOWN:
-        return KNOWN[sentence]
+        return [KNOWN[sentence]]
     if not HINTS.search(sentence):
-        return None
+        return []
     if found := FREE_SOFTWARE.fullmatch(sentence):
         version = found["first"] or found["then"]
-        return named_licence(found["name"] + version + (found["later"] or "")) if version else None
+        return named_licences(found["name"] + version + (found["later"] or "")) if version else []
     if found := TITLE.fullmatch(sentence):
-        return named_licence(found["name"] or found["other"])
+        return named_licences(found["name"] or found["other"])
     if WAIVER.fullmatch(sentence):
-        return "CC0-1.0"
+        return ["CC0-1.0"]
     if BSD_NAMES.fullmatch(sentence):
-        return "bsd-names"
-    found = NOTICE.fullmatch(sentence)
-    return named_licence(found["name"]) if found else None
+        return ["bsd-names"]
+    if found := NOTICE.fullmatch(sentence):
+        return named_licences(found["name"])
+    found = USED.fullmatch(sentence)
+    return named_licences(found["name"] or found["other"]) if found else []
 
 
-def listed_licences(expression: str) -> list[str]:
-    """Licences of an SPDX expression in normal form, without exceptions."""
-    words, found, i = expression.split(), [], 0
-    while i < len(words):
-        past, name = next(((k, x) for k in range(min(len(words), i + 8), i, -1) if (x := named_licence(" ".join(words[i:k])))), (i + 1, None))
-        found += [name] if name else []
-        i = past
-    return found
+def hinted(lines: list[str]) -> list[bool]:
+    """For each line, whether a sentence that starts there can reach a word of the patterns."""
+    reach, left = [], -1
+    for line in reversed(lines):
+        left = LONGEST if HINTS.search(line) else left - len(line) - 1
+        reach.append(left >= 0)
+    return reach[::-1]
 
 
 def sentence_names(text: str) -> list[str]:
     """Identifiers of the known sentences of a text, and licences named by others, in
     order. A sentence may start or end at a line end without a mark, and may be wrapped
-    over any number of lines."""
-    found = []
+    over any number of lines. A bare name counts under a heading such as "License"."""
+    found, headed = [], False
     for stretch in SENTENCE_END.split(text):
         lines = [x for line in stretch.split("\n") if (x := normal(line.replace("+", " or later") if "SPDX" in line else line))]
-        i = 0
+        if not lines:
+            continue
+        if headed:
+            found += named_licences(normal(OWNER.split(stretch, maxsplit=1)[0]))
+        headed = lines[-1] in HEADINGS
+        i, reach = 0, hinted(lines)
         while i < len(lines):
             step = 1
             if lines[i].startswith(LISTED):
-                found += listed_licences(lines[i][len(LISTED):])
-            elif lines[i].split(" ", 1)[0] in OPENINGS or HINTS.search(" ".join(lines[i:i + 3])[:LONGEST]):
+                found += listed_licences(lines[i][len(LISTED):].split())[0]
+            elif lines[i].split(" ", 1)[0] in OPENINGS or reach[i]:
                 joined = []
                 for line in lines[i:]:
                     joined.append(f"{joined[-1]} {line}" if joined else line)
@@ -178,9 +210,8 @@ def sentence_names(text: str) -> list[str]:
                         joined.pop()
                         break
                 for past in range(len(joined), 0, -1):
-                    name = read_sentence(joined[past - 1])
-                    if name:
-                        found.append(name)
+                    if names := read_sentence(joined[past - 1]):
+                        found += names
                         step = past
                         break
             i += step

@@ -49,6 +49,14 @@ GNU = "{} is free software{} you can redistribute it and/or modify it under the
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
     ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nEveryone", ["GPL-2.0-only"]),
     (FIRST["isc-grant"] + ".", ["ISC"]), ("\n".join((FIRST["mit-grant"] + "\n\n" + FIRST["mit-condition"]).replace("\n\n", " \n\n ").split(" ")), ["MIT"]),
+    ("Licensed under the Apache License, Version 2.0 or the MIT license", ["Apache-2.0", "MIT"]),
+    ("This crate is dual-licensed under MIT or Apache-2.0.", ["MIT", "Apache-2.0"]),
+    ("Licensed under either of the MIT license or the GPL version 2 or later, at your option.", ["MIT", "GPL-2.0-or-later"]),
+    ("## License\n\nMIT", ["MIT"]), ("License\n=======\n\n\nApache-2.0 © Ann Example\n\nMIT", ["Apache-2.0"]), ("## Licence\n\nSee below.\n\nMIT", []),
+    ("This project uses the MIT license", ["MIT"]), ("The project is MIT licensed", ["MIT"]), ("Apache 2.0 licensed.", ["Apache-2.0"]),
+    ("The project is not MIT licensed. It is not licensed under MIT or Apache-2.0. This project uses no MIT license.", []),
+    (textwrap.fill(GNU.format("This program", ";", "") + " as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                   "option) any later version.", 15), ["GPL-2.0-or-later"]),
     ("The talks were released under the new law.", []), ("Licensed under the GPL.", []), ("This book is available by mail.", [])])
 def test_common_licences_and_wordings(text, licences):
     assert licences_of(sentence_names(text)) == licences
