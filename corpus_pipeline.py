@@ -19,6 +19,7 @@ from contrail.llm.queries import PIECE_MODEL
 from contrail.llm.repeated_passages import remove_repeats
 from contrail.llm.simhash_groups import simhash_groups
 from contrail.llm.texts import read_table
+from contrail.operators.joins import broadcast_if_small
 from contrail.session import new_work_dir
 
 
@@ -41,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     texts under one id stay, unless the id goes as a near duplicate.
     """
     copies = simhash_groups(docs).where("doc_id != component_id").select("doc_id")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")  # only these are compared by text
+    # Only these are compared by text. As they are few, the texts are not shuffled to find them.
+    repeated = broadcast_if_small(docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint())
     once = docs.join(repeated, "doc_id", "left_anti").unionByName(
         docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
     return once.join(copies, "doc_id", "left_anti").select(docs.columns)
