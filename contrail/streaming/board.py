@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import apply_runtime_conf
-from contrail.sources.raw import FLIGHT_LEGS_SCHEMA
+from contrail.sources.raw import FLIGHT_LEGS_SCHEMA, read_stream
 
 FLIGHT_ID = ["FL_DATE", "MKT_CARRIER", "MKT_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME"]
 BOARD_COLUMNS = ["origin", "fl_date", "flights", "delayed", "cancelled"]
@@ -56,10 +56,9 @@ def _update(state_path: str, board_path: str):
 
 
 def run_board_stream(spark: SparkSession, source: str, state_path: str, board_path: str,
-                     checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                     checkpoint: str, files_per_batch: int | None = None, available_now: bool = True):
     apply_runtime_conf(spark)
-    stream = (spark.readStream.schema(FLIGHT_LEGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+    stream = read_stream(spark, FLIGHT_LEGS_SCHEMA, source, files_per_batch)
     q = stream.writeStream.foreachBatch(_update(state_path, board_path)).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")
     query = q.start()

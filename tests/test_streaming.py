@@ -39,10 +39,10 @@ def test_weather_stream_restart(spark, raw_dir, scratch):
     first = reports.filter(F.col("STATION") < "5")
     land_in_parts(first, landing, 2, "DATE")
     out, q, ck = f"{scratch}/out", f"{scratch}/q", f"{scratch}/ck"
-    run_weather_stream(spark, landing, out, q, ck)
+    run_weather_stream(spark, landing, out, q, ck, files_per_batch=1)
     land_in_parts(reports.filter(~(F.col("STATION") < "5") | F.col("STATION").isNull()), landing, 2, "DATE")
-    run_weather_stream(spark, landing, out, q, ck)   # restart from the checkpoint
-    run_weather_stream(spark, landing, out, q, ck)   # nothing new: no change
+    run_weather_stream(spark, landing, out, q, ck, files_per_batch=1)   # restart from the checkpoint
+    run_weather_stream(spark, landing, out, q, ck, files_per_batch=1)   # nothing new: no change
     got = rows_of(tuple(r) for r in cleaned_reports(spark, out).collect())
     exp = rows_of(tuple(r) for r in jobs.clean_weather(spark, raw_dir).select(*WEATHER_COLUMNS).collect())
     assert got == exp
@@ -54,8 +54,8 @@ def test_delay_board_counts_flights_once(spark, raw_dir, scratch):
     land_in_parts(legs, landing, 3, "FL_DATE")
     land_in_parts(legs.limit(200), landing, 1, "FL_DATE")  # re-sent copies
     state, board, ck = f"{scratch}/state", f"{scratch}/board", f"{scratch}/ck"
-    run_board_stream(spark, landing, state, board, ck)
-    run_board_stream(spark, landing, state, board, ck)
+    run_board_stream(spark, landing, state, board, ck, files_per_batch=1)
+    run_board_stream(spark, landing, state, board, ck, files_per_batch=1)
     got = {(r.origin, r.fl_date): (r.flights, r.delayed, r.cancelled) for r in read_board(spark, board).collect()}
     flights = legs.groupBy("FL_DATE", "MKT_CARRIER", "MKT_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME").agg(
         F.max((F.col("DEP_DEL15") == 1).cast("int")).alias("d"), F.max(F.col("DEP_TIME").isNotNull().cast("int")).alias("a"))
@@ -65,6 +65,14 @@ def test_delay_board_counts_flights_once(spark, raw_dir, scratch):
     assert got == exp
 
 
+def test_a_backlog_of_files_is_one_batch(spark, raw_dir, scratch):
+    legs = read_raw(spark, raw_dir, "flight_legs")
+    land_in_parts(legs, f"{scratch}/legs", 4, "FL_DATE")
+    run_board_stream(spark, f"{scratch}/legs", f"{scratch}/state", f"{scratch}/board", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/state").select("_batch").distinct().count() == 1
+    assert read_board(spark, f"{scratch}/board").count() == legs.select("ORIGIN", "FL_DATE").distinct().count()
+
+
 def test_departure_stream_matches_batch(spark, raw_dir, scratch):
     wh = FlightWarehouse.for_folder(spark, raw_dir)
     legs_landing, reports_landing = f"{scratch}/legs", f"{scratch}/reports"
@@ -72,7 +80,7 @@ def test_departure_stream_matches_batch(spark, raw_dir, scratch):
     land_in_parts(wh.raw.weather_reports, reports_landing, 2, "DATE")
     matcher = DepartureMatcher(spark, f"{scratch}/work", wh.raw.airport_zones, wh.all_airport_station_map(),
                                wh.aircraft_ages())
-    matcher.run(legs_landing, reports_landing)
+    matcher.run(legs_landing, reports_landing, files_per_batch=1)
     got = rows_of(tuple(r) for r in matcher.result().collect())
     exp = rows_of(tuple(r) for r in jobs.build_analysis_table(spark, raw_dir).collect())
     assert got == exp
@@ -88,7 +96,7 @@ def test_departure_stream_with_late_legs_and_restarts(spark, raw_dir, scratch):
             part = rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == turn)
             part.coalesce(1).write.mode("append").parquet(folder)
         matcher = DepartureMatcher(spark, f"{scratch}/work", wh.raw.airport_zones, wh.all_airport_station_map(), wh.aircraft_ages())
-        matcher.run(*landing.values())
+        matcher.run(*landing.values(), files_per_batch=1)
     got = rows_of(tuple(r) for r in matcher.result().collect())
     assert got == rows_of(tuple(r) for r in jobs.build_analysis_table(spark, raw_dir).collect())
 
