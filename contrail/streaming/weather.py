@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from contrail.plans.cleaning import WEATHER_COLUMNS, clean_weather_rows, quarantined_weather_rows
 from contrail.session import apply_runtime_conf
-from contrail.sources.raw import WEATHER_REPORTS_SCHEMA
+from contrail.sources.raw import WEATHER_REPORTS_SCHEMA, read_stream
 
 
-def read_report_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_report_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw weather reports appended as Parquet files under ``source``."""
-    return (spark.readStream.schema(WEATHER_REPORTS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    return read_stream(spark, WEATHER_REPORTS_SCHEMA, source, files_per_batch)
 
 
 def _write_batch(out_path: str, quarantine_path: str):
@@ -32,7 +31,7 @@ def _write_batch(out_path: str, quarantine_path: str):
 
 
 def run_weather_stream(spark: SparkSession, source: str, out_path: str, quarantine_path: str,
-                       checkpoint: str, available_now: bool = True, files_per_batch: int = 1):
+                       checkpoint: str, available_now: bool = True, files_per_batch: int | None = None):
     """Start (and with ``available_now`` finish) the cleaning stream."""
     apply_runtime_conf(spark)
     q = (read_report_stream(spark, source, files_per_batch).writeStream
