@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import clock
@@ -62,16 +62,37 @@ def late_connections(sequence: DataFrame, minutes: tuple[int, int] = CONNECTION_
             clock.minute_index(F.col("utc_crs_dep_datetime")).alias("_dep"), clock.minute_index(F.col("utc_crs_arr_datetime")).alias("_arr")).alias("_leg"))
         .groupBy(*CONNECTION_KEY).agg(F.max("_leg").alias("_leg")).select(*CONNECTION_KEY, "_leg.*"))
 
-    def feeding(late: int) -> DataFrame:
-        # An arrival is late for the departures that it would feed, from its first minute up to ``least`` minutes after it landed.
-        last = F.least(F.col("_arr") + most, F.col("_arrived") + least - 1) if late else F.col("_arr") + most
-        return flights.select("mkt_carrier", "tail_num", F.col("dest").alias("origin"), (F.col("_arr") + least).alias("first"), last.alias("last"),
-                              F.lit(1 - late).alias("feeders"), F.lit(late).alias("late_feeders"))
-
-    spans, counts = feeding(0).unionByName(feeding(1)), ["feeders", "late_feeders"]
-    own = covering_totals(flights, spans, ["mkt_carrier", "origin", "tail_num"], "_dep", counts).withColumnsRenamed({c: f"_own_{c}" for c in counts})
-    every = covering_totals(own, spans.drop("tail_num"), ["mkt_carrier", "origin"], "_dep", counts)
-    return every.select(*CONNECTION_KEY, "dep_del15", *((F.col(c) - F.col(f"_own_{c}")).alias(c) for c in counts))
+    # Passengers of an arrival feed the departures of some minutes. It is late for those up to ``least`` minutes after it landed.
+    day = F.lit(24 * 60)
+    spans = flights.withColumns({"_first": F.col("_arr") + least, "_last": F.col("_arr") + most}).withColumn(
+        "_late", F.least("_last", F.col("_arrived") + least - 1))
+    days = spans.select("*", F.posexplode_outer(F.expr("if(_first <= _last, sequence(floor(_first / 1440), floor(_last / 1440)), null)")).alias("_i", "_day"))
+    begin = F.greatest(F.col("_first"), F.col("_day") * day)
+    late = (F.col("_late") >= begin).cast("long")
+
+    def event(airport: str, at: Column, feeders: Column, late_feeders: Column, flight: Column) -> Column:
+        return F.struct(F.col(airport).alias("origin"), F.floor(at / day).alias("_day"), at.alias("_at"), feeders.cast("long").alias("feeders"),
+                        late_feeders.cast("long").alias("late_feeders"), flight.alias("_flight"))
+
+    # Counts rise and fall in the order of time. They start anew each day, so no sum runs over more than one day of an airport.
+    none, flight = F.lit(0), F.struct("mkt_carrier_fl_num", "crs_dep_datetime", "crs_arr_datetime", "dest", "dep_del15")
+    no_flight = F.when(F.lit(False), flight)
+
+    def fall(after: str, feeders: Column, late_feeders: Column, when: Column) -> Column:
+        return F.when(when & (F.floor((F.col(after) + 1) / day) == F.col("_day")), event("dest", F.col(after) + 1, feeders, late_feeders, no_flight))
+
+    ends_late = F.col("_late") == F.col("_last")
+    events = days.select("mkt_carrier", "tail_num", F.explode(F.array(
+        F.when(F.coalesce("_i", none) == 0, event("origin", F.col("_dep"), none, none, flight)),
+        F.when(F.col("_day").isNotNull(), event("dest", begin, F.lit(1), late, no_flight)),
+        fall("_last", F.lit(-1), -ends_late.cast("long"), F.lit(True)),
+        fall("_late", none, F.lit(-1), (late == 1) & ~ends_late))).alias("_e")).where("_e IS NOT NULL").select("mkt_carrier", "tail_num", "_e.*")
+    airport = ["mkt_carrier", "origin", "_day"]
+    every, own = Window.partitionBy(*airport).orderBy("_at"), Window.partitionBy(*airport, "tail_num").orderBy("_at")
+    counts = ["feeders", "late_feeders"]
+    counted = events.withColumns({f"_every_{c}": F.sum(c).over(every) for c in counts}).withColumns({f"_own_{c}": F.sum(c).over(own) for c in counts})
+    return counted.where("_flight IS NOT NULL").select("mkt_carrier", "tail_num", "origin", "_flight.*", *(
+        (F.col(f"_every_{c}") - F.col(f"_own_{c}")).alias(c) for c in counts)).select(*CONNECTION_KEY, "dep_del15", *counts)
 
 
 def arrival_weather(analysis: DataFrame, weather: DataFrame) -> DataFrame:

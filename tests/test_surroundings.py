@@ -7,7 +7,8 @@ import random
 from contrail import jobs
 from contrail.functions.clock import nearest_at_clock
 from contrail.operators.spans import covering_totals
-from contrail.plans import forecast
+from contrail.pipeline import FlightWarehouse
+from contrail.plans import forecast, surroundings
 from pyspark.sql import functions as F
 
 
@@ -21,6 +22,13 @@ def test_totals_equal_a_search_of_all_spans(spark):
     assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == want
 
 
+def test_connections_move_flights_twice(spark, data_dir):
+    """Once to find the rows of a flight, once to count what feeds it."""
+    sequence = FlightWarehouse.for_folder(spark, os.path.join(data_dir, "sf0.001")).leg_sequence()
+    plan = surroundings.late_connections(sequence)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_nearest_clock_time(spark):
     noon = dt.datetime(2019, 8, 1, 12)
     rows = spark.createDataFrame([(noon, c) for c in (1130, 2400, 0, 1, 2359)], "t timestamp_ntz, c int")
