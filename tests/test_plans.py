@@ -3,8 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail import jobs
+from contrail.operators.sequence import segmented_lag
+from contrail.pipeline import FlightWarehouse
 from contrail.plans import analysis as A
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -42,3 +45,20 @@ def test_profile_scan_reads_two_columns(spark, raw_dir):
     text = plan_text(jobs.delay_share_by_thunderstorm(spark, raw_dir))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "dep_thunderstorm" in schema and "dep_del15" in schema and "tail_num" not in schema
+
+
+def test_rows_of_a_flight_are_compared_where_reports_are_joined(spark, data_dir):
+    wh = FlightWarehouse.for_folder(spark, os.path.join(data_dir, "sf0.001"))
+    star, weather = wh.star(), wh.clean_weather()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        assert "Exchange hashpartitioning(tail_num" not in plan_text(A.build_analysis_table(star, weather))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_ends_of_segments_are_found_before_rows_move(spark):
+    legs = spark.range(100).selectExpr("id % 3 k", "id t")
+    text = plan_text(segmented_lag(legs, key=["k"], bucket=F.floor(F.col("t") / 10), order=[F.col("t")], values={"t": F.col("t")}))
+    assert "partial_max" in text
