@@ -1,14 +1,17 @@
 """Physical plans: no Python evaluation, no cross or nested-loop joins, pruned scans."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from contrail import jobs
+from contrail.operators.joins import coded, decoded
 from contrail.operators.sequence import segmented_lag
 from contrail.pipeline import FlightWarehouse
 from contrail.plans import analysis as A
+from contrail.plans import cleaning as C
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -17,6 +20,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def moved_columns(df):
+    """The columns that each shuffle of the plan moves."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", found) for found in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text)]
+
+
 @pytest.fixture(scope="module")
 def raw_dir(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -62,3 +71,17 @@ def test_the_ends_of_segments_are_found_before_rows_move(spark):
     legs = spark.range(100).selectExpr("id % 3 k", "id t")
     text = plan_text(segmented_lag(legs, key=["k"], bucket=F.floor(F.col("t") / 10), order=[F.col("t")], values={"t": F.col("t")}))
     assert "partial_max" in text
+
+
+def test_legs_move_without_the_texts_of_their_airports(spark, raw_dir):
+    raw = FlightWarehouse.for_folder(spark, raw_dir).raw
+    legs = [c for c in moved_columns(C.sequenced_legs(raw.flight_legs, raw.airport_zones)) if "MKT_CARRIER_FL_NUM" in c and "FL_DATE" in c]
+    assert legs and not any("ORIGIN_CITY_NAME" in c or "origin_tz" in c for c in legs)
+
+
+def test_codes_stand_for_rows_with_nulls_and_give_way_to_many_values(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, 'a', null), (2, null, 'a'), (3, 'b', 'c'), (4, 'b', 'c') t(id, x, y)")
+    for kept, most in ((rows.where("id > 1"), 10), (rows, 10), (rows, 1)):
+        short, table = coded(kept, "code", ["x", "y"], most)
+        assert sorted(decoded(short, "code", table).select("id", "x", "y").collect()) == sorted(kept.collect())
+        assert (table is None) == ("x" in short.columns) == (kept is rows)
