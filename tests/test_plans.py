@@ -79,6 +79,12 @@ def test_legs_move_without_the_texts_of_their_airports(spark, raw_dir):
     assert legs and not any("ORIGIN_CITY_NAME" in c or "origin_tz" in c for c in legs)
 
 
+def test_flights_move_once_to_be_matched_compared_and_written_by_date(spark, raw_dir):
+    wh = FlightWarehouse.for_folder(spark, raw_dir)
+    flights = [c for c in moved_columns(A.build_analysis_table(wh.star(), wh.clean_weather())) if "tail_num" in c]
+    assert len(flights) == 1 and "origin_city_name" not in flights[0] and "_day" in flights[0]
+
+
 def test_codes_stand_for_rows_with_nulls_and_give_way_to_many_values(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, 'a', null), (2, null, 'a'), (3, 'b', 'c'), (4, 'b', 'c') t(id, x, y)")
     for kept, most in ((rows.where("id > 1"), 10), (rows, 10), (rows, 1)):
