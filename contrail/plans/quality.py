@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from contrail.functions.clock import minute_index
 from contrail.functions.registry import with_n_prefix
 from contrail.functions.weather import accepted_visibility, accepted_wind
+from contrail.operators.joins import coded, decoded
 from contrail.operators.sequence import segmented_lag
-from contrail.plans.cleaning import RAW_LEG_COLUMNS
+from contrail.plans.cleaning import PLACE_COLUMNS, RAW_LEG_COLUMNS
 
 RAW_FLIGHT_KEY = ["TAIL_NUM", "FL_DATE", "CRS_DEP_TIME", "CRS_ARR_TIME", "ORIGIN", "DEST"]
 
@@ -42,10 +43,12 @@ def duplicate_flight_report(legs: DataFrame) -> DataFrame:
     """Raw flight keys delivered more than once: copies, distinct copies, and which
     columns differ between them (nulls equal to each other).
 
-    Whole rows are first counted per distinct row, so a key with many exact
+    Rows are moved once, to those of their key and with a code for the texts of their
+    airports. Whole rows are then counted per distinct row, so a key with many exact
     repeats costs one row in the second aggregation.
     """
-    distinct_rows = (legs.filter(F.col("TAIL_NUM").isNotNull())
+    short, places = coded(legs.filter(F.col("TAIL_NUM").isNotNull()), "_places", [c for c in PLACE_COLUMNS if c in RAW_LEG_COLUMNS])
+    distinct_rows = (decoded(short.repartition(*RAW_FLIGHT_KEY), "_places", places)
                      .groupBy(*RAW_LEG_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
     others = [c for c in RAW_LEG_COLUMNS if c not in RAW_FLIGHT_KEY]
     aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]

@@ -12,6 +12,7 @@ from contrail.operators.sequence import segmented_lag
 from contrail.pipeline import FlightWarehouse
 from contrail.plans import analysis as A
 from contrail.plans import cleaning as C
+from contrail.plans import quality as Q
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -85,6 +86,11 @@ def test_flights_move_once_to_be_matched_compared_and_written_by_date(spark, raw
     assert len(flights) == 1 and "origin_city_name" not in flights[0] and "_day" in flights[0]
 
 
+def test_repeated_legs_are_compared_after_one_move(spark, raw_dir):
+    legs = FlightWarehouse.for_folder(spark, raw_dir).raw.flight_legs
+    assert len([c for c in moved_columns(Q.duplicate_flight_report(legs)) if "TAIL_NUM" in c]) == 1
+
+
 def test_codes_stand_for_rows_with_nulls_and_give_way_to_many_values(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, 'a', null), (2, null, 'a'), (3, 'b', 'c'), (4, 'b', 'c') t(id, x, y)")
     for kept, most in ((rows.where("id > 1"), 10), (rows, 10), (rows, 1)):
