@@ -86,6 +86,11 @@ def test_flights_move_once_to_be_matched_compared_and_written_by_date(spark, raw
     assert len(flights) == 1 and "origin_city_name" not in flights[0] and "_day" in flights[0]
 
 
+def test_tied_reports_join_flights_without_the_texts_of_their_airports(spark, raw_dir):
+    moved = moved_columns(jobs.nearest_weather_join_ties(spark, raw_dir))
+    assert not any("tail_num" in c and "origin_city_name" in c for c in moved)
+
+
 def test_repeated_legs_are_compared_after_one_move(spark, raw_dir):
     legs = FlightWarehouse.for_folder(spark, raw_dir).raw.flight_legs
     assert len([c for c in moved_columns(Q.duplicate_flight_report(legs)) if "TAIL_NUM" in c]) == 1
