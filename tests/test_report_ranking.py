@@ -17,6 +17,15 @@ def at(minute):
     return DAY + dt.timedelta(minutes=minute)
 
 
+def moved_rows(plan):
+    """Rows that each shuffle of an executed adaptive plan wrote."""
+    kind, children = plan.nodeName(), plan.children()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlan" else [plan.plan()] if kind.endswith("QueryStage") else [
+        children.apply(i) for i in range(children.size())]
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "Exchange" else []
+    return own + [n for child in inner for n in moved_rows(child)]
+
+
 def test_numbers_equal_a_sort_of_all_pairs(spark):
     rng = random.Random(4)
     flights = [(f"N{rng.randrange(3)}", at(rng.choice([600, 700, 1440])), at(1500), "AAA", "BBB", rng.choice("ST"),
@@ -40,3 +49,20 @@ def test_a_flight_repeated_many_times_is_numbered_in_many_tasks(spark):
     assert per_report == {at(m): (100_000, i * 100_000 + 1, (i + 1) * 100_000) for i, m in enumerate((590, 610, 650))}
     assert max(r["count"] for r in ranked.groupBy("task").count().collect()) < 300_000
     assert ranked.columns[:5] == FLIGHT_KEY
+
+
+def test_pairs_are_neither_moved_nor_sorted(spark):
+    flight = spark.createDataFrame([("N1", at(600), at(700), "AAA", "BBB", "S", DAY.date(), 0)], FLIGHTS)
+    flights = flight.crossJoin(spark.range(50)).withColumn("tail_num", F.col("id").cast("string"))
+    reports = spark.createDataFrame([("S", DAY.date(), at(m), 0) for m in range(400)], REPORTS)
+    ranked = rank_candidates(flights, reports)
+    assert len(ranked.collect()) == 50 * 400
+    assert max(moved_rows(ranked._jdf.queryExecution().executedPlan())) <= 400
+
+
+def test_reports_of_one_minute_are_numbered_in_the_order_of_time(spark):
+    flight = spark.createDataFrame([("N1", at(600), at(700), "AAA", "BBB", "S", DAY.date(), 0)], FLIGHTS)
+    times = [at(m) + dt.timedelta(seconds=s) for m in (599, 600, 601) for s in (50, 0, 10)]
+    ranked = rank_candidates(flight, spark.createDataFrame([("S", DAY.date(), t, 0) for t in times], REPORTS))
+    got = [r.report_datetime for r in ranked.orderBy("row_num").collect()]
+    assert got == sorted(times, key=lambda t: (abs((t.replace(second=0) - at(600)).total_seconds()), t))
