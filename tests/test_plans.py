@@ -102,3 +102,11 @@ def test_codes_stand_for_rows_with_nulls_and_give_way_to_many_values(spark):
         short, table = coded(kept, "code", ["x", "y"], most)
         assert sorted(decoded(short, "code", table).select("id", "x", "y").collect()) == sorted(kept.collect())
         assert (table is None) == ("x" in short.columns) == (kept is rows)
+
+
+def test_legs_of_an_aircraft_are_ordered_week_by_week(spark, raw_dir):
+    days = spark.sql("SELECT timestamp_ntz'2019-10-07 00:10:00' + make_dt_interval(id) utc_dep_datetime FROM range(14)")
+    assert days.select(C.leg_segment()).distinct().count() == 2
+    raw = FlightWarehouse.for_folder(spark, raw_dir).raw
+    legs = [c for c in moved_columns(C.sequenced_legs(raw.flight_legs, raw.airport_zones)) if "MKT_CARRIER_FL_NUM" in c and "FL_DATE" in c]
+    assert legs and not any("ORIGIN" in c or "DEST" in c for c in legs)
