@@ -12,6 +12,7 @@ from contrail.operators.sequence import segmented_lag
 from contrail.pipeline import FlightWarehouse
 from contrail.plans import analysis as A
 from contrail.plans import cleaning as C
+from contrail.plans import forecast
 from contrail.plans import quality as Q
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -110,3 +111,10 @@ def test_legs_of_an_aircraft_are_ordered_week_by_week(spark, raw_dir):
     raw = FlightWarehouse.for_folder(spark, raw_dir).raw
     legs = [c for c in moved_columns(C.sequenced_legs(raw.flight_legs, raw.airport_zones)) if "MKT_CARRIER_FL_NUM" in c and "FL_DATE" in c]
     assert legs and not any("ORIGIN" in c or "DEST" in c for c in legs)
+
+
+def test_forecast_features_are_found_without_moving_the_texts_of_airports(spark, raw_dir):
+    wh = FlightWarehouse.for_folder(spark, raw_dir)
+    table = forecast.forecast_table(wh.star(), wh.leg_sequence(), wh.raw.airport_zones, wh.clean_weather())
+    flights = [c for c in moved_columns(table) if "tail_num" in c]
+    assert flights and not any("origin_city_name" in c for c in flights)
