@@ -14,6 +14,7 @@ from contrail.plans import analysis as A
 from contrail.plans import cleaning as C
 from contrail.plans import forecast
 from contrail.plans import quality as Q
+from contrail.sources.store import write_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -118,3 +119,8 @@ def test_forecast_features_are_found_without_moving_the_texts_of_airports(spark,
     table = forecast.forecast_table(wh.star(), wh.leg_sequence(), wh.raw.airport_zones, wh.clean_weather())
     flights = [c for c in moved_columns(table) if "tail_num" in c]
     assert flights and not any("origin_city_name" in c for c in flights)
+
+
+def test_stored_tables_are_packed_tightly(spark, scratch):
+    write_table(spark.range(10), f"{scratch}/numbers")
+    assert all(".zstd." in name for name in os.listdir(f"{scratch}/numbers") if name.startswith("part-"))
