@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.functions import clock
 from contrail.functions.registry import with_n_prefix
 from contrail.operators.spans import covering_totals
-from contrail.plans.analysis import FLIGHT_KEY, nearest_reports
+from contrail.plans.analysis import FLIGHT_KEY, reports_when_nearest, with_nearest_report
 from contrail.plans.forecast import latest_before, seconds
 
 #: Minutes before and after a departure in which other flights count as traffic.
@@ -98,9 +98,10 @@ def late_connections(sequence: DataFrame, minutes: tuple[int, int] = CONNECTION_
 def arrival_weather(analysis: DataFrame, weather: DataFrame) -> DataFrame:
     """Each analysed flight with the report of its arrival station nearest its scheduled
     arrival on that date; nulls where the station has none that day."""
-    flights = analysis.select(*FLIGHT_KEY, "dep_del15", "dep_w_diff", F.col("arr_station").alias("_st"), F.col("crs_arr_date").alias("_d"),
-                              clock.minute_index(F.col("crs_arr_datetime")).alias("_m"))
-    found = flights.join(nearest_reports(flights, weather), ["_st", "_d", "_m"], "left")
+    flights = analysis.select(*FLIGHT_KEY, "dep_del15", "dep_w_diff", F.col("arr_station").alias("_st"),
+                              clock.minute_index(F.col("crs_arr_datetime")).alias("_m")).withColumn("_hour", F.floor(F.col("_m") / 60))
+    place = ["_st", "_hour"]
+    found = with_nearest_report(flights, reports_when_nearest(weather), place, place)
     return found.select(*FLIGHT_KEY, "dep_del15", "dep_w_diff", *(F.col(f"_near.{c}").alias(f"arr_{c}") for c in ARRIVAL_FIELDS),
                         F.col("_gap").cast("int").alias("arr_w_diff"))
 

@@ -88,6 +88,13 @@ def test_flights_move_once_to_be_matched_compared_and_written_by_date(spark, raw
     assert len(flights) == 1 and "origin_city_name" not in flights[0] and "_day" in flights[0]
 
 
+def test_flights_and_reports_move_once_each_without_what_follows_from_other_columns(spark, raw_dir):
+    wh = FlightWarehouse.for_folder(spark, raw_dir)
+    moved = moved_columns(A.build_analysis_table(wh.star(), wh.clean_weather()))
+    assert not any({"crs_dep_time", "crs_arr_time", "report_time"} & set(c) for c in moved)
+    assert len([c for c in moved if "wind_speed" in c]) == 1
+
+
 def test_tied_reports_join_flights_without_the_texts_of_their_airports(spark, raw_dir):
     moved = moved_columns(jobs.nearest_weather_join_ties(spark, raw_dir))
     assert not any("tail_num" in c and "origin_city_name" in c for c in moved)
