@@ -95,6 +95,12 @@ def test_flights_and_reports_move_once_each_without_what_follows_from_other_colu
     assert len([c for c in moved if "wind_speed" in c]) == 1
 
 
+def test_stored_legs_hold_no_times_that_follow_from_raw_columns(spark, raw_dir):
+    wh = FlightWarehouse.for_folder(spark, raw_dir)
+    assert set(C.LEG_TIMES) <= set(wh.leg_sequence().columns)
+    assert not set(C.LEG_TIMES) & set(spark.read.parquet(wh.path("leg_sequence")).columns)
+
+
 def test_tied_reports_join_flights_without_the_texts_of_their_airports(spark, raw_dir):
     moved = moved_columns(jobs.nearest_weather_join_ties(spark, raw_dir))
     assert not any("tail_num" in c and "origin_city_name" in c for c in moved)
