@@ -64,8 +64,11 @@ def test_ties_go_to_the_larger_weight(spark, folded):
 def test_registered_search_stores_its_best_model(spark, data_dir, monkeypatch):
     raw = os.path.join(data_dir, "sf0.001")
     monkeypatch.setattr(M, "LOGISTIC_GRID", [0.5, 0.8])
+    search, searched = M.grid_search, []
+    monkeypatch.setattr(M, "grid_search", lambda folded, *rest: searched.append(folded.is_cached) or search(folded, *rest))
     rows = jobs.grid_search_logistic(spark, raw).collect()
     assert len(rows) == 2 and sum(r.best for r in rows) == 1
+    assert searched == [False]  # rows are counted, not kept
     model = LogisticRegressionModel.load(FlightWarehouse.for_folder(spark, raw).path("best_logistic_model"))
     assert model.numFeatures == len(M.FEATURES)
 
