@@ -132,6 +132,7 @@ def test_forecast_features_are_found_without_moving_the_texts_of_airports(spark,
     table = forecast.forecast_table(wh.star(), wh.leg_sequence(), wh.raw.airport_zones, wh.clean_weather())
     flights = [c for c in moved_columns(table) if "tail_num" in c]
     assert flights and not any("origin_city_name" in c for c in flights)
+    assert not any("crs_arr_time" in c for c in flights)  # it follows from the scheduled arrival
 
 
 def test_stored_tables_are_packed_tightly(spark, scratch):
